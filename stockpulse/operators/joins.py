@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      bound: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is a known upper bound of ``df``'s rows, such as the row count
+    of the input table it is filtered or aggregated from (a Parquet count is
+    answered from file metadata). Without it the rows of ``df`` are counted.
+    """
+    n = bound if bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -30,7 +36,8 @@ def latest_listing(listings: DataFrame) -> DataFrame:
     return listings.groupBy("symbol").agg(keep.alias("row")).select("row.*")
 
 
-def sector_lookup(listings: DataFrame, funds: DataFrame) -> DataFrame:
+def sector_lookup(listings: DataFrame, funds: DataFrame,
+                  funds_bound: int | None = None) -> DataFrame:
     """Map each listed symbol to its sector fund.
 
     ``sector_symbol`` is the listing's value trimmed and upper-cased when that
@@ -42,7 +49,7 @@ def sector_lookup(listings: DataFrame, funds: DataFrame) -> DataFrame:
     latest = latest_listing(listings).select(
         "symbol", F.col("sector_symbol").alias("sector_raw"),
         F.upper(F.trim(F.col("sector_symbol"))).alias("_candidate"))
-    joined = latest.join(checked_broadcast(sectors),
+    joined = latest.join(checked_broadcast(sectors, bound=funds_bound),
                          F.col("_candidate") == F.col("_fund"), "left")
     return joined.select(
         "symbol", "sector_raw", F.col("_fund").alias("sector_symbol"),
@@ -62,14 +69,21 @@ def require_mapped(lookup: DataFrame, symbols) -> None:
 
 
 def market_fund_returns(benchmarks: DataFrame) -> DataFrame:
-    """``(date, market_ret)`` of the single fund whose role is ``market``."""
+    """``(date, market_ret)`` of the fund whose role is ``market``.
+
+    The funds table must name exactly one market fund (see ``check_funds``).
+    """
     market = benchmarks.where(F.col("role") == "market")
-    funds_seen = market.select("fund_symbol").distinct().limit(2).count()
-    if funds_seen > 1:
-        raise ValueError("funds must name exactly one market fund")
     return market.select("date", F.col("ret").alias("market_ret"))
 
 
+def check_funds(funds: DataFrame) -> None:
+    """Fail unless exactly one fund has the role ``market``."""
+    n = funds.where(F.col("role") == "market").select("fund_symbol").distinct().count()
+    if n != 1:
+        raise ValueError(f"funds must name exactly one market fund, found {n}")
+
+
 def sector_fund_returns(benchmarks: DataFrame) -> DataFrame:
     """``(sector_symbol, date, sector_ret)`` of every sector fund."""
     return benchmarks.where(F.col("role") == "sector").select(
@@ -77,11 +91,13 @@ def sector_fund_returns(benchmarks: DataFrame) -> DataFrame:
         F.col("ret").alias("sector_ret"))
 
 
-def join_market(stock: DataFrame, market: DataFrame) -> DataFrame:
+def join_market(stock: DataFrame, market: DataFrame, bound: int | None = None) -> DataFrame:
     """Keep stock rows whose date has a market bar; add ``market_ret``."""
-    return stock.join(checked_broadcast(market), "date", "inner")
+    return stock.join(checked_broadcast(market, bound=bound), "date", "inner")
 
 
-def join_sector(stock: DataFrame, sectors: DataFrame, how: str = "inner") -> DataFrame:
+def join_sector(stock: DataFrame, sectors: DataFrame, how: str = "inner",
+                bound: int | None = None) -> DataFrame:
     """Attach the stock's own sector fund return on the same date."""
-    return stock.join(checked_broadcast(sectors), ["sector_symbol", "date"], how)
+    return stock.join(checked_broadcast(sectors, bound=bound), ["sector_symbol", "date"],
+                      how)

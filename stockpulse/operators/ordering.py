@@ -19,15 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.operators.joins import checked_broadcast
-
 PREFIX_CHARS = 2
 
 
-def key_offsets(counts: DataFrame, key: str = "symbol", count_col: str = "n") -> DataFrame:
-    """Add ``offset``: the sum of ``count_col`` over all keys sorting before ``key``."""
+def key_offsets(counts: DataFrame, key: str = "symbol", count_col: str = "n",
+                prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """Add ``offset``: the sum of ``count_col`` over all keys sorting before ``key``.
+
+    ``prefix_chars`` sets the bucket: the leading characters that spread the
+    keys (2 for ticker symbols, 7 - year and month - for ISO dates).
+    """
     before = Window.unboundedPreceding
-    bucketed = counts.withColumn("_bucket", F.substring(F.col(key), 1, PREFIX_CHARS))
+    bucketed = counts.withColumn("_bucket", F.substring(F.col(key), 1, prefix_chars))
     totals = bucketed.groupBy("_bucket").agg(F.sum(count_col).alias("_total"))
     totals = totals.select("_bucket", F.coalesce(
         F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(before, -1)),
@@ -49,15 +52,20 @@ def symbol_ids(df: DataFrame, key: str = "symbol", out: str = "symbol_id") -> Da
 
 
 def with_symbol_ids(df: DataFrame, key: str = "symbol", out: str = "symbol_id") -> DataFrame:
-    return df.join(checked_broadcast(symbol_ids(df, key, out)), key)
+    """Add the key's 0-based rank.
+
+    The id table is one row per key; adaptive execution broadcasts it once
+    its shuffle shows it is small, and keeps a shuffled join otherwise.
+    """
+    return df.join(symbol_ids(df, key, out), key)
 
 
 def with_positions(df: DataFrame, key: str = "symbol", order: str = "date",
-                   out: str = "position") -> DataFrame:
+                   out: str = "position", prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Add the 0-based index of each row in ``(key, order)`` order."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = key_offsets(counts, key, "_n").select(key, "offset")
+    offsets = key_offsets(counts, key, "_n", prefix_chars).select(key, "offset")
     rank = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    return (df.join(checked_broadcast(offsets), key)
+    return (df.join(offsets, key)
             .withColumn(out, F.col("offset") + rank - F.lit(1))
             .drop("offset"))

@@ -41,6 +41,13 @@ class MarketData:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def rows_of(self, name: str) -> int:
+        """Row count of an input table (from Parquet metadata), cached per job."""
+        counts = self.__dict__.setdefault("_row_counts", {})
+        if name not in counts:
+            counts[name] = self.table(name).count()
+        return counts[name]
+
     # -- raw inputs ---------------------------------------------------------
     @cached_property
     def funds(self) -> DataFrame:
@@ -112,7 +119,9 @@ class MarketData:
         """``(fund_symbol, role, date, ret)`` of every fund bar."""
         returns = series.with_daily_returns(self.fund_bars)
         roles = self.funds.select(F.col("fund_symbol").alias("symbol"), "role")
-        return (returns.join(joins.checked_broadcast(roles), "symbol")
+        joins.check_funds(self.funds)
+        roles = joins.checked_broadcast(roles, bound=self.rows_of("funds"))
+        return (returns.join(roles, "symbol")
                 .select(F.col("symbol").alias("fund_symbol"), "role", "date", "ret"))
 
     @cached_property
@@ -125,12 +134,29 @@ class MarketData:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return joins.sector_lookup(self.listings, self.funds)
+        return joins.sector_lookup(self.listings, self.funds, self.rows_of("funds"))
+
+    def join_market(self, stock: DataFrame) -> DataFrame:
+        """Benchmark rows are at most the fund files' lines."""
+        return joins.join_market(stock, self.market, bound=self.rows_of("fund_bar_lines"))
+
+    def join_sector(self, stock: DataFrame, how: str = "inner") -> DataFrame:
+        return joins.join_sector(stock, self.sectors, how,
+                                 bound=self.rows_of("fund_bar_lines"))
+
+    def join_mapped(self, stock: DataFrame, how: str = "inner") -> DataFrame:
+        """Attach ``sector_symbol``; the map has at most one row per listing."""
+        mapped = self.lookup.select("symbol", "sector_symbol", "mapped")
+        if how == "inner":
+            mapped = mapped.where(F.col("mapped"))
+        return stock.join(joins.checked_broadcast(mapped.drop("mapped"),
+                                                  bound=self.rows_of("listings")),
+                          "symbol", how)
 
     # -- market and sector statistics ----------------------------------------
     def with_market_stats(self, stock_returns: DataFrame, n: int = 30) -> DataFrame:
         """Stock rows having a market bar, with excess return, corr and beta."""
-        joined = joins.join_market(stock_returns, self.market)
+        joined = self.join_market(stock_returns)
         stats = series.rolling_stats("ret", "market_ret", n)
         return joined.withColumns({
             "excess_ret": F.col("ret") - F.col("market_ret"),
@@ -149,13 +175,13 @@ class MarketData:
         are computed over the rows having a market bar, before the sector
         join removes any; sector statistics over the rows kept after it.
         """
-        mapped = self.lookup.where(F.col("mapped")).select("symbol", "sector_symbol")
+        stocks = self.stock_returns
         if symbols is not None:
             joins.require_mapped(self.lookup, symbols)
-            mapped = mapped.where(F.col("symbol").isin(list(symbols)))
-        stocks = self.stock_returns.join(joins.checked_broadcast(mapped), "symbol")
+            stocks = stocks.where(F.col("symbol").isin(list(symbols)))
+        stocks = self.join_mapped(stocks)
         with_market = self.with_market_stats(stocks, n)
-        with_sector = joins.join_sector(with_market, self.sectors)
+        with_sector = self.join_sector(with_market)
         stats = series.rolling_stats("ret", "sector_ret", n)
         return with_sector.withColumns({
             "excess_ret_sector": F.col("ret") - F.col("sector_ret"),

@@ -62,10 +62,8 @@ def rolling_cov_var(spark: SparkSession, data_dir: str) -> DataFrame:
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock return minus market return, and minus its sector fund's return."""
     data = MarketData(spark, data_dir)
-    rows = joins.join_market(data.stock_returns, data.market)
-    rows = rows.join(joins.checked_broadcast(data.lookup.select("symbol", "sector_symbol")),
-                     "symbol", "left")
-    rows = joins.join_sector(rows, data.sectors, how="left")
+    rows = data.join_mapped(data.join_market(data.stock_returns), how="left")
+    rows = data.join_sector(rows, how="left")
     return rows.select(
         "symbol", "date", "ret", "market_ret",
         (F.col("ret") - F.col("market_ret")).alias("excess_ret"), "sector_ret",
@@ -78,9 +76,7 @@ def sector_corr_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows need a bar of both the market fund and the sector fund on their date.
     """
     data = MarketData(spark, data_dir)
-    mapped = data.lookup.where(F.col("mapped")).select("symbol", "sector_symbol")
-    rows = data.stock_returns.join(joins.checked_broadcast(mapped), "symbol")
-    rows = joins.join_sector(joins.join_market(rows, data.market), data.sectors)
+    rows = data.join_sector(data.join_market(data.join_mapped(data.stock_returns)))
     stats = series.rolling_stats("ret", "sector_ret")
     return rows.select(
         "symbol", "date", "sector_symbol", "sector_ret",

@@ -72,6 +72,9 @@ SCORES = _schema(
     "confidence double, score double, failed boolean")
 DAILY_SENTIMENT = _schema(
     "symbol string, date date, sentiment_score double, articles bigint")
+PROCESSED = _schema(
+    "symbol string, date date, close double, sentiment_score double, label int, "
+    "sentiment_score_shifted double")
 TRADE_BARS = _schema(
     "symbol string, date date, open double, high double, low double, close double, "
     "volume bigint, trades bigint")

@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", app_name: str = "stockpulse",
@@ -48,35 +50,66 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_root(spark)
+    ship_package(spark)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    only when neither is set does it create a private local folder.
+    Pandas UDFs and broadcast models refer to the package's functions and
+    classes by name; workers started elsewhere (other machines, another
+    working directory) get a zipped copy through ``SparkContext.addPyFile``.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="stockpulse-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Without that setting (a laptop, a test) a folder per user under the
+    system temporary directory stands in, so saved models are found again by
+    later sessions on the same machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-            "spark.checkpoint.dir", None)
-        if not root:
-            app = sc.applicationId
-            root = _LOCAL_FALLBACK.get(app)
-            if root is None:
-                root = tempfile.mkdtemp(prefix="stockpulse-")
-                _LOCAL_FALLBACK[app] = root
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        root = _LOCAL_FALLBACK.get("root")
+        if root is None:
+            root = os.path.join(tempfile.gettempdir(), f"stockpulse-{os.getuid()}")
+            os.makedirs(root, exist_ok=True)
+            _LOCAL_FALLBACK["root"] = root
     return root
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """Checkpoint directory of the context, registered under the shared root."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(f"{shared_root(spark).rstrip('/')}/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared root, unique to this call."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    root = shared_root(spark).rstrip("/")
+    return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:

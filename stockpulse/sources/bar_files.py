@@ -83,7 +83,7 @@ def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     same parser and quarantine serve files and the line table alike. Cells
     are bound by the header's column names, never by position.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n").alias("lines")))
     lines = files.select(

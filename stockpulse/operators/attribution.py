@@ -115,38 +115,3 @@ def explain(rows: DataFrame, arrays: TreeArrays, features=FEATURE_COLUMNS) -> Da
 
     return rows.select("symbol", "date", *names).mapInPandas(explain_batches,
                                                              ATTRIBUTION_SCHEMA)
-
-
-def brute_force_shap(arrays: TreeArrays, x_row: np.ndarray) -> np.ndarray:
-    """Shapley values by enumerating all feature subsets (for checking)."""
-    from itertools import combinations
-    m = len(x_row)
-
-    def value(known: frozenset) -> float:
-        total = 0.0
-        for t, root in enumerate(arrays.offsets):
-            stack = [(int(root), 1.0)]
-            while stack:
-                node, w = stack.pop()
-                if arrays.left[node] < 0:
-                    total += w * arrays.value[node]
-                    continue
-                f = int(arrays.feature[node])
-                if f in known:
-                    child = arrays.left[node] if x_row[f] <= arrays.threshold[node] \
-                        else arrays.right[node]
-                    stack.append((int(child), w))
-                else:
-                    for child in (arrays.left[node], arrays.right[node]):
-                        stack.append((int(child), w * arrays.cover[child] / arrays.cover[node]))
-        return total
-
-    phi = np.zeros(m)
-    for i in range(m):
-        others = [j for j in range(m) if j != i]
-        for k in range(m):
-            for subset in combinations(others, k):
-                s = frozenset(subset)
-                w = factorial(k) * factorial(m - k - 1) / factorial(m)
-                phi[i] += w * (value(s | {i}) - value(s))
-    return phi

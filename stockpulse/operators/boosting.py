@@ -8,6 +8,10 @@ and, for leaves, the output on the log-odds scale.
 
 MLlib's margin is ``F(x) = sum_t w_t * tree_t(x)`` with ``P(up) =
 1 / (1 + exp(-2 F))``, so a leaf's log-odds output is ``2 * w_t * leaf``.
+MLlib reports a split's gain per training row (the impurity decrease
+normalised by the node's row count); the node table's ``gain`` is that times
+the node's cover, the total loss reduction of the split, so that a split near
+the root on many rows outweighs a deep split on a handful.
 
 ``TreeArrays`` packs a node table into NumPy arrays. Its size is bounded by
 the model's settings (trees x (2^(depth+1) - 1) nodes), never by the data,
@@ -117,7 +121,7 @@ def node_table(spark: SparkSession, path: str, features=FEATURE_COLUMNS) -> Data
         F.when(~is_leaf, F.get(names, node["split"]["featureIndex"])).alias("feature"),
         F.when(~is_leaf, F.get(node["split"]["leftCategoriesOrThreshold"], 0))
         .alias("threshold"),
-        F.when(~is_leaf, node["gain"]).alias("gain"),
+        F.when(~is_leaf, node["gain"] * F.get(node["impurityStats"], 0)).alias("gain"),
         F.get(node["impurityStats"], 0).alias("cover"),
         F.when(is_leaf, F.lit(2.0) * F.col("weight") * node["prediction"]).alias("value"),
     )

@@ -141,3 +141,149 @@ def bars_in_date_range(spark: SparkSession, data_dir: str,
     """Typed bars with ``start <= date < end`` (``<= end`` when inclusive)."""
     return series.in_date_range(MarketData(spark, data_dir).bars, start, end,
                                 end_inclusive)
+
+
+# Reference SQL (DuckDB) over the input tables registered as views by name,
+# used by the tests to check the jobs above. The WITH clause builds typed
+# bars, returns, the sector map and the benchmark series; each query selects
+# from it.
+BAR_STAGES_SQL = r"""
+WITH lines AS (
+  SELECT * FROM bar_lines UNION ALL SELECT * FROM fund_bar_lines
+), cells AS (
+  SELECT file_name, line_no, date AS raw_date, close AS raw_close, high AS raw_high,
+         low AS raw_low, open AS raw_open, volume AS raw_volume,
+         regexp_replace(file_name, '\.csv$', '') AS symbol,
+         regexp_replace(date, '^\s+|\s+$', '', 'g') AS d,
+         regexp_replace(close, '^\s+|\s+$', '', 'g') AS c,
+         regexp_replace(high, '^\s+|\s+$', '', 'g') AS h,
+         regexp_replace(low, '^\s+|\s+$', '', 'g') AS l,
+         regexp_replace(open, '^\s+|\s+$', '', 'g') AS o,
+         regexp_replace(volume, '^\s+|\s+$', '', 'g') AS v
+  FROM lines
+), flags AS (
+  SELECT *,
+    coalesce(lower(d) IN ('ticker', 'date', 'price'), false) AS header,
+    CASE WHEN regexp_matches(d, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(substr(d, 1, 10), '%Y-%m-%d') AS DATE) END AS day,
+    (c IS NULL OR lower(c) IN ('', 'nan', 'null', 'n/a', 'na', 'none')) AS c_null,
+    (h IS NULL OR lower(h) IN ('', 'nan', 'null', 'n/a', 'na', 'none')) AS h_null,
+    (l IS NULL OR lower(l) IN ('', 'nan', 'null', 'n/a', 'na', 'none')) AS l_null,
+    (o IS NULL OR lower(o) IN ('', 'nan', 'null', 'n/a', 'na', 'none')) AS o_null,
+    (v IS NULL OR lower(v) IN ('', 'nan', 'null', 'n/a', 'na', 'none')) AS v_null
+  FROM cells
+), checked AS (
+  SELECT *,
+    (c_null OR regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (h_null OR regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (l_null OR regexp_full_match(l, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (o_null OR regexp_full_match(o, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (v_null OR regexp_full_match(v, '[+-]?[0-9]+(\.0*)?')) AS numbers_ok
+  FROM flags
+), classified AS (
+  SELECT *,
+    CASE WHEN header THEN 'header' WHEN day IS NULL OR NOT numbers_ok THEN 'reject'
+         ELSE 'data' END AS kind,
+    CASE WHEN header THEN NULL WHEN day IS NULL THEN 'bad_date'
+         WHEN NOT numbers_ok THEN 'bad_number' END AS reason
+  FROM checked
+), bars AS (
+  SELECT symbol, day AS date,
+    arg_max_null(CASE WHEN NOT o_null THEN CAST(o AS DOUBLE) END, line_no) AS open,
+    arg_max_null(CASE WHEN NOT h_null THEN CAST(h AS DOUBLE) END, line_no) AS high,
+    arg_max_null(CASE WHEN NOT l_null THEN CAST(l AS DOUBLE) END, line_no) AS low,
+    arg_max_null(CASE WHEN NOT c_null THEN CAST(c AS DOUBLE) END, line_no) AS close,
+    arg_max_null(CASE WHEN NOT v_null
+                      THEN CAST(regexp_extract(v, '^([+-]?[0-9]+)', 1) AS BIGINT) END,
+                 line_no) AS volume
+  FROM classified WHERE kind = 'data' GROUP BY symbol, day
+), returns AS (
+  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1
+         AS ret
+  FROM bars
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol
+                                 ORDER BY updated_at DESC, security_id DESC) AS rn
+    FROM listings) WHERE rn = 1
+), lookup AS (
+  SELECT x.symbol, x.sector_symbol AS sector_raw, f.fund_symbol AS sector_symbol,
+         f.fund_symbol IS NOT NULL AS mapped
+  FROM latest x LEFT JOIN (SELECT fund_symbol FROM funds WHERE role = 'sector') f
+    ON upper(trim(x.sector_symbol)) = f.fund_symbol
+), market AS (
+  SELECT r.date, r.ret AS market_ret FROM returns r
+  JOIN funds f ON r.symbol = f.fund_symbol AND f.role = 'market'
+), sectors AS (
+  SELECT r.symbol AS sector_symbol, r.date, r.ret AS sector_ret FROM returns r
+  JOIN funds f ON r.symbol = f.fund_symbol AND f.role = 'sector'
+), stock_market AS (
+  SELECT s.symbol, s.date, s.open, s.high, s.low, s.close, s.volume, s.ret, m.market_ret
+  FROM returns s JOIN market m USING (date)
+  WHERE s.symbol NOT IN (SELECT fund_symbol FROM funds)
+), market_stats AS (
+  SELECT *, ret - market_ret AS excess_ret,
+    CASE WHEN n = 30 THEN cov / NULLIF(sx * sy, 0) END AS corr_30,
+    CASE WHEN n = 30 THEN cov / NULLIF(var, 0) END AS beta_30,
+    CASE WHEN n = 30 THEN cov END AS cov_30,
+    CASE WHEN n = 30 THEN var END AS var_30
+  FROM (
+    SELECT *,
+      count(CASE WHEN ret IS NOT NULL AND market_ret IS NOT NULL THEN 1 END) OVER w AS n,
+      covar_samp(ret, market_ret) OVER w AS cov, var_samp(market_ret) OVER w AS var,
+      stddev_samp(ret) OVER w AS sx, stddev_samp(market_ret) OVER w AS sy
+    FROM stock_market
+    WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+), clean AS (
+  SELECT symbol, date, open, high, low, close, volume, ret, market_ret, excess_ret,
+    corr_30, beta_30, sector_ret, ret - sector_ret AS excess_ret_sector,
+    CASE WHEN s_n = 30 THEN s_cov / NULLIF(s_sx * s_sy, 0) END AS corr_30_sector,
+    CASE WHEN s_n = 30 THEN s_cov / NULLIF(s_var, 0) END AS beta_30_sector
+  FROM (
+    SELECT m.*, s.sector_ret,
+      count(CASE WHEN m.ret IS NOT NULL AND s.sector_ret IS NOT NULL THEN 1 END) OVER w
+        AS s_n,
+      covar_samp(m.ret, s.sector_ret) OVER w AS s_cov,
+      var_samp(s.sector_ret) OVER w AS s_var,
+      stddev_samp(m.ret) OVER w AS s_sx, stddev_samp(s.sector_ret) OVER w AS s_sy
+    FROM market_stats m
+    JOIN lookup k ON k.symbol = m.symbol AND k.mapped
+    JOIN sectors s ON s.sector_symbol = k.sector_symbol AND s.date = m.date
+    WINDOW w AS (PARTITION BY m.symbol ORDER BY m.date
+                 ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+)
+"""
+
+PARSE_BAR_LINES_SQL = BAR_STAGES_SQL + "SELECT * FROM bars"
+BAR_LINE_REJECTS_SQL = BAR_STAGES_SQL + """
+SELECT file_name, line_no, any_value(reason) AS reason,
+       any_value(concat_ws(',', coalesce(raw_date, ''), coalesce(raw_close, ''),
+                 coalesce(raw_high, ''), coalesce(raw_low, ''), coalesce(raw_open, ''),
+                 coalesce(raw_volume, ''))) AS raw_line
+FROM classified WHERE kind = 'reject' GROUP BY file_name, line_no"""
+DAILY_RETURNS_SQL = BAR_STAGES_SQL + "SELECT symbol, date, close, ret FROM returns"
+BENCHMARK_RETURNS_SQL = BAR_STAGES_SQL + """
+SELECT r.symbol AS fund_symbol, f.role, r.date, r.ret
+FROM returns r JOIN funds f ON r.symbol = f.fund_symbol"""
+SECTOR_LOOKUP_SQL = BAR_STAGES_SQL + "SELECT * FROM lookup"
+MARKET_CORR_BETA_SQL = BAR_STAGES_SQL + """
+SELECT symbol, date, ret, market_ret, excess_ret, corr_30, beta_30 FROM market_stats"""
+ROLLING_COV_VAR_SQL = BAR_STAGES_SQL + "SELECT symbol, date, cov_30, var_30 FROM market_stats"
+CLEAN_MARKET_FEATURES_SQL = BAR_STAGES_SQL + "SELECT * FROM clean"
+MOVING_AVERAGES_SQL = BAR_STAGES_SQL + """
+SELECT symbol, date, close,
+  CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma_20,
+  CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma_50
+FROM bars
+WINDOW w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)"""
+SERIES_PREVIEW_SQL = BAR_STAGES_SQL + """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY date) AS INTEGER)
+         AS row_number
+  FROM bars) WHERE row_number <= 5"""
+CLOSE_DIFF_LABELS_SQL = BAR_STAGES_SQL + """
+SELECT symbol, date, close,
+  CASE WHEN coalesce(close, 0) - lag(coalesce(close, 0)) OVER
+       (PARTITION BY symbol ORDER BY date) > 0 THEN 1 ELSE 0 END AS label
+FROM bars WHERE symbol NOT IN (SELECT fund_symbol FROM funds)"""

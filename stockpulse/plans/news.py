@@ -199,3 +199,79 @@ def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("article_rows") == 0, F.lit("no_news"))
               .otherwise(F.lit("ok")))
     return out.select("symbol", *counts, status.alias("status"))
+
+
+# Reference SQL (DuckDB) of the news stages over the input tables registered
+# as views by name, used by the tests. The lexicon lists are those of
+# ``operators.sentiment``.
+NEWS_STAGES_SQL = r"""
+WITH responses AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM news_responses)
+  WHERE rn = 1
+), served AS (
+  SELECT response_id, symbol, query_from, query_to, status, body,
+    CASE WHEN status = 200 AND json_valid(body) AND ltrim(body) LIKE '[%'
+         THEN from_json(body, '[{"datetime": "BIGINT", "headline": "VARCHAR",
+                                  "id": "BIGINT", "summary": "VARCHAR"}]') END AS items
+  FROM responses
+), articles AS (
+  SELECT response_id, CAST(position AS INTEGER) AS position, symbol,
+    item.id AS article_id, to_timestamp(item.datetime) AS published_at,
+    CAST(to_timestamp(item.datetime) AT TIME ZONE 'UTC' AS DATE) AS date,
+    coalesce(item.headline, '') AS headline, coalesce(item.summary, '') AS summary
+  FROM (SELECT response_id, symbol, unnest(range(len(items))) AS position,
+               unnest(items) AS item
+        FROM served WHERE items IS NOT NULL)
+), counted AS (
+  SELECT *,
+    len(list_filter(words, lambda w: list_contains(['beats', 'surges', 'upgraded',
+        'record', 'growth', 'profit', 'strong', 'gains', 'raises', 'outperforms'], w))) AS p,
+    len(list_filter(words, lambda w: list_contains(['misses', 'plunges', 'downgraded',
+        'loss', 'weak', 'lawsuit', 'cuts', 'recall', 'falls', 'underperforms'], w))) AS n
+  FROM (SELECT *, regexp_extract_all(lower(substr(headline || '. ' || summary, 1, 512)),
+                                     '[a-z]+') AS words
+        FROM articles)
+), scores AS (
+  SELECT response_id, position, symbol, date,
+    CASE WHEN p > n THEN 'positive' WHEN n > p THEN 'negative' ELSE 'neutral' END AS label,
+    (greatest(p, n) + 1) / (p + n + 2) AS confidence,
+    CASE WHEN p > n THEN (greatest(p, n) + 1) / (p + n + 2)
+         WHEN n > p THEN -(greatest(p, n) + 1) / (p + n + 2) ELSE 0.0 END AS score,
+    false AS failed
+  FROM counted
+), daily AS (
+  SELECT symbol, date, avg(score) AS sentiment_score, count(*) AS articles
+  FROM scores GROUP BY symbol, date
+)
+"""
+
+INGEST_NEWS_SQL = NEWS_STAGES_SQL + "SELECT * FROM articles"
+SCORE_SENTIMENT_SQL = NEWS_STAGES_SQL + "SELECT * FROM scores"
+DAILY_SENTIMENT_SQL = NEWS_STAGES_SQL + "SELECT * FROM daily"
+NEWS_WINDOWS_SQL = NEWS_STAGES_SQL + """
+, windows AS (
+  SELECT DISTINCT l.symbol, CAST(w.d AS DATE) AS window_from
+  FROM listings l, range(DATE '2025-04-01', DATE '2026-03-31', INTERVAL 7 DAY) AS w(d)
+), per_query AS (
+  SELECT symbol, query_from, query_to, count(*) AS requests,
+    count(*) FILTER (WHERE status = 200) AS ok_responses,
+    sum(CASE WHEN status = 200 AND json_valid(body) AND ltrim(body) LIKE '[%'
+             THEN json_array_length(body) END) AS articles
+  FROM served GROUP BY symbol, query_from, query_to
+)
+SELECT w.symbol, w.window_from, w.window_from + 7 AS window_to,
+  CAST(coalesce(q.requests, 0) AS BIGINT) AS requests,
+  CAST(coalesce(q.ok_responses, 0) AS BIGINT) AS ok_responses,
+  CAST(coalesce(q.articles, 0) AS BIGINT) AS articles
+FROM windows w LEFT JOIN per_query q
+  ON q.symbol = w.symbol AND q.query_from = strftime(w.window_from, '%Y-%m-%d')
+ AND q.query_to = strftime(w.window_from + 7, '%Y-%m-%d')"""
+OVERLAP_DUPLICATE_ARTICLES_SQL = NEWS_STAGES_SQL + """
+, ids AS (
+  SELECT symbol, response_id, query_from, unnest(items).id AS article_id
+  FROM served WHERE items IS NOT NULL
+)
+SELECT symbol, article_id, count(DISTINCT response_id) AS responses,
+  min(query_from) AS first_from, max(query_from) AS last_from
+FROM ids GROUP BY symbol, article_id HAVING count(DISTINCT response_id) > 1"""

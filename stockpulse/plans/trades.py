@@ -43,3 +43,16 @@ def bars_vs_trades_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     diff = F.try_divide(F.col("trade_close"), F.col("vendor_close")) - F.lit(1.0)
     return joined.select("symbol", "date", "vendor_close", "trade_close",
                          diff.alias("close_diff"), "vendor_volume", "trade_volume")
+
+
+# Reference SQL (DuckDB) of the trade-built daily bars, used by the tests.
+BUILD_DAILY_BARS_SQL = """
+WITH once AS (
+  SELECT DISTINCT trade_id, symbol, trade_time, price, size FROM trades
+  WHERE price IS NOT NULL
+)
+SELECT symbol, CAST(trade_time AT TIME ZONE 'UTC' AS DATE) AS date,
+  arg_min(price, {'t': trade_time, 'i': trade_id}) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, {'t': trade_time, 'i': trade_id}) AS close,
+  CAST(coalesce(sum(size), 0) AS BIGINT) AS volume, count(*) AS trades
+FROM once GROUP BY 1, 2"""

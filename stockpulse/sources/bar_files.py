@@ -56,15 +56,12 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     with many repeated lines does not swamp one task.
     """
     data = classify_lines(lines).where(F.col("kind") == "data")
-    latest = F.max_by(
-        F.struct(F.col("open_value").alias("open"), F.col("high_value").alias("high"),
-                 F.col("low_value").alias("low"), F.col("close_value").alias("close"),
-                 F.col("volume_value").alias("volume")),
-        F.col("line_no"))
-    return (data.groupBy("symbol", F.col("day").alias("date"))
-            .agg(latest.alias("bar"))
-            .select("symbol", "date", "bar.open", "bar.high", "bar.low", "bar.close",
-                    "bar.volume"))
+    # One max_by per column keyed on the integer line number keeps the
+    # aggregation buffer fixed-width, so Spark runs it as a hash aggregate.
+    # Lines sharing a line number are verbatim copies, so the picks agree.
+    latest = [F.max_by(F.col(f"{c}_value"), F.col("line_no")).alias(c)
+              for c in ("open", "high", "low", "close", "volume")]
+    return data.groupBy("symbol", F.col("day").alias("date")).agg(*latest)
 
 
 def bar_line_rejects(lines: DataFrame) -> DataFrame:

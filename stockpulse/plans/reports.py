@@ -119,3 +119,16 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
         series.cumulative_return("market_ret").alias("cum_market_ret"),
         "corr_30", band.alias("corr_band"),
         (F.dayofweek("date").between(2, 6)).alias("weekday"))
+
+
+def returns_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread and count of each stock's daily returns per weekday.
+
+    A calendar-effect check on the clean table: weekday is 1 (Monday) to 5.
+    """
+    clean = MarketData(spark, data_dir).clean.where(F.col("ret").isNotNull())
+    weekday = (F.dayofweek("date") + F.lit(5)) % F.lit(7) + F.lit(1)
+    return clean.groupBy("symbol", weekday.cast("int").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("ret").alias("mean_ret"),
+        F.stddev_samp("ret").alias("sd_ret"),
+        F.avg(F.when(F.col("ret") > 0, 1.0).otherwise(0.0)).alias("up_share"))

@@ -11,6 +11,9 @@ NULL_WORDS = ["", "nan", "null", "n/a", "na", "none"]
 # Date-cell texts of header lines (ticker line, empty "Date" line, price line).
 HEADER_WORDS = ["ticker", "date", "price"]
 
+# Characters trimmed from both ends of a cell.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -18,7 +21,7 @@ DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def strip(c: Column) -> Column:
     """Trim leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_null_word(c: Column) -> Column:
@@ -62,3 +65,31 @@ def whole_value(c: Column) -> Column:
     integer_part = F.regexp_extract(strip(c), r"^([+-]?[0-9]+)", 1)
     return F.when(~is_null_word(c) & strip(c).rlike(WHOLE_PATTERN),
                   integer_part.try_cast("bigint"))
+
+
+def null_word(trimmed: Column) -> Column:
+    """``is_null_word`` for a cell that is already trimmed."""
+    return trimmed.isNull() | F.lower(trimmed).isin(NULL_WORDS)
+
+
+def trimmed_decimal_ok(trimmed: Column) -> Column:
+    return null_word(trimmed) | F.coalesce(trimmed.rlike(DECIMAL_PATTERN), F.lit(False))
+
+
+def trimmed_whole_ok(trimmed: Column) -> Column:
+    return null_word(trimmed) | F.coalesce(trimmed.rlike(WHOLE_PATTERN), F.lit(False))
+
+
+def trimmed_decimal(trimmed: Column) -> Column:
+    return F.when(~null_word(trimmed) & trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
+
+
+def trimmed_whole(trimmed: Column) -> Column:
+    integer_part = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1)
+    return F.when(~null_word(trimmed) & trimmed.rlike(WHOLE_PATTERN),
+                  integer_part.try_cast("bigint"))
+
+
+def trimmed_leading_date(trimmed: Column) -> Column:
+    return F.when(trimmed.rlike(DATE_PREFIX_PATTERN),
+                  F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd"))

@@ -60,13 +60,12 @@ def rolling_stats(x: str, y: str, n: int = 30, key: str = "symbol",
     complete = F.count(F.when(xc.isNotNull() & yc.isNotNull(), F.lit(1))).over(w)
     full = complete == F.lit(n)
     cov = F.covar_samp(xc, yc).over(w)
+    var_x = F.var_samp(xc).over(w)
     var_y = F.var_samp(yc).over(w)
-    sd_x = F.stddev_samp(xc).over(w)
-    sd_y = F.stddev_samp(yc).over(w)
     return {
         "cov": F.when(full, cov),
         "var": F.when(full, var_y),
-        "corr": F.when(full, F.try_divide(cov, sd_x * sd_y)),
+        "corr": F.when(full, F.try_divide(cov, F.sqrt(var_x * var_y))),
         "beta": F.when(full, F.try_divide(cov, var_y)),
     }
 

@@ -26,24 +26,36 @@ def symbol_of_file(file_name):
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Tag each line with ``kind`` (header, data, reject), ``reason`` and values."""
-    day = cells.leading_date(F.col("date"))
-    numbers_ok = cells.whole_ok(F.col("volume"))
+    """Tag each line with ``kind`` (header, data, reject), ``reason`` and values.
+
+    Cells are trimmed once in a first projection and every rule reads the
+    trimmed columns, so each cell is scanned a handful of times per line.
+    """
+    trimmed = lines.select(
+        "file_name", "line_no", *CELL_ORDER,
+        symbol_of_file(F.col("file_name")).alias("symbol"),
+        *[cells.strip(F.col(c)).alias(f"_t_{c}") for c in CELL_ORDER])
+    t = {c: F.col(f"_t_{c}") for c in CELL_ORDER}
+    numbers_ok = cells.trimmed_whole_ok(t["volume"])
     for name in NUMBER_CELLS:
-        numbers_ok = numbers_ok & cells.decimal_ok(F.col(name))
-    header = cells.is_header(F.col("date"))
+        numbers_ok = numbers_ok & cells.trimmed_decimal_ok(t[name])
+    flagged = trimmed.select(
+        "*",
+        F.coalesce(F.lower(t["date"]).isin(cells.HEADER_WORDS), F.lit(False)).alias("_header"),
+        cells.trimmed_leading_date(t["date"]).alias("day"),
+        numbers_ok.alias("_numbers_ok"))
+    header, day, ok = F.col("_header"), F.col("day"), F.col("_numbers_ok")
     reason = (F.when(header, F.lit(None).cast("string"))
               .when(day.isNull(), F.lit("bad_date"))
-              .when(~numbers_ok, F.lit("bad_number")))
+              .when(~ok, F.lit("bad_number")))
     kind = (F.when(header, F.lit("header"))
-            .when(reason.isNull(), F.lit("data"))
-            .otherwise(F.lit("reject")))
-    return lines.select(
-        "file_name", "line_no", *CELL_ORDER,
-        symbol_of_file(F.col("file_name")).alias("symbol"),
-        kind.alias("kind"), reason.alias("reason"), day.alias("day"),
-        *[cells.decimal_value(F.col(c)).alias(f"{c}_value") for c in NUMBER_CELLS],
-        cells.whole_value(F.col("volume")).alias("volume_value"),
+            .when(day.isNull() | ~ok, F.lit("reject"))
+            .otherwise(F.lit("data")))
+    return flagged.select(
+        "file_name", "line_no", *CELL_ORDER, "symbol",
+        kind.alias("kind"), reason.alias("reason"), "day",
+        *[cells.trimmed_decimal(t[c]).alias(f"{c}_value") for c in NUMBER_CELLS],
+        cells.trimmed_whole(t["volume"]).alias("volume_value"),
     )
 
 

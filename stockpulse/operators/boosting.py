@@ -43,8 +43,9 @@ class BoostSettings:
     feature_sampling: float = 0.8
     seed: int = 42
     max_bins: int = 32
-    # Boosting rounds between checkpoints of the running predictions (cuts
-    # the lineage of long fits; -1 turns it off).
+    # Boosting rounds between checkpoints of the running predictions. Each
+    # round extends their lineage by one step; without checkpoints a fit of a
+    # few hundred rounds overflows the stack when its tasks are serialized.
     checkpoint_interval: int = 25
 
     def classifier(self, features_col: str = "features",
@@ -74,16 +75,22 @@ def assemble(rows: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
 ROWS_PER_PARTITION = 250_000
 
 
+def prepare(rows: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
+    """Assembled training rows, partitioned by size and checkpointed for reuse."""
+    n = rows.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return assemble(rows, features).repartition(parts).checkpoint()
+
+
+def fit_prepared(data: DataFrame, settings: BoostSettings) -> GBTClassificationModel:
+    """Fit on rows from ``prepare`` (shared by several fits)."""
+    return settings.classifier().fit(data)
+
+
 def fit(rows: DataFrame, settings: BoostSettings = BoostSettings(),
         features=FEATURE_COLUMNS) -> GBTClassificationModel:
     """Fit a boosted-tree classifier on labelled feature rows."""
-    n = rows.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    data = assemble(rows, features).repartition(parts).persist()
-    try:
-        return settings.classifier().fit(data)
-    finally:
-        data.unpersist()
+    return fit_prepared(prepare(rows, features), settings)
 
 
 def predict(model: GBTClassificationModel, rows: DataFrame,

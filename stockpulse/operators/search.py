@@ -77,9 +77,9 @@ def _fit_groups(settings):
             for k, members in groups.items()]
 
 
-def _fitted_arrays(spark: SparkSession, rows: DataFrame, settings: BoostSettings,
+def _fitted_arrays(spark: SparkSession, data: DataFrame, settings: BoostSettings,
                    features: Sequence[str]) -> TreeArrays:
-    model = boosting.fit(rows, settings, features)
+    model = boosting.fit_prepared(data, settings)
     path = boosting.save(model, work_path(spark, "search-model"))
     return boosting.collect_arrays(boosting.node_table(spark, path, features), features)
 
@@ -131,7 +131,7 @@ def search(rows: DataFrame, folds: DataFrame, settings=None, features=FEATURE_CO
     parts = {}
     for fold in fold_ids:
         part = assigned.where(F.col("fold") == fold)
-        parts[fold] = (part.where(F.col("role") == "train").checkpoint(),
+        parts[fold] = (boosting.prepare(part.where(F.col("role") == "train"), features),
                        part.where(F.col("role") == "validate").checkpoint())
 
     jobs = [(fold, g) for fold in fold_ids for g in groups]

@@ -9,6 +9,9 @@ which is the split to use for an honest out-of-time evaluation.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ def holdout_split(df: DataFrame, train_share: float = 0.8,
     """
     rows = positioned(df, order)
     n = rows.count()
-    cut = int(n * train_share)
+    cut = math.floor(Fraction(str(train_share)) * n)
     if order == "time" and 0 < cut < n:
         first_test_day = rows.where(F.col("position") == cut).select("date").first()[0]
         cut_row = rows.where(F.col("date") >= F.lit(first_test_day)).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import metrics, series, splits
+from stockpulse.plans import news
 from stockpulse.plans.context import MarketData
 from stockpulse.schemas import FEATURE_COLUMNS
 
@@ -140,3 +141,88 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("label") == 1, 1)).alias("up_rows"),
     ).withColumn("up_share", F.col("up_rows") / F.col("rows"))
+
+
+# Reference SQL (DuckDB) of the model-data stages, used by the tests.
+MODEL_STAGES_SQL = news.MASTER_STAGES_SQL + """
+, features AS (
+  SELECT symbol, date, volume_lag1, ret_lag1, market_ret_lag1, excess_ret_lag1,
+    corr_30_lag1, beta_30_lag1, sentiment_score_lag1, symbol_id,
+    CASE WHEN ret > 0 THEN 1 ELSE 0 END AS label, ret
+  FROM master
+), split AS (
+  SELECT *, CASE WHEN position < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+  FROM (SELECT *, row_number() OVER (ORDER BY symbol, date) - 1 AS position,
+               count(*) OVER () AS n
+        FROM features)
+), folds AS (
+  SELECT * FROM (
+    SELECT CAST(f.fold AS INTEGER) AS fold, t.symbol, t.date, t.position,
+      CASE WHEN t.position < c.nt - (5 - f.fold) * c.tt THEN 'train'
+           WHEN t.position < c.nt - (4 - f.fold) * c.tt THEN 'validate' END AS role
+    FROM (SELECT * FROM split WHERE split = 'train') t,
+         (SELECT count(*) AS nt, count(*) // 6 AS tt FROM split WHERE split = 'train') c,
+         range(5) AS f(fold))
+  WHERE role IS NOT NULL
+), test_rows AS (
+  SELECT *, CASE WHEN ret_lag1 > 0 THEN 1 ELSE 0 END AS prediction
+  FROM split WHERE split = 'test'
+)
+"""
+
+DIRECTION_LABELS_SQL = MODEL_STAGES_SQL + "SELECT symbol, date, ret, label FROM features"
+FEATURE_MATRIX_SQL = MODEL_STAGES_SQL + "SELECT * EXCLUDE (ret) FROM features"
+HOLDOUT_SPLIT_SQL = MODEL_STAGES_SQL + "SELECT symbol, date, position, split FROM split"
+EXPANDING_FOLDS_SQL = MODEL_STAGES_SQL + "SELECT * FROM folds"
+PREDICTION_ACCURACY_SQL = MODEL_STAGES_SQL + """
+SELECT count(*) AS rows, count(*) FILTER (WHERE prediction = label) AS correct,
+  count(*) FILTER (WHERE prediction = label) / NULLIF(count(*), 0) AS accuracy
+FROM test_rows"""
+CLASSIFICATION_REPORT_SQL = MODEL_STAGES_SQL + """
+, counts AS (
+  SELECT c.class,
+    count(*) FILTER (WHERE t.prediction = c.class AND t.label = c.class) AS tp,
+    count(*) FILTER (WHERE t.prediction = c.class) AS predicted,
+    count(*) FILTER (WHERE t.label = c.class) AS support
+  FROM test_rows t, (SELECT 0 AS class UNION ALL SELECT 1) c GROUP BY c.class
+), per_class AS (
+  SELECT class, support,
+    coalesce(tp / NULLIF(predicted, 0), 0) AS precision,
+    coalesce(tp / NULLIF(support, 0), 0) AS recall
+  FROM counts
+), with_f1 AS (
+  SELECT *, coalesce(2 * precision * recall / NULLIF(precision + recall, 0), 0) AS f1
+  FROM per_class
+)
+SELECT CAST(class AS VARCHAR) AS class, precision, recall, f1, support FROM with_f1
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM with_f1
+UNION ALL
+SELECT 'weighted avg', coalesce(sum(precision * support) / NULLIF(sum(support), 0), 0),
+  coalesce(sum(recall * support) / NULLIF(sum(support), 0), 0),
+  coalesce(sum(f1 * support) / NULLIF(sum(support), 0), 0), sum(support)
+FROM with_f1"""
+MODEL_COMPARISON_SQL = MODEL_STAGES_SQL + """
+SELECT 'random' AS model, count(*) AS rows, 0.5 AS accuracy FROM test_rows
+UNION ALL
+SELECT 'momentum', count(*), avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)
+FROM test_rows
+UNION ALL
+SELECT 'reversal', count(*),
+  avg(CASE WHEN (CASE WHEN ret_lag1 < 0 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END)
+FROM test_rows"""
+RULE_FOLD_ACCURACY_SQL = MODEL_STAGES_SQL + """
+SELECT f.fold, count(*) FILTER (WHERE f.role = 'train') AS train_rows,
+  count(*) FILTER (WHERE f.role = 'validate') AS validate_rows,
+  avg(CASE WHEN (CASE WHEN x.ret_lag1 > 0 THEN 1 ELSE 0 END) = x.label THEN 1.0 ELSE 0.0 END)
+    FILTER (WHERE f.role = 'validate') AS accuracy
+FROM folds f JOIN features x USING (symbol, date) GROUP BY f.fold"""
+DATASET_COUNTS_SQL = MODEL_STAGES_SQL + """
+SELECT (SELECT count(DISTINCT symbol) FROM master) AS symbols,
+  (SELECT count(*) FROM master) AS rows,
+  (SELECT count(*) FROM split WHERE split = 'train') AS train_rows,
+  (SELECT count(*) FROM split WHERE split = 'test') AS test_rows"""
+LABEL_BALANCE_SQL = MODEL_STAGES_SQL + """
+SELECT symbol, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS up_rows,
+  count(*) FILTER (WHERE label = 1) / count(*) AS up_share
+FROM features GROUP BY symbol"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import date_to_epoch, format_date
 from stockpulse.operators import ordering, series
+from stockpulse.plans import market
 from stockpulse.plans.context import STUDY_END, STUDY_START, MarketData
 from stockpulse.plans.features import (join_daily_sentiment, lag_feature_rows,
                                        processed_rows)
@@ -204,8 +205,8 @@ def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) of the news stages over the input tables registered
 # as views by name, used by the tests. The lexicon lists are those of
 # ``operators.sentiment``.
-NEWS_STAGES_SQL = r"""
-WITH responses AS (
+NEWS_CTES_SQL = r"""
+responses AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM news_responses)
   WHERE rn = 1
@@ -245,6 +246,7 @@ WITH responses AS (
   FROM scores GROUP BY symbol, date
 )
 """
+NEWS_STAGES_SQL = "WITH " + NEWS_CTES_SQL
 
 INGEST_NEWS_SQL = NEWS_STAGES_SQL + "SELECT * FROM articles"
 SCORE_SENTIMENT_SQL = NEWS_STAGES_SQL + "SELECT * FROM scores"
@@ -275,3 +277,65 @@ OVERLAP_DUPLICATE_ARTICLES_SQL = NEWS_STAGES_SQL + """
 SELECT symbol, article_id, count(DISTINCT response_id) AS responses,
   min(query_from) AS first_from, max(query_from) AS last_from
 FROM ids GROUP BY symbol, article_id HAVING count(DISTINCT response_id) > 1"""
+
+# The news stages joined to the clean table: processed rows, master rows.
+MASTER_STAGES_SQL = market.BAR_STAGES_SQL + ", " + NEWS_CTES_SQL + """
+, in_range AS (
+  SELECT c.*, d.sentiment_score, d.articles FROM clean c
+  LEFT JOIN daily d USING (symbol, date)
+  WHERE c.date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'
+), filled AS (
+  SELECT symbol, date, coalesce(open, 0) AS open, coalesce(high, 0) AS high,
+    coalesce(low, 0) AS low, coalesce(close, 0) AS close, coalesce(volume, 0) AS volume,
+    coalesce(ret, 0) AS ret, coalesce(market_ret, 0) AS market_ret,
+    coalesce(excess_ret, 0) AS excess_ret, coalesce(corr_30, 0) AS corr_30,
+    coalesce(beta_30, 0) AS beta_30, coalesce(sector_ret, 0) AS sector_ret,
+    coalesce(excess_ret_sector, 0) AS excess_ret_sector,
+    coalesce(corr_30_sector, 0) AS corr_30_sector,
+    coalesce(beta_30_sector, 0) AS beta_30_sector,
+    coalesce(sentiment_score, 0) AS sentiment_score
+  FROM in_range
+), lagged AS (
+  SELECT *, lag(volume) OVER w AS volume_lag1, lag(ret) OVER w AS ret_lag1,
+    lag(market_ret) OVER w AS market_ret_lag1, lag(excess_ret) OVER w AS excess_ret_lag1,
+    lag(corr_30) OVER w AS corr_30_lag1, lag(beta_30) OVER w AS beta_30_lag1,
+    lag(sentiment_score) OVER w AS sentiment_score_lag1, row_number() OVER w AS rn
+  FROM filled WINDOW w AS (PARTITION BY symbol ORDER BY date)
+), master AS (
+  SELECT * EXCLUDE (rn),
+    CAST(dense_rank() OVER (ORDER BY symbol) - 1 AS INTEGER) AS symbol_id
+  FROM lagged WHERE rn > 1
+), processed AS (
+  SELECT symbol, date, close, sentiment_score,
+    CASE WHEN close - lag(close) OVER w > 0 THEN 1 ELSE 0 END AS label,
+    lag(sentiment_score) OVER w AS sentiment_score_shifted,
+    row_number() OVER w AS rn
+  FROM (
+    SELECT c.symbol, c.date, coalesce(c.close, 0) AS close,
+           coalesce(d.sentiment_score, 0) AS sentiment_score
+    FROM clean c LEFT JOIN daily d USING (symbol, date)
+    WHERE c.date >= DATE '2025-04-01' AND c.date < DATE '2026-03-31'
+      AND c.symbol IN (SELECT symbol FROM articles))
+  WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+"""
+
+MASTER_DATASET_SQL = MASTER_STAGES_SQL + "SELECT * FROM master"
+SENTIMENT_LABELS_SQL = MASTER_STAGES_SQL + "SELECT * EXCLUDE (rn) FROM processed WHERE rn > 1"
+ENCODE_SYMBOLS_SQL = MASTER_STAGES_SQL + "SELECT DISTINCT symbol, symbol_id FROM master"
+JOIN_SENTIMENT_SQL = MASTER_STAGES_SQL + """
+SELECT c.symbol, c.date, c.ret, d.sentiment_score, d.articles
+FROM clean c LEFT JOIN daily d USING (symbol, date)"""
+LAG_FEATURES_SQL = MASTER_STAGES_SQL + """
+SELECT symbol, date, lag(volume) OVER w AS volume_lag1, lag(ret) OVER w AS ret_lag1,
+  lag(market_ret) OVER w AS market_ret_lag1, lag(excess_ret) OVER w AS excess_ret_lag1,
+  lag(corr_30) OVER w AS corr_30_lag1, lag(beta_30) OVER w AS beta_30_lag1,
+  lag(sentiment_score) OVER w AS sentiment_score_lag1
+FROM (SELECT c.*, d.sentiment_score FROM clean c LEFT JOIN daily d USING (symbol, date))
+WINDOW w AS (PARTITION BY symbol ORDER BY date)"""
+NEWS_OFF_TRADING_DAYS_SQL = MASTER_STAGES_SQL + """
+SELECT a.symbol, count(*) AS articles,
+  count(*) FILTER (WHERE c.symbol IS NULL) AS articles_off,
+  count(*) FILTER (WHERE c.symbol IS NULL) / count(*) AS off_share
+FROM articles a LEFT JOIN clean c ON c.symbol = a.symbol AND c.date = a.date
+GROUP BY a.symbol"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from stockpulse.plans import market, news, trades
+from stockpulse.plans import market, modeling, news, trades
 
 TABLES = ["funds", "fund_bar_lines", "listings", "bar_lines", "trades", "news_responses"]
 
@@ -39,6 +39,28 @@ CASES = [
     ("news_windows", news.news_windows, news.NEWS_WINDOWS_SQL, ["symbol", "window_from"]),
     ("overlap_duplicate_articles", news.overlap_duplicate_articles,
      news.OVERLAP_DUPLICATE_ARTICLES_SQL, ["symbol", "article_id"]),
+    ("master_dataset", news.master_dataset, news.MASTER_DATASET_SQL, ["symbol", "date"]),
+    ("sentiment_labels", news.sentiment_labels, news.SENTIMENT_LABELS_SQL, ["symbol", "date"]),
+    ("encode_symbols", news.encode_symbols, news.ENCODE_SYMBOLS_SQL, ["symbol"]),
+    ("join_sentiment", news.join_sentiment, news.JOIN_SENTIMENT_SQL, ["symbol", "date"]),
+    ("lag_features", news.lag_features, news.LAG_FEATURES_SQL, ["symbol", "date"]),
+    ("news_off_trading_days", news.news_off_trading_days, news.NEWS_OFF_TRADING_DAYS_SQL,
+     ["symbol"]),
+    ("direction_labels", modeling.direction_labels, modeling.DIRECTION_LABELS_SQL,
+     ["symbol", "date"]),
+    ("feature_matrix", modeling.feature_matrix, modeling.FEATURE_MATRIX_SQL, ["symbol", "date"]),
+    ("holdout_split", modeling.holdout_split, modeling.HOLDOUT_SPLIT_SQL, ["symbol", "date"]),
+    ("expanding_folds", modeling.expanding_folds, modeling.EXPANDING_FOLDS_SQL,
+     ["fold", "symbol", "date"]),
+    ("prediction_accuracy", modeling.prediction_accuracy, modeling.PREDICTION_ACCURACY_SQL,
+     ["rows"]),
+    ("classification_report", modeling.classification_report,
+     modeling.CLASSIFICATION_REPORT_SQL, ["class"]),
+    ("model_comparison", modeling.model_comparison, modeling.MODEL_COMPARISON_SQL, ["model"]),
+    ("rule_fold_accuracy", modeling.rule_fold_accuracy, modeling.RULE_FOLD_ACCURACY_SQL,
+     ["fold"]),
+    ("dataset_counts", modeling.dataset_counts, modeling.DATASET_COUNTS_SQL, ["rows"]),
+    ("label_balance", modeling.label_balance, modeling.LABEL_BALANCE_SQL, ["symbol"]),
 ]
 
 

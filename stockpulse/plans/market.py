@@ -287,3 +287,21 @@ SELECT symbol, date, close,
   CASE WHEN coalesce(close, 0) - lag(coalesce(close, 0)) OVER
        (PARTITION BY symbol ORDER BY date) > 0 THEN 1 ELSE 0 END AS label
 FROM bars WHERE symbol NOT IN (SELECT fund_symbol FROM funds)"""
+EXCESS_RETURNS_SQL = BAR_STAGES_SQL + """
+SELECT m.symbol, m.date, m.ret, m.market_ret, m.ret - m.market_ret AS excess_ret,
+  s.sector_ret, m.ret - s.sector_ret AS excess_ret_sector
+FROM stock_market m
+LEFT JOIN lookup k ON k.symbol = m.symbol
+LEFT JOIN sectors s ON s.sector_symbol = k.sector_symbol AND s.date = m.date"""
+SECTOR_CORR_BETA_SQL = BAR_STAGES_SQL + """
+SELECT c.symbol, c.date, k.sector_symbol, c.sector_ret, c.excess_ret_sector,
+  c.corr_30_sector, c.beta_30_sector
+FROM clean c JOIN lookup k USING (symbol)"""
+CUMULATIVE_RETURNS_SQL = BAR_STAGES_SQL + """
+SELECT symbol, date,
+  product(1 + coalesce(ret, 0)) OVER w - 1 AS cum_ret,
+  product(1 + coalesce(market_ret, 0)) OVER w - 1 AS cum_market_ret
+FROM clean
+WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+BARS_IN_DATE_RANGE_SQL = BAR_STAGES_SQL + """
+SELECT * FROM bars WHERE date >= DATE '2025-04-01' AND date < DATE '2026-03-31'"""

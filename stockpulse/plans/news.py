@@ -339,3 +339,34 @@ SELECT a.symbol, count(*) AS articles,
   count(*) FILTER (WHERE c.symbol IS NULL) / count(*) AS off_share
 FROM articles a LEFT JOIN clean c ON c.symbol = a.symbol AND c.date = a.date
 GROUP BY a.symbol"""
+CLOSE_SERIES_SQL = MASTER_STAGES_SQL + """
+, points AS (
+  SELECT symbol, list(epoch(date)::BIGINT ORDER BY date) AS t,
+         list(close ORDER BY date) AS c
+  FROM clean WHERE date >= DATE '2025-04-01' AND date < DATE '2026-03-31'
+  GROUP BY symbol
+)
+SELECT l.symbol, CASE WHEN p.symbol IS NULL THEN 'no_data' ELSE 'ok' END AS status, p.t, p.c
+FROM (SELECT DISTINCT symbol FROM listings) l LEFT JOIN points p USING (symbol)"""
+SYMBOL_STATUS_SQL = MASTER_STAGES_SQL + """
+, listed AS (SELECT DISTINCT symbol FROM listings),
+bar_counts AS (SELECT symbol, count(*) AS n FROM bars GROUP BY symbol),
+reject_counts AS (
+  SELECT symbol, count(*) AS n FROM (
+    SELECT DISTINCT file_name, line_no, symbol FROM classified WHERE kind = 'reject')
+  GROUP BY symbol),
+response_counts AS (
+  SELECT symbol, count(*) FILTER (WHERE status = 200) AS ok_n,
+         count(*) FILTER (WHERE status <> 200) AS failed_n
+  FROM responses GROUP BY symbol),
+article_counts AS (SELECT symbol, count(*) AS n FROM articles GROUP BY symbol)
+SELECT l.symbol, coalesce(b.n, 0) AS bar_rows, coalesce(r.n, 0) AS rejected_lines,
+  coalesce(q.ok_n, 0) AS ok_responses, coalesce(q.failed_n, 0) AS failed_responses,
+  coalesce(a.n, 0) AS article_rows,
+  CASE WHEN coalesce(b.n, 0) = 0 THEN 'no_bars'
+       WHEN NOT coalesce(k.mapped, false) THEN 'no_sector'
+       WHEN coalesce(a.n, 0) = 0 THEN 'no_news' ELSE 'ok' END AS status
+FROM listed l
+LEFT JOIN bar_counts b USING (symbol) LEFT JOIN reject_counts r USING (symbol)
+LEFT JOIN response_counts q USING (symbol) LEFT JOIN article_counts a USING (symbol)
+LEFT JOIN lookup k USING (symbol)"""

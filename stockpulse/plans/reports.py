@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators import series
+from stockpulse.plans import market
 from stockpulse.plans.context import MarketData
 
 CORRELATION_COLUMNS = ["ret", "market_ret", "excess_ret", "volume", "corr_30", "beta_30"]
@@ -132,3 +133,40 @@ def returns_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.avg("ret").alias("mean_ret"),
         F.stddev_samp("ret").alias("sd_ret"),
         F.avg(F.when(F.col("ret") > 0, 1.0).otherwise(0.0)).alias("up_share"))
+
+
+# Reference SQL (DuckDB) of the report tables, used by the tests.
+CHART_SERIES_SQL = market.BAR_STAGES_SQL + """
+SELECT symbol, date, open, high, low, close, volume,
+  CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma_20,
+  CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma_50,
+  CASE WHEN close >= open THEN 'up' WHEN close < open THEN 'down' END AS candle,
+  product(1 + coalesce(ret, 0)) OVER wall - 1 AS cum_ret,
+  product(1 + coalesce(market_ret, 0)) OVER wall - 1 AS cum_market_ret,
+  corr_30,
+  CASE WHEN corr_30 >= 0.5 THEN 'strong' WHEN corr_30 >= 0 THEN 'weak'
+       WHEN corr_30 < 0 THEN 'negative' END AS corr_band,
+  isodow(date) <= 5 AS weekday
+FROM clean
+WINDOW w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+       wall AS (PARTITION BY symbol ORDER BY date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+RETURN_DISTRIBUTION_SQL = market.BAR_STAGES_SQL + """
+, bounds AS (
+  SELECT symbol, min(ret) AS lo, max(ret) AS hi, (max(ret) - min(ret)) / 100.0 AS w
+  FROM returns WHERE ret IS NOT NULL GROUP BY symbol HAVING min(ret) < max(ret)
+), hits AS (
+  SELECT r.symbol, least(CAST(floor((r.ret - b.lo) / b.w) AS BIGINT) + 1, 100) AS bin,
+         count(*) AS n
+  FROM returns r JOIN bounds b USING (symbol) WHERE r.ret IS NOT NULL GROUP BY 1, 2
+)
+SELECT b.symbol, CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS lo,
+  b.lo + (g.bin - 1) * b.w + b.w AS hi, coalesce(h.n, 0) AS rows
+FROM bounds b, range(1, 101) AS g(bin)
+LEFT JOIN hits h ON h.symbol = b.symbol AND h.bin = g.bin"""
+RETURNS_BY_WEEKDAY_SQL = market.BAR_STAGES_SQL + """
+SELECT symbol, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS rows,
+  avg(ret) AS mean_ret, stddev_samp(ret) AS sd_ret,
+  avg(CASE WHEN ret > 0 THEN 1.0 ELSE 0.0 END) AS up_share
+FROM clean WHERE ret IS NOT NULL GROUP BY 1, 2"""

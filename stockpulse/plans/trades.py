@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import bars, joins, series
+from stockpulse.plans import market
 from stockpulse.plans.context import MarketData
 
 
@@ -56,3 +57,31 @@ SELECT symbol, CAST(trade_time AT TIME ZONE 'UTC' AS DATE) AS date,
   min(price) AS low, arg_max(price, {'t': trade_time, 'i': trade_id}) AS close,
   CAST(coalesce(sum(size), 0) AS BIGINT) AS volume, count(*) AS trades
 FROM once GROUP BY 1, 2"""
+TRADE_BAR_CORR_BETA_SQL = market.BAR_STAGES_SQL + ", built AS (" + BUILD_DAILY_BARS_SQL + """
+), built_returns AS (
+  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS ret
+  FROM built
+), built_market AS (
+  SELECT r.date, r.ret AS market_ret FROM built_returns r
+  JOIN funds f ON r.symbol = f.fund_symbol AND f.role = 'market'
+), kept AS (
+  SELECT s.symbol, s.date, s.ret, m.market_ret FROM built_returns s
+  JOIN built_market m USING (date) WHERE s.symbol NOT IN (SELECT fund_symbol FROM funds)
+)
+SELECT symbol, date, ret, market_ret, ret - market_ret AS excess_ret,
+  CASE WHEN n = 30 THEN cov / NULLIF(sqrt(vx * vy), 0) END AS corr_30,
+  CASE WHEN n = 30 THEN cov / NULLIF(vy, 0) END AS beta_30
+FROM (
+  SELECT *,
+    count(CASE WHEN ret IS NOT NULL AND market_ret IS NOT NULL THEN 1 END) OVER w AS n,
+    covar_samp(ret, market_ret) OVER w AS cov, var_samp(ret) OVER w AS vx,
+    var_samp(market_ret) OVER w AS vy
+  FROM kept
+  WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))"""
+BARS_VS_TRADES_RECONCILIATION_SQL = market.BAR_STAGES_SQL + ", built AS (" + \
+    BUILD_DAILY_BARS_SQL + """
+)
+SELECT v.symbol, v.date, v.close AS vendor_close, t.close AS trade_close,
+  t.close / NULLIF(v.close, 0) - 1 AS close_diff, v.volume AS vendor_volume,
+  t.volume AS trade_volume
+FROM bars v JOIN built t USING (symbol, date)"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from stockpulse.plans import market, modeling, news, trades
+from stockpulse.plans import market, modeling, news, reports, trades
 
 TABLES = ["funds", "fund_bar_lines", "listings", "bar_lines", "trades", "news_responses"]
 
@@ -61,6 +61,24 @@ CASES = [
      ["fold"]),
     ("dataset_counts", modeling.dataset_counts, modeling.DATASET_COUNTS_SQL, ["rows"]),
     ("label_balance", modeling.label_balance, modeling.LABEL_BALANCE_SQL, ["symbol"]),
+    ("excess_returns", market.excess_returns, market.EXCESS_RETURNS_SQL, ["symbol", "date"]),
+    ("sector_corr_beta", market.sector_corr_beta, market.SECTOR_CORR_BETA_SQL,
+     ["symbol", "date"]),
+    ("cumulative_returns", market.cumulative_returns, market.CUMULATIVE_RETURNS_SQL,
+     ["symbol", "date"]),
+    ("bars_in_date_range", market.bars_in_date_range, market.BARS_IN_DATE_RANGE_SQL,
+     ["symbol", "date"]),
+    ("chart_series", reports.chart_series, reports.CHART_SERIES_SQL, ["symbol", "date"]),
+    ("return_distribution", reports.return_distribution, reports.RETURN_DISTRIBUTION_SQL,
+     ["symbol", "bin"]),
+    ("returns_by_weekday", reports.returns_by_weekday, reports.RETURNS_BY_WEEKDAY_SQL,
+     ["symbol", "weekday"]),
+    ("trade_bar_corr_beta", trades.trade_bar_corr_beta, trades.TRADE_BAR_CORR_BETA_SQL,
+     ["symbol", "date"]),
+    ("bars_vs_trades_reconciliation", trades.bars_vs_trades_reconciliation,
+     trades.BARS_VS_TRADES_RECONCILIATION_SQL, ["symbol", "date"]),
+    ("close_series", news.close_series, news.CLOSE_SERIES_SQL, ["symbol"]),
+    ("symbol_status", news.symbol_status, news.SYMBOL_STATUS_SQL, ["symbol"]),
 ]
 
 
@@ -82,6 +100,8 @@ def plain(v):
 
 def same_value(a, b) -> bool:
     a, b = plain(a), plain(b)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
     none_a = a is None or (isinstance(a, float) and math.isnan(a))
     none_b = b is None or (isinstance(b, float) and math.isnan(b))
     if none_a or none_b:

@@ -1,9 +1,10 @@
 """Session helpers: a ready-made session and a shared work folder.
 
 Jobs that write intermediate or output tables place them under the folder the
-cluster names in ``spark.checkpoint.dir``. When a session has none (a laptop,
-a test), a private folder is created once and registered as the checkpoint
-directory, so ``DataFrame.checkpoint()`` works as well.
+cluster names in ``spark.checkpoint.dir``. On a local master without that
+setting (a laptop, a test) a folder under the system temporary directory
+stands in; on a cluster the setting is required, because executors could not
+read each other's local files.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_MADE: set[str] = set()
 _SHIPPED: set[str] = set()
 
 
@@ -84,18 +86,25 @@ def ship_package(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Without that setting (a laptop, a test) a folder per user under the
-    system temporary directory stands in, so saved models are found again by
-    later sessions on the same machine.
+    Without that setting a local master uses a folder per user under the
+    system temporary directory, so saved models are found again by later
+    sessions on the same machine; any other master raises ``RuntimeError``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = _LOCAL_FALLBACK.get("root")
-        if root is None:
-            root = os.path.join(tempfile.gettempdir(), f"stockpulse-{os.getuid()}")
-            os.makedirs(root, exist_ok=True)
-            _LOCAL_FALLBACK["root"] = root
+    return root or local_root(spark.sparkContext.master)
+
+
+def local_root(master: str) -> str:
+    """Folder that stands in for the shared one on a single machine."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all "
+                           f"executors share; the master {master} has more than one machine")
+    root = _LOCAL_FALLBACK.get("root")
+    if root is None:
+        root = os.path.join(tempfile.gettempdir(), f"stockpulse-{os.getuid()}")
+        os.makedirs(root, exist_ok=True)
+        _LOCAL_FALLBACK["root"] = root
     return root
 
 
@@ -112,7 +121,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared root, unique to this call."""
     root = shared_root(spark).rstrip("/")
-    return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def save_work(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh work folder; return it read back, and the folder.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and keeps the
+    columnar format, so later steps read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def drop_work(spark: SparkSession, *paths: str) -> None:
+    """Delete work folders made by ``work_path`` in this process."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    for path in paths:
+        if path in _MADE:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+            _MADE.discard(path)
+
+
+def drop_all_work(spark: SparkSession) -> None:
+    """Delete every work folder this process made and still keeps.
+
+    Call it when the results that read them have been stored or collected.
+    """
+    drop_work(spark, *_MADE)
 
 
 def local_path(path: str) -> str:

@@ -12,8 +12,8 @@ class, so copies cost nothing further on.
    and drops clear misses.
 3. A long list (many near copies of one text) gives no pairs of its own. Its
    most ordinary member, the hub, is compared with every member. Members that
-   don't match the hub are compared with others only if the shingles they
-   share with anyone could still reach the threshold.
+   don't match the hub are compared with others only if what each shares with
+   the hub, and with anyone beyond it, could still reach the threshold.
 4. Remaining pairs are confirmed on their full sets and joined to components.
 """
 
@@ -220,19 +220,22 @@ def _hub_links(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFra
     linked = _with_both(rows.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, "shingles")
     near, at_near = save_work(linked.select(
         F.col("a").alias("node"), F.col("b").alias("hub"),
-        _similar("shingles_a", "shingles_b", percent).alias("linked")), "hubs")
+        _similar("shingles_a", "shingles_b", percent).alias("linked"),
+        F.size(F.array_intersect("shingles_a", "shingles_b")).alias("inside")), "hubs")
     return near, reach, [at_reach, at_near]
 
 
 def _off_hub_pairs(near: DataFrame, reach: DataFrame, percent: int) -> DataFrame:
     """Pairs around a hub that the hub doesn't connect, if they could be similar."""
-    members = near.join(reach, "node")
+    members = near.where("node != hub").join(reach, "node").withColumn("outside", F.col("reach") - F.col("inside"))
     loose = members.where("not linked").select(
-        "hub", F.col("node").alias("x"), F.col("n").alias("n_x"), F.col("reach").alias("reach_x"))
-    most = F.least("reach", "reach_x")
+        "hub", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("n", "inside", "outside")))
+    # Two sets have no more in common than the smaller part within the hub and
+    # the smaller part outside it that others have too.
+    most = F.least("inside", "inside_x") + F.least("outside", "outside_x")
     fits = 100 * most >= percent * (F.col("n") + F.col("n_x") - most)
     # A pair of two loose members would come twice; the lower one asks.
     once = F.col("linked") | (F.col("x") < F.col("node"))
     return loose.join(members, "hub").where(
-        fits & once & (F.col("x") != F.col("node")) & (F.col("node") != F.col("hub"))).select(
+        fits & once & (F.col("x") != F.col("node"))).select(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()

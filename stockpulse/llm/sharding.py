@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.positions import running_total
+from stockpulse.session import save_work
 
 BITS, DIMENSIONS = 4, 3
 
@@ -65,8 +66,9 @@ def shard(docs: DataFrame, shards: int = 8, name: str = "placement", id_col: str
     celled = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), cell.cast("int").alias("cell"))
     # The grid has a fixed number of cells, so this table is small.
     along = Window.orderBy("curve").rowsBetween(Window.unboundedPreceding, -1)
-    begins = celled.groupBy("cell").count().join(F.broadcast(hilbert_curve(docs.sparkSession)), "cell").select(
-        "cell", "curve", F.coalesce(F.sum("count").over(along), F.lit(0)).alias("begins"))
+    begins, _ = save_work(
+        celled.groupBy("cell").count().join(F.broadcast(hilbert_curve(docs.sparkSession)), "cell").select(
+            "cell", "curve", F.coalesce(F.sum("count").over(along), F.lit(0)).alias("begins")), "cells")
     placed = running_total(celled, "cell", F.lit(1), ["id"], rows, "place").join(F.broadcast(begins), "cell")
     # Shard s begins at the first position p with p * shards >= s * rows.
     number = f"((begins + place) * {shards} div {max(rows, 1)})"

@@ -8,7 +8,7 @@ dimension at once, and a reader that filters on any of them skips most files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.positions import running_total
@@ -17,35 +17,27 @@ from stockpulse.session import save_work
 BITS, DIMENSIONS = 4, 3
 
 
-def hilbert_curve(spark: SparkSession) -> DataFrame:
-    """Every cell of the grid (dimensions packed ``BITS`` each) with its place on the curve."""
+def curve_place(cell: int) -> int:
+    """Place on the Hilbert curve of a grid cell (dimensions packed ``BITS`` each)."""
     n, full = DIMENSIONS, 2 ** DIMENSIONS - 1
-    pick = lambda values, i: F.element_at(F.array(*map(F.lit, values)), (i + 1).cast("int"))
-    gray = [w ^ (w >> 1) for w in range(full + 1)]
-    ranks = [gray.index(g) for g in range(full + 1)]
-    # In a cell of the coarser grid the curve enters at one corner and leaves
-    # along one axis; both follow from the rank of the part it passes.
-    entries = [gray[2 * ((w - 1) // 2)] if w else 0 for w in range(full + 1)]
-    ones = lambda w: next(i for i in range(n + 1) if not w >> i & 1)
-    axes = [0 if w == 0 else ones(w if w & 1 else w - 1) % n for w in range(full + 1)]
-    turned = lambda x, by: pick([(v >> r | v << (n - r)) & full for r in range(n) for v in range(full + 1)],
-                                F.pmod(by, F.lit(n)) * (full + 1) + x)
-
-    def part(level: Column) -> Column:
-        bits = [F.expr(f"shiftright(cast(cell as int), {BITS * d})") for d in range(n)]
-        return sum((F.call_function("shiftright", b, level).bitwiseAND(F.lit(1)) * 2 ** d for d, b in enumerate(bits)), F.lit(0))
+    gray = lambda w: w ^ (w >> 1)
+    turn = lambda x, by: (x << by % n | x >> (n - by % n)) & full
+    place = entry = axis = 0
+    for level in reversed(range(BITS)):
+        part = sum((cell >> BITS * d + level & 1) << d for d in range(n))
+        rank = next(w for w in range(full + 1) if gray(w) == turn(part ^ entry, -axis - 1))
+        # In each part the curve enters at one corner and leaves along one axis.
+        odd = rank if rank & 1 else max(rank - 1, 0)
+        entry ^= turn(gray(max(rank - 1, 0) // 2 * 2), axis + 1)
+        axis = (axis + 1 + (next(i for i in range(n + 1) if not odd >> i & 1) if rank else 0)) % n
+        place = place << n | rank
+    return place
 
-    def step(at: Column, level: Column) -> Column:
-        rank = pick(ranks, turned(part(level).bitwiseXOR(at["entry"]), at["axis"] + 1))
-        return F.struct(
-            (at["place"] * (full + 1) + rank).cast("int").alias("place"),
-            at["entry"].bitwiseXOR(turned(pick(entries, rank), -at["axis"] - 1)).cast("int").alias("entry"),
-            F.pmod(at["axis"] + pick(axes, rank) + 1, F.lit(n)).cast("int").alias("axis"))
 
-    start = F.struct(F.lit(0).alias("place"), F.lit(0).alias("entry"), F.lit(0).alias("axis"))
-    levels = F.sequence(F.lit(BITS - 1), F.lit(0))
-    return spark.range(2 ** (BITS * n)).select(F.col("id").cast("int").alias("cell")).select(
-        "cell", F.aggregate(levels, start, step)["place"].alias("curve"))
+def hilbert_curve(spark: SparkSession) -> DataFrame:
+    """Every cell of the grid with its place on the curve; a fixed small table."""
+    return spark.createDataFrame([(cell, curve_place(cell)) for cell in range(2 ** (BITS * DIMENSIONS))],
+                                 "cell int, curve int")
 
 
 def shard(docs: DataFrame, shards: int = 8, name: str = "placement", id_col: str = "doc_id",

@@ -147,7 +147,8 @@ def _interpolated(shares: pd.DataFrame) -> np.ndarray:
             now = now.reshape(-1)
         now[level["gram"].to_numpy(np.int64)] += level["share"].to_numpy(np.float32)
         lower = now
-    return np.log(lower, out=lower)
+    # Half precision is exact to 0.01, and halves what each worker holds.
+    return np.log(lower, out=lower).astype(np.float16)
 
 
 def perplexity(model: Broadcast, text: Column) -> Column:

@@ -11,9 +11,17 @@ from stockpulse.session import prepare_session
 BROADCAST_ROWS = 2_000_000
 
 
+#: Text handed to a Python worker at a time; whole rows, so a long text may exceed it.
+BATCH_BYTES = "8m"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet`` in a session the operators can use."""
+    """Open ``<data_dir>/<name>.parquet`` in a session the operators can use.
+
+    Sets the session's Arrow batch size, which bounds the memory of workers.
+    """
     prepare_session(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -36,6 +36,8 @@ from stockpulse.session import drop_work, save_work
 SKETCH, SPREAD = 64, 5
 #: Members up to which a list gives all its pairs.
 SHORT_LIST = 32
+#: Parts, by value, into which shingles shared with a hub are counted.
+PARTS = 32
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -221,7 +223,10 @@ def _hub_links(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFra
     near, at_near = save_work(linked.select(
         F.col("a").alias("node"), F.col("b").alias("hub"),
         _similar("shingles_a", "shingles_b", percent).alias("linked"),
-        F.size(F.array_intersect("shingles_a", "shingles_b")).alias("inside")), "hubs")
+        F.array_intersect("shingles_a", "shingles_b").alias("common")).select(
+        "node", "hub", "linked", F.size("common").alias("inside"),
+        F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.size(
+            F.filter("common", lambda x: x % PARTS == part))).alias("parts")), "hubs")
     return near, reach, [at_reach, at_near]
 
 
@@ -229,13 +234,17 @@ def _off_hub_pairs(near: DataFrame, reach: DataFrame, percent: int) -> DataFrame
     """Pairs around a hub that the hub doesn't connect, if they could be similar."""
     members = near.where("node != hub").join(reach, "node").withColumn("outside", F.col("reach") - F.col("inside"))
     loose = members.where("not linked").select(
-        "hub", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("n", "inside", "outside")))
+        "hub", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("n", "inside", "outside", "parts")))
     # Two sets have no more in common than the smaller part within the hub and
-    # the smaller part outside it that others have too.
-    most = F.least("inside", "inside_x") + F.least("outside", "outside_x")
-    fits = 100 * most >= percent * (F.col("n") + F.col("n_x") - most)
+    # the smaller part outside it that others have too. Counted by parts, sets
+    # that lack different shingles of the hub show as further apart.
+    def fits(inside: Column) -> Column:
+        most = inside + F.least("outside", "outside_x")
+        return 100 * most >= percent * (F.col("n") + F.col("n_x") - most)
+
+    by_part = F.aggregate(F.zip_with("parts", "parts_x", lambda a, b: F.least(a, b)), F.lit(0), lambda total, part: total + part)
     # A pair of two loose members would come twice; the lower one asks.
     once = F.col("linked") | (F.col("x") < F.col("node"))
     return loose.join(members, "hub").where(
-        fits & once & (F.col("x") != F.col("node"))).select(
+        fits(F.least("inside", "inside_x")) & fits(by_part) & once & (F.col("x") != F.col("node"))).select(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()

@@ -124,9 +124,18 @@ class ModelRun:
         return feature_importance_of(self.nodes(which), which)
 
     @cached_property
-    def attributions(self) -> DataFrame:
-        arrays = boosting.collect_arrays(self.tuned_nodes)
-        return attribution.explain(self.data.test, arrays).checkpoint()
+    def baseline_attributions(self) -> DataFrame:
+        return self._explained(self.baseline_nodes)
+
+    @cached_property
+    def tuned_attributions(self) -> DataFrame:
+        return self._explained(self.tuned_nodes)
+
+    def _explained(self, nodes: DataFrame) -> DataFrame:
+        return attribution.explain(self.data.test, boosting.collect_arrays(nodes)).checkpoint()
+
+    def attributions(self, which: str) -> DataFrame:
+        return self.baseline_attributions if which == "baseline" else self.tuned_attributions
 
 
 def feature_importance_of(nodes: DataFrame, model: str,
@@ -186,14 +195,34 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.importance("baseline").unionByName(run.importance("tuned"))
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per test row and feature, the contribution to the tuned model's log-odds."""
-    return ModelRun.get(spark, data_dir).attributions
+def shap_values(spark: SparkSession, data_dir: str, which: str = "tuned") -> DataFrame:
+    """Per test row and feature, the contribution to the model's log-odds."""
+    return ModelRun.get(spark, data_dir).attributions(which)
+
+
+def baseline_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised mean-gain importance of each feature in the baseline model."""
+    return ModelRun.get(spark, data_dir).importance("baseline")
+
+
+def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and per-class report of the baseline model on the test rows."""
+    return metrics.classification_report(predict_direction(spark, data_dir), with_accuracy=True)
+
+
+def baseline_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test row and feature, the contribution to the baseline model's log-odds."""
+    return shap_values(spark, data_dir, "baseline")
+
+
+def baseline_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute contribution to the baseline model."""
+    return shap_summary(spark, data_dir, "baseline")
 
 
-def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_summary(spark: SparkSession, data_dir: str, which: str = "tuned") -> DataFrame:
     """Features ranked by mean absolute contribution over the test rows."""
-    shap = ModelRun.get(spark, data_dir).attributions
+    shap = shap_values(spark, data_dir, which)
     stats = shap.groupBy("feature").agg(
         F.avg(F.abs("shap")).alias("mean_abs_shap"),
         F.try_divide(F.regr_sxy("shap", "value"),
@@ -214,7 +243,7 @@ def shap_waterfall(spark: SparkSession, data_dir: str, rows=None) -> DataFrame:
     position 1 of the test split (0-based).
     """
     run = ModelRun.get(spark, data_dir)
-    shap = run.attributions
+    shap = run.attributions("tuned")
     if rows is None:
         test = run.data.test
         first = test.agg(F.min("position")).first()[0]

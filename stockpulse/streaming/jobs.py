@@ -5,9 +5,9 @@ new arrivals), keeps its progress and operator state in a checkpoint folder,
 and can be stopped and restarted at any point without losing or repeating
 input:
 
-* a trade or response saved twice is an identical row, so
-  ``dropDuplicatesWithinWatermark`` on its id (with a watermark on the
-  arrival time) drops the copy; the dedup state expires with the watermark;
+* a trade or response saved twice is an identical row, so ``dropDuplicates``
+  on its id drops the copy, however late either lands; the state holds every
+  id seen, for which a cluster should use the RocksDB state store;
 * the bar and sentiment aggregations keep one state row per symbol and day,
   so a trade arriving days late updates its own day's bar;
 * updated aggregates are stored per micro-batch (``streaming.tables``), and
@@ -25,9 +25,6 @@ from stockpulse.schemas import ARTICLES, DAILY_SENTIMENT, NEWS_RESPONSES, TRADE_
 from stockpulse.sources.news import flatten_articles
 from stockpulse.streaming import tables
 
-# How long after its arrival a copy of a row can still show up.
-DUPLICATE_WINDOW = "1 hour"
-
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
     reader = spark.readStream.schema(schema)
@@ -36,11 +33,14 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def bar_updates(trades: DataFrame, tz: str = "UTC",
-                duplicate_window: str = DUPLICATE_WINDOW) -> DataFrame:
-    """Streaming daily bars (update mode) from a stream of trade prints."""
-    once = (trades.withWatermark("received_at", duplicate_window)
-            .dropDuplicatesWithinWatermark(["trade_id"]))
+def bar_updates(trades: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Streaming daily bars (update mode) from a stream of trade prints.
+
+    Files may land in any order and at any time: seen ids are kept in state
+    without a watermark, since a watermark would drop late rows as well as
+    late copies.
+    """
+    once = trades.dropDuplicates(["trade_id"])
     order = F.struct("trade_time", "trade_id")
     bars = (once.where(F.col("price").isNotNull())
             .groupBy("symbol", local_date(F.col("trade_time"), tz).alias("date"))
@@ -66,11 +66,9 @@ def daily_bars_table(spark: SparkSession, table: str) -> DataFrame:
     return tables.current(spark, table, TRADE_BARS, ["symbol", "date"])
 
 
-def sentiment_updates(responses: DataFrame, tz: str = "UTC", scorer=None,
-                      duplicate_window: str = DUPLICATE_WINDOW) -> DataFrame:
+def sentiment_updates(responses: DataFrame, tz: str = "UTC", scorer=None) -> DataFrame:
     """Streaming mean sentiment per symbol and day (update mode)."""
-    once = (responses.withWatermark("requested_at", duplicate_window)
-            .dropDuplicatesWithinWatermark(["response_id"]))
+    once = responses.dropDuplicates(["response_id"])
     scores = score_articles(flatten_articles(once, tz), scorer)
     return scores.groupBy("symbol", "date").agg(
         F.avg("score").alias("sentiment_score"), F.count(F.lit(1)).alias("articles"))
@@ -94,12 +92,10 @@ def daily_sentiment_table(spark: SparkSession, table: str) -> DataFrame:
 
 def append_articles(spark: SparkSession, source: str, table: str, checkpoint: str,
                     tz: str = "UTC", files_per_batch: int | None = None,
-                    trigger_once: bool = True,
-                    duplicate_window: str = DUPLICATE_WINDOW):
+                    trigger_once: bool = True):
     """Append served articles of newly arrived responses to ``table``."""
     responses = read_stream(spark, source, NEWS_RESPONSES, files_per_batch)
-    once = (responses.withWatermark("requested_at", duplicate_window)
-            .dropDuplicatesWithinWatermark(["response_id"]))
+    once = responses.dropDuplicates(["response_id"])
     builder = (flatten_articles(once, tz).writeStream.outputMode("append")
                .format("parquet").option("path", table))
     return tables.run_until_caught_up(builder, checkpoint, trigger_once)

@@ -51,11 +51,13 @@ def trade(tid, symbol, day, hour, price, size, late_days=0):
 
 
 def test_daily_bars_stream_survives_restart_and_copies(spark):
-    # Made-up trade prints: a copy in the next file and a print three days late.
+    # Made-up trade prints: a copy in the next file, a print three days late, and
+    # one whose file lands a day after newer prints.
     first = [trade(1, "AAA", 1, 14, 10.0, 100), trade(2, "AAA", 1, 15, 11.0, None),
              trade(3, "AAA", 2, 14, 12.0, 50)]
     second = [trade(2, "AAA", 1, 15, 11.0, None), trade(4, "AAA", 1, 16, 9.5, 10, 3),
-              trade(5, "BBB", 2, 14, None, 10), trade(6, "BBB", 2, 15, 7.0, 5)]
+              trade(5, "BBB", 2, 14, None, 10), trade(6, "BBB", 2, 15, 7.0, 5),
+              trade(7, "AAA", 1, 13, 10.5, 1)]
     base = work_path(spark, "test-stream")
     source, table, checkpoint = f"{base}/landing", f"{base}/table", f"{base}/checkpoint"
     spark.createDataFrame(first, TRADES).coalesce(1).write.parquet(f"{source}/0")
@@ -70,7 +72,7 @@ def test_daily_bars_stream_survives_restart_and_copies(spark):
              rows_of(jobs.daily_bars_table(spark, table))}
     aaa = after[("AAA", 1)]
     assert (aaa["open"], aaa["high"], aaa["low"], aaa["close"], aaa["volume"],
-            aaa["trades"]) == (10.0, 11.0, 9.5, 9.5, 110, 3)
+            aaa["trades"]) == (10.5, 11.0, 9.5, 9.5, 111, 4)
     assert after[("BBB", 2)]["trades"] == 1 and after[("AAA", 2)]["volume"] == 50
     assert len(after) == 3
 

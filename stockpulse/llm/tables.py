@@ -12,7 +12,7 @@ BROADCAST_ROWS = 2_000_000
 
 
 #: Text handed to a Python worker at a time; whole rows, so a long text may exceed it.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "2m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at a time; a longer single text is still handled whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _ASCII = np.arange(256)
 SPACE_WORDS = ~np.isin(_ASCII, [9, 10, 11, 12, 13, 32])

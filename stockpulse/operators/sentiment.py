@@ -19,6 +19,7 @@ and 0.0 otherwise. Articles are scored once; the daily mean reuses them.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -84,17 +85,18 @@ class LexiconScorer(ColumnScorer):
         return out
 
 
-_MODELS: dict[int, Callable] = {}
+_MODELS: dict[str, Callable] = {}
 
 
-def _model_for(factory: Callable) -> Callable:
-    """Build a factory's model once per Python worker process."""
-    key = id(factory)
-    model = _MODELS.get(key)
-    if model is None:
-        model = factory()
-        _MODELS[key] = model
-    return model
+def _model_for(token: str, factory: Callable) -> Callable:
+    """Build a factory's model once per Python worker process, keeping only the latest.
+
+    The factory is unpickled anew in every task, so ``token`` tells factories apart.
+    """
+    if token not in _MODELS:
+        _MODELS.clear()
+        _MODELS[token] = factory()
+    return _MODELS[token]
 
 
 def _score_batch(model: Callable, texts: list[str]) -> pd.DataFrame:
@@ -116,10 +118,11 @@ def _score_batch(model: Callable, texts: list[str]) -> pd.DataFrame:
 
 def model_udf(factory: Callable):
     """Arrow-batched pandas UDF ``text -> struct<label, confidence, failed>``."""
+    token = uuid.uuid4().hex
 
     @F.pandas_udf(RESULT)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _model_for(factory)
+        model = _model_for(token, factory)
         for texts in batches:
             yield _score_batch(model, [str(t) for t in texts])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import joins, series
-from stockpulse.session import prepare_session
+from stockpulse.session import prepare_session, save_work
 from stockpulse.sources import bar_files, news
 from stockpulse.sources.tables import read_table
 
@@ -38,6 +38,15 @@ class MarketData:
         self.tz = tz
         self.scorer = scorer
 
+    def of_symbols(self, symbols: DataFrame) -> MarketData:
+        """The same tables with only these stocks' bar lines and news (benchmarks stay whole)."""
+        part = MarketData(self.spark, self.data_dir, self.tz, self.scorer)
+        part.all_lines = self.all_lines.join(
+            symbols.select(F.col("symbol").alias("_symbol")),
+            bar_files.symbol_of_file(F.col("file_name")) == F.col("_symbol"), "left_semi")
+        part.news_responses = self.news_responses.join(symbols, "symbol", "left_semi")
+        return part
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -94,8 +103,8 @@ class MarketData:
 
     @cached_property
     def stock_bars(self) -> DataFrame:
-        """Bars of symbols that are not funds, from the stock files."""
-        lines = self.bar_lines.where(
+        """Bars of symbols that are not funds."""
+        lines = self.all_lines.where(
             ~bar_files.symbol_of_file(F.col("file_name")).isin(self._fund_list))
         return bar_files.parse_bar_lines(lines)
 
@@ -175,7 +184,7 @@ class MarketData:
         are computed over the rows having a market bar, before the sector
         join removes any; sector statistics over the rows kept after it.
         """
-        stocks = self.stock_returns
+        stocks = self.returns
         if symbols is not None:
             joins.require_mapped(self.lookup, symbols)
             stocks = stocks.where(F.col("symbol").isin(list(symbols)))
@@ -200,7 +209,9 @@ class MarketData:
 
     @cached_property
     def articles(self) -> DataFrame:
-        return news.flatten_articles(self.responses, self.tz)
+        # Copies of a response are alike, so failed ones go before the shuffle.
+        served = news.distinct_responses(self.news_responses.where(news.ok(F.col("status"))))
+        return news.flatten_articles(served, self.tz)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -219,5 +230,7 @@ class MarketData:
 
     @cached_property
     def master(self) -> DataFrame:
+        """Master rows with symbol ids; the rows are saved once, as the ids derive from them."""
         from stockpulse.operators.ordering import with_symbol_ids
-        return with_symbol_ids(self.master_no_id)
+        rows, _ = save_work(self.master_no_id, "master-rows")
+        return with_symbol_ids(rows)

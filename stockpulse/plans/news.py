@@ -52,11 +52,14 @@ def news_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, successful responses and served articles per stock and window."""
     data = MarketData(spark, data_dir)
     windows = request_windows(data.listings.select("symbol").distinct())
-    per_query = data.responses.groupBy("symbol", "query_from", "query_to").agg(
+    # Only the number of articles in a body goes through the shuffle.
+    counted = news.distinct_responses(data.news_responses.select(
+        "response_id", "symbol", "query_from", "query_to", "status",
+        news.served_count(F.col("body")).alias("served")))
+    per_query = counted.groupBy("symbol", "query_from", "query_to").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(news.ok(F.col("status")), 1)).alias("ok_responses"),
-        F.sum(F.when(news.ok(F.col("status")), news.served_count(F.col("body"))))
-        .alias("articles"))
+        F.sum(F.when(news.ok(F.col("status")), F.col("served"))).alias("articles"))
     keyed = windows.withColumns({"query_from": format_date(F.col("window_from")),
                                  "query_to": format_date(F.col("window_to"))})
     joined = keyed.join(per_query, ["symbol", "query_from", "query_to"], "left")
@@ -103,7 +106,7 @@ def news_off_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles served by more than one response for the same stock."""
     data = MarketData(spark, data_dir)
-    ids = news.served_article_ids(data.responses)
+    ids = news.served_article_ids(data.news_responses)
     return (ids.groupBy("symbol", "article_id").agg(
         F.count_distinct("response_id").alias("responses"),
         F.min("query_from").alias("first_from"), F.max("query_from").alias("last_from"))
@@ -114,7 +117,7 @@ def approx_distinct_articles(spark: SparkSession, data_dir: str,
                              rsd: float = 0.01) -> DataFrame:
     """Served elements per stock beside a HyperLogLog++ distinct-id estimate."""
     data = MarketData(spark, data_dir)
-    ids = news.served_article_ids(data.responses)
+    ids = news.served_article_ids(data.news_responses)
     return ids.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("served"),
         F.approx_count_distinct("article_id", rsd).alias("_estimate"),

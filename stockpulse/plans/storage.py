@@ -10,8 +10,8 @@ from stockpulse.operators.ordering import with_symbol_ids
 from stockpulse.plans.context import CLEAN_COLUMNS, STUDY_END, STUDY_START, MarketData
 from stockpulse.plans.features import master_rows
 from stockpulse.schemas import ARTICLES, CLEAN, MASTER, SAVED_FEATURES
-from stockpulse.session import work_path
-from stockpulse.sources import sinks
+from stockpulse.session import drop_work, save_work, work_path
+from stockpulse.sources import bar_files, sinks
 
 
 def export_clean_by_symbol(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -35,38 +35,46 @@ def news_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, ARTICLES)
 
 
-def _saved_symbols(spark: SparkSession, folder: str) -> DataFrame | None:
-    if not registry.exists(spark, folder):
-        return None
-    saved = sinks.read_by_symbol(spark, folder, SAVED_FEATURES)
-    return saved
+def _finished_symbols(spark: SparkSession, features_dir: str, finished_dir: str) -> DataFrame:
+    """Symbols with saved rows, and those computed before that gave none."""
+    done = spark.createDataFrame([], "symbol string")
+    if registry.exists(spark, features_dir):
+        done = sinks.read_by_symbol(spark, features_dir, SAVED_FEATURES).select("symbol")
+    if registry.exists(spark, finished_dir):
+        done = done.union(spark.read.schema("symbol string").parquet(finished_dir))
+    return done.distinct()
 
 
 def refresh_master(spark: SparkSession, data_dir: str, features_dir: str,
-                   master_path: str, batches: int = 4) -> DataFrame:
-    """Rebuild the master table, computing only symbols without saved rows.
+                   master_path: str, batches: int = 4, scorer=None) -> DataFrame:
+    """Rebuild the master table, computing only symbols that are not finished.
 
     ``features_dir`` holds per-symbol feature rows of earlier runs (one
     folder per symbol). A symbol with saved rows keeps exactly those rows:
-    existence is the only test. The other symbols are computed in
-    ``batches`` groups, each saved as soon as it is done, so a stopped run
-    resumes where it stopped. ``symbol_id`` is then recomputed over all
-    symbols and the master table at ``master_path`` is rewritten.
+    existence is the only test. Symbols that were computed but have no rows in
+    the study period are listed in ``<features_dir>-finished``; remove that
+    folder to have them computed again. The other stocks with bar lines are
+    computed in ``batches`` groups, each saved as soon as it is done, so a
+    stopped run resumes where it stopped. Only their own bar lines and news
+    are parsed and scored. ``symbol_id`` is then recomputed over all symbols
+    and the master table at ``master_path`` is rewritten.
     """
-    data = MarketData(spark, data_dir)
-    saved = _saved_symbols(spark, features_dir)
-    todo = data.clean.select("symbol").distinct()
-    if saved is not None:
-        todo = todo.join(saved.select("symbol").distinct(), "symbol", "left_anti")
-    todo = todo.withColumn("_group", F.abs(F.hash("symbol")) % F.lit(batches)).checkpoint()
-    for group in range(batches):
-        members = todo.where(F.col("_group") == group).select("symbol")
-        if members.limit(1).count() == 0:
-            continue
-        clean = data.clean.join(members, "symbol", "left_semi")
-        rows = master_rows(clean, data.daily_sentiment, STUDY_START, STUDY_END)
+    data = MarketData(spark, data_dir, scorer=scorer)
+    finished_dir = f"{features_dir.rstrip('/')}-finished"
+    with_lines = data.all_lines.select(
+        bar_files.symbol_of_file(F.col("file_name")).alias("symbol")).distinct()
+    todo, at_todo = save_work(
+        data.lookup.where("mapped").select("symbol").join(with_lines, "symbol")
+        .join(_finished_symbols(spark, features_dir, finished_dir), "symbol", "left_anti")
+        .withColumn("batch", F.pmod(F.hash("symbol"), F.lit(batches))), "refresh-symbols")
+    for (batch,) in todo.select("batch").distinct().orderBy("batch").collect():
+        members = todo.where(F.col("batch") == batch).select("symbol")
+        part = data.of_symbols(members)
+        rows = master_rows(part.clean, part.daily_sentiment, STUDY_START, STUDY_END)
         sinks.write_by_symbol(rows.select(*SAVED_FEATURES.fieldNames()), features_dir,
                               mode="replace")
+        members.write.mode("append").parquet(finished_dir)
+    drop_work(spark, at_todo)
     everything = sinks.read_by_symbol(spark, features_dir, SAVED_FEATURES)
     master = with_symbol_ids(everything).select(*MASTER.fieldNames())
     master.write.mode("overwrite").parquet(master_path)

@@ -2,20 +2,22 @@
 
 An entry's key is a fingerprint of the input tables (path, size and
 modification time of each file, read through Hadoop's file system API so it
-works for any shared store) together with the settings that produced it.
+works for any shared store) and of this package's source, together with the
+settings that produced it.
 Entries are written once, to a unique temporary name first and then renamed
-into place, so concurrent jobs never see half-written entries; a changed
-input gives a new key, so stale entries are never reused.
+into place, so concurrent jobs never see half-written entries; changed input
+or code gives a new key, so stale entries are never reused.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from stockpulse import __version__
 from stockpulse.session import shared_root
 
 
@@ -31,15 +33,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+@cache
+def source_digest() -> str:
+    """Hash of the package's own source files."""
+    digest = hashlib.sha256()
+    root = Path(__file__).parent
+    for file in sorted(root.rglob("*.py")):
+        digest.update(file.relative_to(root).as_posix().encode() + b"\0" + file.read_bytes())
+    return digest.hexdigest()
+
+
 def fingerprint(spark: SparkSession, data_dir: str, tables, *parts) -> str:
-    """Hash of the input files' names, sizes and times plus ``parts``."""
+    """Hash of the code and the input files' names, sizes and times plus ``parts``."""
     digest = hashlib.sha256()
-    digest.update(__version__.encode())
+    digest.update(source_digest().encode())
     for table in sorted(tables):
         path = f"{data_dir.rstrip('/')}/{table}.parquet"
         fs, hpath = _fs(spark, path)
-        statuses = fs.listStatus(hpath) if fs.getFileStatus(hpath).isDirectory() \
-            else [fs.getFileStatus(hpath)]
+        found, statuses = fs.listFiles(hpath, True), []
+        while found.hasNext():
+            statuses.append(found.next())
         for st in sorted(statuses, key=lambda s: s.getPath().toString()):
             digest.update(f"{st.getPath().toString()}|{st.getLen()}|"
                           f"{st.getModificationTime()}".encode())

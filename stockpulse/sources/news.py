@@ -65,8 +65,13 @@ def flatten_articles(responses: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def served_article_ids(responses: DataFrame) -> DataFrame:
-    """``(symbol, response_id, query_from, article_id)`` of every served element."""
-    return (responses.where(ok(F.col("status")))
-            .select("symbol", "response_id", "query_from",
-                    F.explode(F.transform(served_items(F.col("body")),
-                                          lambda x: x["id"])).alias("article_id")))
+    """``(symbol, response_id, query_from, article_id)`` of every served element.
+
+    ``responses`` may hold saved copies. Bodies are cut down to their ids
+    before copies collapse, so no article text is shuffled.
+    """
+    ids = responses.where(ok(F.col("status"))).select(
+        "symbol", "response_id", "query_from",
+        F.transform(served_items(F.col("body")), lambda x: x["id"]).alias("ids"))
+    return distinct_responses(ids).select(
+        "symbol", "response_id", "query_from", F.explode("ids").alias("article_id"))

@@ -1,124 +1,166 @@
 """Document quality as perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of character n-grams
-over 64 symbols. n-grams of all trusted text are counted in the tasks that read
-it and added up by n-gram; joins of the count tables, sharded by context, give
-the discounted probabilities. There can be no more than 64**4 n-grams, however
-much text is trusted, so the finished model is one table of fixed size that
-every task scores its documents with, without moving any text.
+The model is an interpolated modified Kneser-Ney model of n-grams of whole
+Unicode characters, whatever the script. n-grams of all trusted text are
+counted in the tasks that read it and added up by n-gram; joins of the count
+tables give the discounted probabilities, order by order. The model stays a
+table: texts are packed into groups, each group's distinct n-grams are joined
+with it, and what was found goes back to the group to score its texts. So both
+the model and the text can grow with the number of machines.
+
+An n-gram is stored as its last character and its context, the characters
+before that, ``BITS`` bits each; a context of 0 means a single character.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.text import CHUNK_BYTES
+from stockpulse.llm.tables import free_name, small_side
+from stockpulse.llm.text import chunks, mix
 from stockpulse.session import drop_work, save_work
 
-ORDER, SYMBOLS = 4, 64
+ORDER, BITS = 4, 21
 #: Trusted documents a language needs before any of its documents is rejected.
 LEAST_TRUSTED = 20
+#: Bytes of text scored at a time, and bytes that look up their n-grams together.
+PIECE_BYTES, GROUP_BYTES = 1 << 20, 1 << 25
+
+_LAST = (1 << BITS) - 1
+_GAP = "\n" * (ORDER - 1)
+
 
+class Model(NamedTuple):
+    """Natural logs of probabilities and backoff weights by n-gram.
+
+    ``p_once`` and ``backoff_once`` mark what a single trusted text has shown.
+    ``unknown`` is the log probability of any character that none has.
+    """
 
-def _symbol_table() -> np.ndarray:
-    """Symbol of each byte: letters by case, digits, common marks, the rest in groups."""
-    table = np.full(256, 59, np.uint8)
-    table[np.arange(97, 123)] = np.arange(1, 27)
-    table[np.arange(65, 91)] = np.arange(27, 53)
-    table[np.arange(48, 58)] = 53
-    table[32] = 0
-    table[[9, 10, 13]] = 54
-    for symbol, mark in enumerate(b".,!|", 55):
-        table[mark] = symbol
-    high = np.arange(128, 256)
-    table[high] = np.where(high < 192, 60, 62) + (high & 1)
-    return table
+    grams: DataFrame
+    unknown: float
+    path: str
 
 
-_TABLE = _symbol_table()
-_GAP = b"\n" * (ORDER - 1)
+class _Grams(NamedTuple):
+    """Distinct n-grams of one order, and which of them ends at each character."""
 
+    ids: np.ndarray
+    context: np.ndarray
+    last: np.ndarray
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code of the n-gram that ends at each byte, and each text's range of them."""
-    sizes = np.array([len(t) for t in texts], np.int64)
+
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all texts with gaps around them, and each text's range; null is empty."""
+    found = [(t or b"").decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).to_pylist()]
+    sizes = np.array([len(t) for t in found], np.int64)
     ends = np.cumsum(sizes + len(_GAP))
-    symbols = _TABLE[np.frombuffer(_GAP + _GAP.join(texts), np.uint8)].astype(np.int32)
-    n = len(symbols) - ORDER + 1
-    codes = np.zeros(max(n, 0), np.int32)
-    for i in range(ORDER if n > 0 else 0):
-        codes = codes * SYMBOLS + symbols[i:n + i]
-    return codes, ends - sizes - len(_GAP), ends - len(_GAP)
-
-
-def _pieces(texts: list[bytes | None]) -> Iterator[list[bytes]]:
-    """Texts in runs of about ``CHUNK_BYTES``; null is empty."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text or b"")
-        size += len(run[-1])
-        if size >= CHUNK_BYTES:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+    joined = (_GAP + _GAP.join(found)).encode("utf-32-le")
+    return np.frombuffer(joined, np.uint32).astype(np.int64) + 1, ends - sizes, ends
+
+
+def _grams(chars: np.ndarray) -> list[_Grams]:
+    """n-grams of orders 1 to ``ORDER``; those at the very start have zeros in front."""
+    single, _ = pd.factorize(chars)
+    ids, context, found = single, np.zeros(len(chars), np.int64), []
+    for order in range(1, ORDER + 1):
+        if order > 1:
+            before = np.concatenate(([-1], ids[:-1])) + 1
+            ids, _ = pd.factorize(before * (single.max() + 1) + single)
+            context = np.concatenate(([0], (context[:-1] << BITS) | chars[:-1]))
+        at = np.zeros(ids.max() + 1, np.int64)
+        at[ids] = np.arange(len(ids))
+        found.append(_Grams(ids, context[at], chars[at]))
+    return found
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n-gram counts of all texts of a task."""
-    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        for texts in _pieces(batch.column(0).cast(pa.large_binary()).to_pylist()):
-            codes, starts, ends = _grams(texts)
-            marks = np.zeros(len(codes) + 1, np.int8)
-            np.add.at(marks, starts, 1)
-            np.add.at(marks, ends, -1)
-            new, n = np.unique(codes[np.cumsum(marks[:-1]) > 0], return_counts=True)
-            grams, where = np.unique(np.concatenate((grams, new)), return_inverse=True)
-            counts = np.bincount(where, np.concatenate((counts, n)), len(grams)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
+    """Counts of the longest n-grams, with the least and greatest key of their texts."""
+    for batch in chunks(batches, limit=PIECE_BYTES):
+        batch = batch.take(pa.array(np.argsort(batch.column("text_key").to_numpy())))
+        chars, starts, ends = _read(batch.column("text"))
+        text = np.repeat(np.arange(len(starts)), ends - starts)
+        inside = np.arange(len(text)) + np.repeat(starts - np.cumsum(ends - starts) + (ends - starts), ends - starts)
+        top = _grams(chars)[-1]
+        ids = top.ids[inside]
+        n = np.bincount(ids, minlength=len(top.last))
+        low, high = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
+        low[ids[::-1]], high[ids] = text[::-1], text
+        keys, seen = batch.column("text_key").to_numpy(), n > 0
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c[seen]) for c in (top.context, top.last, n, keys[low], keys[high])],
+            ["context", "last", "n", "low", "high"])
 
 
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray | None:
-    """Natural log probability of every n-gram's last symbol after the others.
+def _texts(docs: DataFrame, text_col: str) -> DataFrame:
+    text = F.col(f"`{text_col}`").cast("string")
+    return docs.select(F.xxhash64(text).alias("text_key"), text.alias("text")).where(F.length("text") > 0)
 
-    Returns an array indexed by n-gram code, or ``None`` without any text.
-    """
-    spark = trusted.sparkSession
-    counts = trusted.select(F.col(text_col).cast("string")).where(F.length(text_col) > 0).mapInArrow(
-        _count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top, at_top = save_work(counts.select(F.lit(ORDER).alias("order"), "gram", "n"), "grams")
-    counts = top
-    for order in range(ORDER - 1, 0, -1):
-        # Below the top, what counts is how many different symbols precede an n-gram.
-        counts = counts.unionByName(
-            top.select((F.col("gram") % SYMBOLS ** (order + 1)).alias("longer")).distinct()
-            .groupBy((F.col("longer") % SYMBOLS ** order).alias("gram"))
-            .agg(F.count("*").alias("n")).select(F.lit(order).alias("order"), "gram", "n"))
-    counts, at_counts = save_work(counts, "gram-counts")
-    if counts.isEmpty():
-        drop_work(spark, at_top, at_counts)
+
+def train(trusted: DataFrame, text_col: str = "text") -> Model | None:
+    """Learn the model from all trusted text; ``None`` without any text."""
+    spark, ends = trusted.sparkSession, [F.min("low").alias("low"), F.max("high").alias("high")]
+    level, path = save_work(
+        _texts(trusted, text_col).mapInArrow(_count, "context long, last long, n long, low long, high long")
+        .groupBy("context", "last").agg(F.sum("n").alias("n"), *ends), "grams")
+    paths, levels = [path], [level]
+    if level.isEmpty():
+        drop_work(spark, path)
         return None
-    seen = {(r.order, r.n): r.grams for r in counts.where("n <= 4").groupBy("order", "n").agg(
-        F.count("*").alias("grams")).collect()}
-    cut = F.lit(0.0)
-    for order in range(1, ORDER + 1):
-        for n, discount in enumerate(_discounts([seen.get((order, i), 0) for i in (1, 2, 3, 4)]), 1):
-            cut = F.when((F.col("order") == order) & (F.least("n", F.lit(3)) == n), discount).otherwise(cut)
-    counts = counts.select("order", "gram", F.floor(F.col("gram") / SYMBOLS).alias("context"), "n", cut.alias("cut"))
-    contexts = counts.groupBy("order", "context").agg(
-        F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff"))
-    shares = counts.join(contexts, ["order", "context"]).select(
-        "order", "gram", "context", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"), "backoff").toPandas()
-    drop_work(spark, at_top, at_counts)
-    return _interpolated(shares)
+    for order in range(ORDER - 1, 0, -1):
+        # Below the top, what counts is how many different characters precede an n-gram.
+        level, path = save_work(
+            level.groupBy(_shorter(order).alias("context"), "last").agg(F.count("*").alias("n"), *ends), "grams")
+        paths.append(path)
+        levels.insert(0, level)
+    lower, grams, unknown = None, [], 0.0
+    for order, level in enumerate(levels, 1):
+        seen = {r.n: r.grams for r in level.where("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
+        one, two, more = _discounts([seen.get(i, 0) for i in (1, 2, 3, 4)])
+        level = level.withColumn("cut", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
+        contexts = level.groupBy("context").agg(
+            F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff"),
+            (F.min("low") == F.max("high")).alias("backoff_once"))
+        share = (F.col("n") - F.col("cut")) / F.col("total")
+        once = (F.col("low") == F.col("high")).alias("p_once")
+        if order == 1:
+            # Characters that no trusted text has count as one more character.
+            whole = contexts.first()
+            rest = whole.backoff / (level.count() + 1)
+            unknown = math.log(rest)
+            level = level.select("context", "last", ((F.col("n") - F.col("cut")) / whole.total + rest).alias("p"), once)
+        else:
+            level = level.join(contexts, "context").withColumn("shorter", _shorter(order - 1)).join(
+                lower.select(F.col("context").alias("shorter"), "last", F.col("p").alias("lower")),
+                ["shorter", "last"]).select(
+                "context", "last", (share + F.col("backoff") * F.col("lower")).alias("p"), once)
+            grams.append(contexts.select(
+                F.shiftright("context", BITS).alias("context"), F.col("context").bitwiseAND(_LAST).alias("last"),
+                F.log("backoff").cast("float").alias("backoff"), "backoff_once"))
+        lower, path = save_work(level, "gram-shares")
+        paths.append(path)
+        grams.append(lower.select("context", "last", F.log("p").cast("float").alias("p"), "p_once"))
+    table = grams[0]
+    for more in grams[1:]:
+        table = table.unionByName(more, allowMissingColumns=True)
+    table, path = save_work(table.groupBy("context", "last").agg(
+        *[F.max(c).alias(c) for c in ("p", "p_once", "backoff", "backoff_once")]), "model")
+    drop_work(spark, *paths)
+    return Model(table, unknown, path)
+
+
+def _shorter(order: int):
+    """Context of an n-gram's last ``order`` characters."""
+    return F.col("context").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1).cast("long"))
 
 
 def _discounts(grams: list[int]) -> list[float]:
@@ -132,40 +174,104 @@ def _discounts(grams: list[int]) -> list[float]:
     return [float(min(max(d, 0.1), n - 0.1)) for n, d in enumerate(found, 1)]
 
 
-def _interpolated(shares: pd.DataFrame) -> np.ndarray:
-    """Spread each context's discounted mass by the next lower order's probabilities."""
-    lower = np.full(1, 1 / SYMBOLS, np.float32)
-    for order in range(1, ORDER + 1):
-        level = shares[shares["order"] == order]
-        backoff = np.ones(SYMBOLS ** (order - 1), np.float32)
-        backoff[level["context"].to_numpy(np.int64)] = level["backoff"]
-        if order == 1:
-            now = np.full(SYMBOLS, lower[0] * backoff[0], np.float32)
-        else:
-            now = np.tile(lower.reshape(-1, SYMBOLS), (SYMBOLS, 1))
-            now *= backoff[:, None]
-            now = now.reshape(-1)
-        now[level["gram"].to_numpy(np.int64)] += level["share"].to_numpy(np.float32)
-        lower = now
-    # Half precision is exact to 0.01, and halves what each worker holds.
-    return np.log(lower, out=lower).astype(np.float16)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of about ``GROUP_BYTES`` of text, as compressed pieces."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+    group, pieces, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([group]), pa.array([pieces], pa.list_(pa.binary()))], ["group", "pieces"])
+
+    for batch in chunks(batches, limit=PIECE_BYTES):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        pieces.append(sink.getvalue().to_pybytes())
+        size += batch.column("text").nbytes
+        if size >= GROUP_BYTES:
+            yield packed()
+            group, pieces, size = group + 1, [], 0
+    if pieces:
+        yield packed()
+
+
+def _unpack(piece: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(piece).read_next_batch()
+
 
+def _keys(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix(mix(context) + last.astype(np.uint64))
 
-def perplexity(model: Broadcast, text: Column) -> Column:
-    """Perplexity per byte of each whole text under a broadcast model; null if empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = []
-        for run in _pieces([t if t is None else t.encode() for t in texts]):
-            codes, starts, ends = _grams(run)
-            sums = np.concatenate(([0.0], np.cumsum(model.value[codes], dtype=np.float64)))
-            with np.errstate(invalid="ignore"):
-                found.append(np.exp((sums[starts] - sums[ends]) / (ends - starts)))
-        scores = pd.Series(np.concatenate(found) if found else [], dtype="float64")
-        return scores.astype(object).where(scores.notna(), None)
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct n-grams of all orders of each group."""
+    for batch in batches:
+        for group, pieces in zip(batch.column("group").to_pylist(), batch.column("pieces")):
+            known = np.zeros(0, np.uint64)
+            for piece in pieces:
+                levels = _grams(_read(_unpack(piece.as_py()).column("text"))[0])
+                context, last = (np.concatenate([getattr(g, c) for g in levels]) for c in ("context", "last"))
+                keys = _keys(context, last)
+                new = ~np.isin(keys, known)
+                known = np.concatenate((known, keys[new]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(new.sum(), group, np.int64)), pa.array(context[new]), pa.array(last[new])],
+                    ["group", "context", "last"])
+
+
+def _values(levels: list[_Grams], keys: np.ndarray, p: np.ndarray, backoff: np.ndarray, unknown: float) -> np.ndarray:
+    """Log probability of each character after those before it; NaN in ``p`` and ``backoff`` is unseen."""
+    value = weight = None
+    for grams in levels:
+        sought = _keys(grams.context, grams.last)
+        at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+        there = keys[at] == sought
+        found = np.where(there, p[at], np.nan)[grams.ids]
+        less = unknown if value is None else value + weight
+        value = np.where(np.isnan(found), less, found)
+        after = np.nan_to_num(np.where(there, backoff[at], 0.0))[grams.ids]
+        weight = np.concatenate(([0.0], after[:-1]))
+    return value
+
+
+def perplexities(model: Model, texts: DataFrame) -> DataFrame:
+    """Perplexity per character of each text, by ``text_key``.
+
+    ``perplexity`` uses the whole model. ``left_out`` ignores what only one
+    trusted text has shown: how a trusted text reads to a model without it.
+    """
+    spark, unknown = texts.sparkSession, model.unknown
+
+    def score(groups: pa.Table, found: pa.Table) -> pa.Table:
+        context, last, p, backoff, p_once, backoff_once = (
+            found.column(c).to_numpy() for c in ("context", "last", "p", "backoff", "p_once", "backoff_once"))
+        # One entry that no n-gram has stands in for an empty table.
+        keys = np.concatenate((_keys(context, last), np.array([2 ** 64 - 1], np.uint64)))
+        order = np.argsort(keys)
+        tables = [[np.append(values, np.nan)[order] for values in both] for both in (
+            (p, backoff), (np.where(p_once == True, np.nan, p), np.where(backoff_once == True, np.nan, backoff)))]
+        keys, rows = keys[order], []
+        for pieces in groups.column("pieces"):
+            for piece in pieces:
+                batch = _unpack(piece.as_py())
+                chars, starts, ends = _read(batch.column("text"))
+                levels, scores = _grams(chars), []
+                for table in tables:
+                    sums = np.concatenate(([0.0], np.cumsum(_values(levels, keys, *table, unknown))))
+                    scores.append(pa.array(np.exp((sums[starts] - sums[ends]) / (ends - starts))))
+                rows.append(pa.table([batch.column("text_key"), *scores], ["text_key", "perplexity", "left_out"]))
+        return pa.concat_tables(rows) if rows else pa.table(
+            [pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64())], ["text_key", "perplexity", "left_out"])
 
-    return score(text)
+    packed, at_packed = save_work(texts.mapInArrow(_pack, "group long, pieces array<binary>"), "packed")
+    found = packed.mapInArrow(_wanted, "group long, context long, last long").join(model.grams, ["context", "last"])
+    scores, _ = save_work(
+        packed.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(
+            score, "text_key long, perplexity double, left_out double")
+        .groupBy("text_key").agg(F.max("perplexity").alias("perplexity"), F.max("left_out").alias("left_out")), "scores")
+    drop_work(spark, at_packed)
+    return scores
 
 
 def judge(docs: DataFrame, trusted: DataFrame, name: str = "quality", text_col: str = "text",
@@ -174,28 +280,34 @@ def judge(docs: DataFrame, trusted: DataFrame, name: str = "quality", text_col:
 
     ``trusted`` holds text to learn from, with the same text and language
     columns. A language's ``limit`` is the ``quantile`` of the perplexities of
-    its trusted documents; a null language is one of its own. A document is
-    kept unless its perplexity is above the limit. Languages with fewer than
-    ``LEAST_TRUSTED`` trusted documents have no limit. Null and empty texts
-    have no perplexity and aren't kept. All rows and other columns stay.
+    its trusted documents, each read as if it had not been learned from; a null
+    language is one of its own. A document is kept unless its perplexity is
+    above the limit. Languages with fewer than ``LEAST_TRUSTED`` trusted
+    documents have no limit. Null and empty texts have no perplexity and aren't
+    kept. All rows and other columns stay.
     """
     spark = docs.sparkSession
-    array = train(trusted, text_col)
+    model = train(trusted, text_col)
     none = F.lit(None).cast("double")
-    if array is None:
+    if model is None:
         return docs.withColumn(name, F.struct(none.alias("perplexity"), none.alias("limit"), (
             F.coalesce(F.length(text_col), F.lit(0)) > 0).alias("keep")))
-    model = spark.sparkContext.broadcast(array)
+    scores = perplexities(model, _texts(docs, text_col))
+    # Trusted text needn't be among the documents.
+    others = _texts(trusted, text_col).join(small_side(scores.select("text_key")), "text_key", "left_anti")
+    known = scores if others.isEmpty() else scores.unionByName(perplexities(model, others))
+    drop_work(spark, model.path)
+    text_key = F.xxhash64(F.col(f"`{text_col}`").cast("string"))
     limits, _ = save_work(
-        trusted.select(F.col(lang_col).alias("limit_lang"), perplexity(model, F.col(text_col)).alias("p"))
-        .groupBy("limit_lang").agg(F.percentile_approx("p", quantile, 10_000).alias("limit"),
-                                   F.count("p").alias("n"))
+        trusted.select(F.col(lang_col).alias("limit_lang"), text_key.alias("text_key"))
+        .join(small_side(known), "text_key")
+        .groupBy("limit_lang").agg(F.percentile_approx("left_out", quantile, 10_000).alias("limit"),
+                                   F.count("*").alias("n"))
         .where(F.col("n") >= LEAST_TRUSTED).select("limit_lang", "limit"), "limits")
-    scored = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != name],
-                         perplexity(model, F.col(text_col)).alias(name))
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c != name]
-    p, limit = F.col(f"d.`{name}`"), F.col("l.limit")
-    return scored.alias("d").join(
-        limits.alias("l"), F.col(f"d.`{lang_col}`").eqNullSafe(F.col("l.limit_lang")), "left").select(
+    key, p, limit = free_name(docs, "text_key"), F.col("s.perplexity"), F.col("l.limit")
+    return docs.withColumn(key, text_key).alias("d").join(
+        small_side(scores).alias("s"), F.col(f"d.`{key}`") == F.col("s.text_key"), "left").join(
+        F.broadcast(limits).alias("l"), F.col(f"d.`{lang_col}`").eqNullSafe(F.col("l.limit_lang")), "left").select(
         *columns, F.struct(p.alias("perplexity"), limit.alias("limit"), (
             p.isNotNull() & (limit.isNull() | (p <= limit))).alias("keep")).alias(name))

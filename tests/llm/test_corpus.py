@@ -250,6 +250,18 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert quality.judge(docs, docs.limit(0)).where("quality.keep").count() == 140
 
 
+def test_quality_reads_whole_characters_of_any_script(spark):
+    rng = random.Random(8)
+    # Made-up words; each junk letter differs from a good one by 2, so in all but the parity of its bytes.
+    words = ["".join(chr(0x430 + 4 * rng.randrange(4)) for _ in range(5)) for _ in range(40)]
+    good = [" ".join(rng.choice(words) for _ in range(60)) for _ in range(60)]
+    junk = ["".join(c if c == " " else chr(ord(c) + 2) for c in text) for text in good[:20]]
+    docs = spark.createDataFrame([(i, t, "cc") for i, t in enumerate(good + junk)],
+                                 "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.judge(docs, docs.where("doc_id < 40")).where("quality.keep").collect()}
+    assert len(kept & set(range(60))) >= 56 and not kept & set(range(60, 80))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(7)
     bad = ["meanword", "badstemone", "badstemtwo", "badstemten"]

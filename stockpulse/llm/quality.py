@@ -30,19 +30,21 @@ from stockpulse.llm.text import chunks, mix
 from stockpulse.session import drop_work, save_work
 
 ORDER, BITS = 4, 21
-#: Trusted documents a language needs before any of its documents is rejected.
+#: Trusted documents a language needs for a limit of its own.
 LEAST_TRUSTED = 20
 #: Bytes of text scored at a time, and bytes that look up their n-grams together.
 PIECE_BYTES, GROUP_BYTES = 1 << 20, 1 << 25
 
 _LAST = (1 << BITS) - 1
 _GAP = "\n" * (ORDER - 1)
+_READINGS = ["perplexity", "left_out", "foreign"]
 
 
 class Model(NamedTuple):
     """Natural logs of probabilities and backoff weights by n-gram.
 
-    ``p_once`` and ``backoff_once`` mark what a single trusted text has shown.
+    ``p_by`` and ``backoff_by`` tell whether a single trusted text (1), texts of
+    a single language (2) or of several (3) have shown it.
     ``unknown`` is the log probability of any character that none has.
     """
 
@@ -106,11 +108,21 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(text).alias("text_key"), text.alias("text")).where(F.length("text") > 0)
 
 
-def train(trusted: DataFrame, text_col: str = "text") -> Model | None:
+def _shown_by(low: str, high: str):
+    """1 for one text, 2 for one language, 3 for several, from the range of text keys."""
+    return F.when(F.expr(f"{low} = {high}"), 1).when(F.expr(f"{low} >> 32 = {high} >> 32"), 2).otherwise(3)
+
+
+def train(trusted: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model | None:
     """Learn the model from all trusted text; ``None`` without any text."""
     spark, ends = trusted.sparkSession, [F.min("low").alias("low"), F.max("high").alias("high")]
+    # Keys of one language share their upper half, so that a range of keys shows if it spans several.
+    lang = F.shiftleft(F.hash(F.col(f"`{lang_col}`")).cast("long"), 32)
+    text = F.col(f"`{text_col}`").cast("string")
+    keyed = trusted.select(lang.bitwiseOR(F.xxhash64(text).bitwiseAND(F.lit(2 ** 32 - 1))).alias("text_key"),
+                           text.alias("text")).where(F.length("text") > 0)
     level, path = save_work(
-        _texts(trusted, text_col).mapInArrow(_count, "context long, last long, n long, low long, high long")
+        keyed.mapInArrow(_count, "context long, last long, n long, low long, high long")
         .groupBy("context", "last").agg(F.sum("n").alias("n"), *ends), "grams")
     paths, levels = [path], [level]
     if level.isEmpty():
@@ -129,31 +141,32 @@ def train(trusted: DataFrame, text_col: str = "text") -> Model | None:
         level = level.withColumn("cut", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
         contexts = level.groupBy("context").agg(
             F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff"),
-            (F.min("low") == F.max("high")).alias("backoff_once"))
+            *ends).withColumn(
+            "backoff_by", _shown_by("low", "high")).drop("low", "high")
         share = (F.col("n") - F.col("cut")) / F.col("total")
-        once = (F.col("low") == F.col("high")).alias("p_once")
+        by = _shown_by("low", "high").alias("p_by")
         if order == 1:
             # Characters that no trusted text has count as one more character.
             whole = contexts.first()
             rest = whole.backoff / (level.count() + 1)
             unknown = math.log(rest)
-            level = level.select("context", "last", ((F.col("n") - F.col("cut")) / whole.total + rest).alias("p"), once)
+            level = level.select("context", "last", ((F.col("n") - F.col("cut")) / whole.total + rest).alias("p"), by)
         else:
             level = level.join(contexts, "context").withColumn("shorter", _shorter(order - 1)).join(
                 lower.select(F.col("context").alias("shorter"), "last", F.col("p").alias("lower")),
                 ["shorter", "last"]).select(
-                "context", "last", (share + F.col("backoff") * F.col("lower")).alias("p"), once)
+                "context", "last", (share + F.col("backoff") * F.col("lower")).alias("p"), by)
             grams.append(contexts.select(
                 F.shiftright("context", BITS).alias("context"), F.col("context").bitwiseAND(_LAST).alias("last"),
-                F.log("backoff").cast("float").alias("backoff"), "backoff_once"))
+                F.log("backoff").cast("float").alias("backoff"), "backoff_by"))
         lower, path = save_work(level, "gram-shares")
         paths.append(path)
-        grams.append(lower.select("context", "last", F.log("p").cast("float").alias("p"), "p_once"))
+        grams.append(lower.select("context", "last", F.log("p").cast("float").alias("p"), "p_by"))
     table = grams[0]
     for more in grams[1:]:
         table = table.unionByName(more, allowMissingColumns=True)
     table, path = save_work(table.groupBy("context", "last").agg(
-        *[F.max(c).alias(c) for c in ("p", "p_once", "backoff", "backoff_once")]), "model")
+        *[F.max(c).alias(c) for c in ("p", "p_by", "backoff", "backoff_by")]), "model")
     drop_work(spark, *paths)
     return Model(table, unknown, path)
 
@@ -240,17 +253,19 @@ def perplexities(model: Model, texts: DataFrame) -> DataFrame:
 
     ``perplexity`` uses the whole model. ``left_out`` ignores what only one
     trusted text has shown: how a trusted text reads to a model without it.
+    ``foreign`` ignores what only one language has shown: how a trusted text
+    reads to a model that doesn't know its language.
     """
     spark, unknown = texts.sparkSession, model.unknown
 
     def score(groups: pa.Table, found: pa.Table) -> pa.Table:
-        context, last, p, backoff, p_once, backoff_once = (
-            found.column(c).to_numpy() for c in ("context", "last", "p", "backoff", "p_once", "backoff_once"))
+        context, last, p, backoff, p_by, backoff_by = (
+            found.column(c).to_numpy() for c in ("context", "last", "p", "backoff", "p_by", "backoff_by"))
         # One entry that no n-gram has stands in for an empty table.
         keys = np.concatenate((_keys(context, last), np.array([2 ** 64 - 1], np.uint64)))
         order = np.argsort(keys)
-        tables = [[np.append(values, np.nan)[order] for values in both] for both in (
-            (p, backoff), (np.where(p_once == True, np.nan, p), np.where(backoff_once == True, np.nan, backoff)))]
+        tables = [[np.append(np.where(by <= hidden, np.nan, values), np.nan)[order]
+                   for values, by in ((p, p_by), (backoff, backoff_by))] for hidden in range(3)]
         keys, rows = keys[order], []
         for pieces in groups.column("pieces"):
             for piece in pieces:
@@ -260,16 +275,15 @@ def perplexities(model: Model, texts: DataFrame) -> DataFrame:
                 for table in tables:
                     sums = np.concatenate(([0.0], np.cumsum(_values(levels, keys, *table, unknown))))
                     scores.append(pa.array(np.exp((sums[starts] - sums[ends]) / (ends - starts))))
-                rows.append(pa.table([batch.column("text_key"), *scores], ["text_key", "perplexity", "left_out"]))
-        return pa.concat_tables(rows) if rows else pa.table(
-            [pa.array([], t) for t in (pa.int64(), pa.float64(), pa.float64())], ["text_key", "perplexity", "left_out"])
+                rows.append(pa.table([batch.column("text_key"), *scores], ["text_key", *_READINGS]))
+        return pa.concat_tables(rows)
 
     packed, at_packed = save_work(texts.mapInArrow(_pack, "group long, pieces array<binary>"), "packed")
     found = packed.mapInArrow(_wanted, "group long, context long, last long").join(model.grams, ["context", "last"])
     scores, _ = save_work(
         packed.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(
-            score, "text_key long, perplexity double, left_out double")
-        .groupBy("text_key").agg(F.max("perplexity").alias("perplexity"), F.max("left_out").alias("left_out")), "scores")
+            score, "text_key long, perplexity double, left_out double, foreign double")
+        .groupBy("text_key").agg(*[F.max(c).alias(c) for c in _READINGS]), "scores")
     drop_work(spark, at_packed)
     return scores
 
@@ -282,12 +296,14 @@ def judge(docs: DataFrame, trusted: DataFrame, name: str = "quality", text_col:
     columns. A language's ``limit`` is the ``quantile`` of the perplexities of
     its trusted documents, each read as if it had not been learned from; a null
     language is one of its own. A document is kept unless its perplexity is
-    above the limit. Languages with fewer than ``LEAST_TRUSTED`` trusted
-    documents have no limit. Null and empty texts have no perplexity and aren't
+    above the limit. With fewer than ``LEAST_TRUSTED`` trusted documents, a
+    language's limit comes from all trusted documents, each read as if its
+    language were unknown, since good text in a language that the model hardly
+    knows reads like that. Null and empty texts have no perplexity and aren't
     kept. All rows and other columns stay.
     """
     spark = docs.sparkSession
-    model = train(trusted, text_col)
+    model = train(trusted, text_col, lang_col)
     none = F.lit(None).cast("double")
     if model is None:
         return docs.withColumn(name, F.struct(none.alias("perplexity"), none.alias("limit"), (
@@ -298,16 +314,18 @@ def judge(docs: DataFrame, trusted: DataFrame, name: str = "quality", text_col:
     known = scores if others.isEmpty() else scores.unionByName(perplexities(model, others))
     drop_work(spark, model.path)
     text_key = F.xxhash64(F.col(f"`{text_col}`").cast("string"))
-    limits, _ = save_work(
+    read, at_read = save_work(
         trusted.select(F.col(lang_col).alias("limit_lang"), text_key.alias("text_key"))
-        .join(small_side(known), "text_key")
-        .groupBy("limit_lang").agg(F.percentile_approx("left_out", quantile, 10_000).alias("limit"),
-                                   F.count("*").alias("n"))
-        .where(F.col("n") >= LEAST_TRUSTED).select("limit_lang", "limit"), "limits")
+        .join(small_side(known), "text_key").select("limit_lang", "left_out", "foreign"), "trusted")
+    highest = lambda reading: F.percentile_approx(reading, quantile, 10_000).alias("limit")
+    overall = F.lit(read.agg(highest("foreign")).first().limit)
+    limits, _ = save_work(read.groupBy("limit_lang").agg(highest("left_out"), F.count("*").alias("n")).where(
+        F.col("n") >= LEAST_TRUSTED).select("limit_lang", "limit"), "limits")
+    drop_work(spark, at_read)
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c != name]
-    key, p, limit = free_name(docs, "text_key"), F.col("s.perplexity"), F.col("l.limit")
+    key, p, limit = free_name(docs, "text_key"), F.col("s.perplexity"), F.coalesce("l.limit", overall)
     return docs.withColumn(key, text_key).alias("d").join(
         small_side(scores).alias("s"), F.col(f"d.`{key}`") == F.col("s.text_key"), "left").join(
         F.broadcast(limits).alias("l"), F.col(f"d.`{lang_col}`").eqNullSafe(F.col("l.limit_lang")), "left").select(
         *columns, F.struct(p.alias("perplexity"), limit.alias("limit"), (
-            p.isNotNull() & (limit.isNull() | (p <= limit))).alias("keep")).alias(name))
+            p.isNotNull() & (p <= limit)).alias("keep")).alias(name))

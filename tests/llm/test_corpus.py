@@ -262,6 +262,19 @@ def test_quality_reads_whole_characters_of_any_script(spark):
     assert len(kept & set(range(60))) >= 56 and not kept & set(range(60, 80))
 
 
+def test_quality_rejects_junk_in_languages_with_little_trusted_text(spark):
+    rng = random.Random(9)
+    # Made-up languages with the same letters, as related languages have.
+    words = {"aa": LANGUAGES["aa"], "dd": ["tho", "ginther", "wea", "hershed", "rod"]}
+    text = lambda lang: " ".join(rng.choice(words[lang]) for _ in range(80))
+    junk = ["".join(rng.choice("QXZ!#|") for _ in range(200)) for _ in range(3)]
+    rows = [(text("aa"), "aa") for _ in range(40)] + [(text("dd"), "dd") for _ in range(8)]
+    rows += [(t, lang) for t in junk for lang in ("dd", "none trusted", None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.judge(docs, docs.where("doc_id < 45")).where("quality.keep").collect()}
+    assert kept >= set(range(40, 48)) and not kept & set(range(48, 57))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(7)
     bad = ["meanword", "badstemone", "badstemtwo", "badstemten"]

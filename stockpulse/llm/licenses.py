@@ -5,8 +5,9 @@ run in the license templates. A match at word ``i`` of a document and ``j`` of
 a template votes for the diagonal ``i - j``, where the template would begin. A
 phrase stands where one diagonal has all its votes. For whole notices, votes
 of neighbouring diagonals are merged, since an inserted or missing word moves
-the rest of a notice by one, and the span is verified by the share of the
-template that it covers.
+the rest of a notice by one. The span is verified by the share of the template
+that it covers and by the words that tell licenses apart, such as a version or
+"NonCommercial": they must be the template's, with no other among them.
 
 The templates are a fixed short list, so the join is a broadcast join and only
 its matches are shuffled.
@@ -14,6 +15,7 @@ its matches are shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.llm.tables import free_name
+from stockpulse.llm.tables import free_name, small_side
 from stockpulse.llm.text import ALNUM_WORDS, chunks, hash_words, run_hashes
 from stockpulse.session import drop_work, save_work
 
@@ -31,6 +33,13 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words by which parts of one notice may be out of step, and the share of its
 #: word runs that must be there.
 SHIFT, COVERED = 3, 0.6
+#: Words that make another license of a notice, by their common spellings. So do
+#: numbers, where the template has any.
+TELLING = {
+    "noncommercial": "nc", "commercial": "nc", "nc": "nc", "sharealike": "sa", "alike": "sa", "sa": "sa",
+    "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd", "nd": "nd",
+    "lesser": "lesser", "library": "lesser", "affero": "affero",
+}
 
 
 class Template(NamedTuple):
@@ -90,11 +99,13 @@ def find_licenses(docs: DataFrame, text_col: str = "text", name: str = "licenses
         .agg(F.collect_set("place").alias("places")).join(F.broadcast(about), "template"), "diagonals")
     at = F.struct("label", F.col("diagonal").cast("long").alias("first"))
     whole = diagonals.where("phrase and size(places) = runs").select("text_key", at.alias("phrase_at"))
+    spans, at_spans = save_work(_notices(diagonals.where("not phrase")), "spans")
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
     found, _ = save_work(
-        whole.unionByName(_notices(diagonals.where("not phrase")), allowMissingColumns=True)
+        whole.unionByName(_verified(texts, spans), allowMissingColumns=True)
         .groupBy("text_key").agg(F.sort_array(F.collect_list("phrase_at")).alias("phrases"),
                                  F.sort_array(F.collect_list("notice")).alias("notices")), "licenses")
-    drop_work(spark, at_diagonals)
+    drop_work(spark, at_diagonals, at_spans)
     key = free_name(docs, "text_key")
     lists = [F.coalesce(F.col(f"f.{c}"), F.array().cast(found.schema[c].dataType)).alias(c)
              for c in ("phrases", "notices")]
@@ -112,16 +123,46 @@ def _notices(diagonals: DataFrame) -> DataFrame:
     return (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("group", F.coalesce(F.sum("apart").over(by), F.lit(0)))
-        .groupBy("text_key", "template", "label", "runs", "group").agg(
+        .groupBy("text_key", "template", "label", "runs", "told", "group").agg(
+            F.min("diagonal").alias("start"), (F.max("diagonal") + F.col("runs") + GRAM - 1).alias("stop"),
             F.min(F.col("diagonal") + F.array_min("places")).cast("long").alias("first"),
             F.max(F.col("diagonal") + F.array_max("places")).cast("long").alias("last"),
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"))
         .withColumn("share", F.col("covered") / F.col("runs")).where(F.col("share") >= COVERED)
-        .select("text_key", F.struct("label", "first", (F.col("last") - F.col("first") + GRAM).alias("words"),
+        .select("text_key", "told", "start", "stop", F.struct("label", "first", (F.col("last") - F.col("first") + GRAM).alias("words"),
                                      "share").alias("notice"))
     )
 
 
+def _verified(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Keep spans whose telling words are those of the template, in order.
+
+    Words missing at the end may follow up to ``SHIFT`` words later.
+    """
+    names = F.create_map(*[F.lit(w) for pair in TELLING.items() for w in pair])
+    numbered = F.exists("told", lambda w: w.rlike("^[0-9]+$"))
+    start = F.greatest("start", F.lit(0))
+
+    def told(stop):
+        return F.filter(F.transform(
+            F.slice("words", (start + 1).cast("int"), (stop - start).cast("int")),
+            lambda w: F.coalesce(names[w], F.when(numbered & w.rlike("^[0-9]+$"), w))), lambda w: w.isNotNull())
+
+    return (
+        texts.join(small_side(spans), "text_key")
+        .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+        .where((F.slice(told(F.col("stop") + SHIFT), F.lit(1), F.size("told")) == F.col("told"))
+               & (F.size(told(F.col("stop"))) <= F.size("told")))
+        .select("text_key", "notice").distinct()
+    )
+
+
+def _told(text: str) -> list[str]:
+    """Telling words of a template, and its numbers."""
+    words = re.findall(WORD, text.lower())
+    return [TELLING.get(w, w) for w in words if w in TELLING or re.fullmatch("[0-9]+", w)]
+
+
 def _places(spark: SparkSession, templates: list[Template]) -> tuple[DataFrame, DataFrame]:
     """Place of every word run in the templates, and each template's label and run count."""
     places, about = [], []
@@ -131,9 +172,9 @@ def _places(spark: SparkSession, templates: list[Template]) -> tuple[DataFrame,
             raise ValueError(f"a template needs {GRAM} words or more: {template.text!r}")
         runs = run_hashes(hashes, GRAM)[:len(hashes) - GRAM + 1].view(np.int64)
         places += [(i, place, int(run)) for place, run in enumerate(runs)]
-        about.append((i, template.label, template.phrase, len(runs)))
+        about.append((i, template.label, template.phrase, len(runs), _told(template.text)))
     return (spark.createDataFrame(places, "template int, place int, run long"),
-            spark.createDataFrame(about, "template int, label string, phrase boolean, runs int"))
+            spark.createDataFrame(about, "template int, label string, phrase boolean, runs int, told array<string>"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -125,6 +125,19 @@ def test_license_phrases_are_found_at_every_place(spark):
     assert notice.label == "bsd" and notice.first == 50 and notice.share > 0.8
 
 
+def test_license_notices_need_the_words_that_tell_them_apart(spark):
+    cases = {
+        "licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": [],
+        "licensed under the GNU General Public License version 3": ["gpl-3"],
+        "licensed under the GNU General Public License, either version 3 or later": ["gpl-3"],
+        "licensed under the GNU General Public License version 2": [],
+    }
+    docs = documents(spark, [f"This text is {text}. More text." for text in cases])
+    found = {r.doc_id: [n.label for n in r.licenses.notices] for r in licenses.find_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_archives_give_back_every_payload(spark):
     rng = random.Random(4)
     bodies = [None, "", "short", "short", "é" * 200, "é" * 200, "é" * 200, sentence(rng, 20_000), "a\0b" * 50]

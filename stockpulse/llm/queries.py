@@ -8,11 +8,13 @@ held-out quarter: those whose ``crc32`` of the id leaves 2 when divided by 4.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import (decontamination, language, licenses, mixing, near_duplicates, quality, search, sharding,
-                            toxicity, warc)
+from stockpulse.llm import (decontamination, language, licenses, mixing, near_duplicates, pieces, quality, search,
+                            sharding, toxicity, warc)
 from stockpulse.llm.tables import read_table, small_side
 from stockpulse.session import work_path
 
@@ -117,3 +119,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", _held_out().alias("held_out"),
                        toxicity.toxicity(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of each document's pieces, and digest of the text decoded from them.
+
+    ``model_file`` is a SentencePiece BPE model; by default that of 32,000 pieces in the folder ``TOKENIZER_DIR``.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, model_file).select(
+        "doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("encoded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("encoded.decoded").cast("binary"), 256).alias("decoded_sha256"), "encoded.agrees")

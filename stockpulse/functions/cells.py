@@ -24,51 +24,8 @@ def strip(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-def is_null_word(c: Column) -> Column:
-    """True when a cell is missing or holds one of ``NULL_WORDS``."""
-    return c.isNull() | F.lower(strip(c)).isin(NULL_WORDS)
-
-
-def is_header(date_cell: Column) -> Column:
-    return F.coalesce(F.lower(strip(date_cell)).isin(HEADER_WORDS), F.lit(False))
-
-
-def leading_date(date_cell: Column) -> Column:
-    """The calendar day a date cell starts with, or NULL when it does not.
-
-    ``2025-04-01`` and ``2025-04-01 00:00:00`` both give 2025-04-01; cut-short
-    or impossible dates (``2025-0``, ``2025-02-30``) give NULL.
-    """
-    text = strip(date_cell)
-    return F.when(
-        text.rlike(DATE_PREFIX_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
-
-
-def decimal_ok(c: Column) -> Column:
-    """True when a number cell is a NULL word or a plain decimal number."""
-    return is_null_word(c) | F.coalesce(strip(c).rlike(DECIMAL_PATTERN), F.lit(False))
-
-
-def whole_ok(c: Column) -> Column:
-    """True when a count cell is a NULL word or a whole number (``1234.0`` too)."""
-    return is_null_word(c) | F.coalesce(strip(c).rlike(WHOLE_PATTERN), F.lit(False))
-
-
-def decimal_value(c: Column) -> Column:
-    return F.when(~is_null_word(c) & strip(c).rlike(DECIMAL_PATTERN),
-                  strip(c).cast("double"))
-
-
-def whole_value(c: Column) -> Column:
-    integer_part = F.regexp_extract(strip(c), r"^([+-]?[0-9]+)", 1)
-    return F.when(~is_null_word(c) & strip(c).rlike(WHOLE_PATTERN),
-                  integer_part.try_cast("bigint"))
-
-
 def null_word(trimmed: Column) -> Column:
-    """``is_null_word`` for a cell that is already trimmed."""
+    """True when a trimmed cell is missing or holds one of ``NULL_WORDS``."""
     return trimmed.isNull() | F.lower(trimmed).isin(NULL_WORDS)
 
 
@@ -77,7 +34,8 @@ def trimmed_decimal_ok(trimmed: Column) -> Column:
 
 
 def trimmed_whole_ok(trimmed: Column) -> Column:
-    return null_word(trimmed) | F.coalesce(trimmed.rlike(WHOLE_PATTERN), F.lit(False))
+    """True for a NULL word or a whole number that fits a bigint."""
+    return null_word(trimmed) | trimmed_whole(trimmed).isNotNull()
 
 
 def trimmed_decimal(trimmed: Column) -> Column:
@@ -91,5 +49,10 @@ def trimmed_whole(trimmed: Column) -> Column:
 
 
 def trimmed_leading_date(trimmed: Column) -> Column:
+    """The calendar day a date cell starts with, or NULL when it does not.
+
+    ``2025-04-01`` and ``2025-04-01 00:00:00`` both give 2025-04-01; cut-short
+    or impossible dates (``2025-0``, ``2025-02-30``) give NULL.
+    """
     return F.when(trimmed.rlike(DATE_PREFIX_PATTERN),
                   F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd"))

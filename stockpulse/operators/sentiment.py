@@ -134,24 +134,25 @@ def model_text(headline: Column, summary: Column) -> Column:
     return truncate_text(article_text(headline, summary))
 
 
-def score_articles(articles: DataFrame, scorer=None) -> DataFrame:
-    """One score row per article row, keyed by ``(response_id, position)``."""
+def score_texts(rows: DataFrame, text: Column, scorer=None) -> DataFrame:
+    """Add ``label``, ``confidence``, ``score`` and ``failed`` of ``text`` to ``rows``."""
     scorer = LexiconScorer() if scorer is None else scorer
-    text = model_text(F.col("headline"), F.col("summary"))
-    keys = ["response_id", "position", "symbol", "date"]
     if isinstance(scorer, ColumnScorer):
         label, confidence = scorer.columns(text)
-        scored = articles.select(*keys, label.alias("label"),
-                                 confidence.alias("confidence"),
-                                 F.lit(False).alias("failed"))
+        scored = rows.select("*", label.alias("label"), confidence.alias("confidence"), F.lit(False).alias("failed"))
     else:
-        result = model_udf(scorer)(text)
-        scored = articles.select(*keys, result.alias("r")).select(
-            *keys, "r.label", "r.confidence", "r.failed")
-    return scored.withColumn(
-        "score", F.when(F.col("failed"), F.lit(0.0)).otherwise(
-            signed_score(F.col("label"), F.col("confidence")))
-    ).select(*keys, "label", "confidence", "score", "failed")
+        scored = rows.select("*", model_udf(scorer)(text).alias("_r")).select(
+            *rows.columns, "_r.label", "_r.confidence", "_r.failed")
+    return scored.withColumn("score", F.when(F.col("failed"), F.lit(0.0)).otherwise(
+        signed_score(F.col("label"), F.col("confidence"))))
+
+
+def score_articles(articles: DataFrame, scorer=None) -> DataFrame:
+    """One score row per article row, keyed by ``(response_id, position)``."""
+    keys = ["response_id", "position", "symbol", "date"]
+    scored = score_texts(articles.select(*keys, "headline", "summary"),
+                         model_text(F.col("headline"), F.col("summary")), scorer)
+    return scored.select(*keys, "label", "confidence", "score", "failed")
 
 
 def daily_mean(scores: DataFrame) -> DataFrame:

@@ -38,6 +38,14 @@ class MarketData:
         self.tz = tz
         self.scorer = scorer
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, scorer=None, **tables: DataFrame) -> MarketData:
+        """The same stages over tables given as DataFrames, by their names."""
+        data = cls(spark, "", scorer=scorer)
+        for name, table in tables.items():
+            setattr(data, name, table)
+        return data
+
     def of_symbols(self, symbols: DataFrame) -> MarketData:
         """The same tables with only these stocks' bar lines and news (benchmarks stay whole)."""
         part = MarketData(self.spark, self.data_dir, self.tz, self.scorer)
@@ -51,10 +59,10 @@ class MarketData:
         return read_table(self.spark, self.data_dir, name)
 
     def rows_of(self, name: str) -> int:
-        """Row count of an input table (from Parquet metadata), cached per job."""
+        """Row count of an input table (of a saved one from its metadata), cached per job."""
         counts = self.__dict__.setdefault("_row_counts", {})
         if name not in counts:
-            counts[name] = self.table(name).count()
+            counts[name] = getattr(self, name).count()
         return counts[name]
 
     # -- raw inputs ---------------------------------------------------------

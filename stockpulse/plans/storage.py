@@ -35,14 +35,22 @@ def news_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, ARTICLES)
 
 
-def _finished_symbols(spark: SparkSession, features_dir: str, finished_dir: str) -> DataFrame:
-    """Symbols with saved rows, and those computed before that gave none."""
-    done = spark.createDataFrame([], "symbol string")
+def _unfinished_symbols(spark: SparkSession, data: MarketData, features_dir: str, finished_dir: str) -> DataFrame:
+    """Mapped stocks with bar lines but no saved rows, with a digest of the lines they depend on.
+
+    Stocks that gave no rows are left out as long as their lines and those of the funds are the same.
+    """
+    line = F.xxhash64(*data.all_lines.columns).cast("decimal(38,0)")
+    lines = data.all_lines.groupBy(bar_files.symbol_of_file(F.col("file_name")).alias("symbol")).agg(F.sum(line).alias("own"))
+    funds = data.fund_bar_lines.agg(F.sum(line)).first()[0]
+    todo = data.lookup.where("mapped").select("symbol").join(lines, "symbol").select(
+        "symbol", F.xxhash64("own", F.lit(funds)).alias("lines"))
     if registry.exists(spark, features_dir):
-        done = sinks.read_by_symbol(spark, features_dir, SAVED_FEATURES).select("symbol")
+        saved = sinks.read_by_symbol(spark, features_dir, SAVED_FEATURES).select("symbol").distinct()
+        todo = todo.join(saved, "symbol", "left_anti")
     if registry.exists(spark, finished_dir):
-        done = done.union(spark.read.schema("symbol string").parquet(finished_dir))
-    return done.distinct()
+        todo = todo.join(spark.read.schema("symbol string, lines bigint").parquet(finished_dir), ["symbol", "lines"], "left_anti")
+    return todo
 
 
 def refresh_master(spark: SparkSession, data_dir: str, features_dir: str,
@@ -52,24 +60,20 @@ def refresh_master(spark: SparkSession, data_dir: str, features_dir: str,
     ``features_dir`` holds per-symbol feature rows of earlier runs (one
     folder per symbol). A symbol with saved rows keeps exactly those rows:
     existence is the only test. Symbols that were computed but have no rows in
-    the study period are listed in ``<features_dir>-finished``; remove that
-    folder to have them computed again. The other stocks with bar lines are
-    computed in ``batches`` groups, each saved as soon as it is done, so a
+    the study period are listed in ``<features_dir>-finished`` and computed again
+    once their lines have changed. The other stocks with bar lines are computed in ``batches`` groups, each saved as soon as it is done, so a
     stopped run resumes where it stopped. Only their own bar lines and news
     are parsed and scored. ``symbol_id`` is then recomputed over all symbols
     and the master table at ``master_path`` is rewritten.
     """
     data = MarketData(spark, data_dir, scorer=scorer)
     finished_dir = f"{features_dir.rstrip('/')}-finished"
-    with_lines = data.all_lines.select(
-        bar_files.symbol_of_file(F.col("file_name")).alias("symbol")).distinct()
     todo, at_todo = save_work(
-        data.lookup.where("mapped").select("symbol").join(with_lines, "symbol")
-        .join(_finished_symbols(spark, features_dir, finished_dir), "symbol", "left_anti")
+        _unfinished_symbols(spark, data, features_dir, finished_dir)
         .withColumn("batch", F.pmod(F.hash("symbol"), F.lit(batches))), "refresh-symbols")
     for (batch,) in todo.select("batch").distinct().orderBy("batch").collect():
-        members = todo.where(F.col("batch") == batch).select("symbol")
-        part = data.of_symbols(members)
+        members = todo.where(F.col("batch") == batch).select("symbol", "lines")
+        part = data.of_symbols(members.select("symbol"))
         rows = master_rows(part.clean, part.daily_sentiment, STUDY_START, STUDY_END)
         sinks.write_by_symbol(rows.select(*SAVED_FEATURES.fieldNames()), features_dir,
                               mode="replace")

@@ -59,8 +59,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_bar_lines(lines: DataFrame) -> DataFrame:
-    """Typed daily bars, one per symbol and date.
+def numbered_bars(lines: DataFrame) -> DataFrame:
+    """Typed daily bars with ``line_no``, the line that each was read from.
 
     Among the accepted lines of one symbol and day the highest line number
     wins (a restated close at the end of a file replaces the earlier one);
@@ -73,7 +73,13 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     # Lines sharing a line number are verbatim copies, so the picks agree.
     latest = [F.max_by(F.col(f"{c}_value"), F.col("line_no")).alias(c)
               for c in ("open", "high", "low", "close", "volume")]
-    return data.groupBy("symbol", F.col("day").alias("date")).agg(*latest)
+    return data.groupBy("symbol", F.col("day").alias("date")).agg(
+        *latest, F.max("line_no").alias("line_no"))
+
+
+def parse_bar_lines(lines: DataFrame) -> DataFrame:
+    """Typed daily bars, one per symbol and date."""
+    return numbered_bars(lines).drop("line_no")
 
 
 def bar_line_rejects(lines: DataFrame) -> DataFrame:

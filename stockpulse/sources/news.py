@@ -17,6 +17,9 @@ from stockpulse.schemas import NEWS_ITEM
 
 ITEMS = T.ArrayType(NEWS_ITEM)
 
+# White space that may stand before a JSON value.
+JSON_SPACE = " \t\n\r"
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Collapse saved copies: rows with one response id are one response."""
@@ -24,7 +27,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def is_array_body(body: Column) -> Column:
-    return F.coalesce(F.ltrim(body).startswith("["), F.lit(False))
+    return F.coalesce(F.ltrim(body, F.lit(JSON_SPACE)).startswith("["), F.lit(False))
 
 
 def served_items(body: Column) -> Column:

@@ -66,6 +66,19 @@ def test_refresh_scores_only_unfinished_symbols(spark, data_root, tmp_path):
     assert texts_scored(logs[2]) < texts_scored(logs[0])
 
 
+def test_a_stock_without_rows_enters_once_it_has_lines(spark, tiny_dir, tmp_path):
+    """A stock's first few lines give no rows; the whole file does."""
+    symbol = news.encode_symbols(spark, tiny_dir).first()["symbol"]
+    for name in ("fund_bar_lines", "funds", "listings", "news_responses"):
+        os.symlink(f"{tiny_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    lines = spark.read.parquet(f"{tiny_dir}/bar_lines.parquet").where(F.col("file_name") == f"{symbol}.csv")
+    features, counts = str(tmp_path / "features"), []
+    for n, rows in enumerate((lines.where("line_no < 3"), lines, lines)):
+        rows.write.mode("overwrite").parquet(str(tmp_path / "bar_lines.parquet"))
+        counts.append(storage.refresh_master(spark, str(tmp_path), features, str(tmp_path / f"master-{n}")).count())
+    assert counts[0] == 0 and counts[1] == counts[2] > 100
+
+
 def test_a_worker_builds_a_model_once(tmp_path):
     built = []
 

@@ -1,35 +1,53 @@
-"""Boosted-tree direction models on MLlib, and their node tables.
-
-Training uses ``GBTClassifier`` (log-loss, distributed tree growth). The
-fitted model is saved to the shared folder and its node table is read back
-with Spark from the saved Parquet data: one row per node with children,
-split feature and threshold, gain, cover (training rows reaching the node)
-and, for leaves, the output on the log-odds scale.
-
-MLlib's margin is ``F(x) = sum_t w_t * tree_t(x)`` with ``P(up) =
-1 / (1 + exp(-2 F))``, so a leaf's log-odds output is ``2 * w_t * leaf``.
-MLlib reports a split's gain per training row (the impurity decrease
-normalised by the node's row count); the node table's ``gain`` is that times
-the node's cover, the total loss reduction of the split, so that a split near
-the root on many rows outweighs a deep split on a handful.
-
-``TreeArrays`` packs a node table into NumPy arrays. Its size is bounded by
-the model's settings (trees x (2^(depth+1) - 1) nodes), never by the data,
-so it is safe to broadcast to the tasks that evaluate or explain rows.
+"""Boosted-tree direction models: many fits at once, the same on any partitions.
+
+A table of labelled rows is cut into blocks. The model of fold ``i`` trains on
+the blocks before ``i`` and is scored on block ``i``; a single model trains on
+all rows. Each task of a fit holds a part of the rows and sums log-loss
+gradients by node, feature and bin. At every level of a tree, the tasks of a
+barrier stage share these sums, for all models of the stage at once, and so
+agree on the next splits. Rows stay where they are.
+
+Fits don't depend on the order or the partitions of the rows: bins come from
+exact counts, gradients are whole multiples of a small unit, so that their sums
+are exact, and rows are drawn for a tree by a hash of their symbol and date.
+
+A model is its node table: one row per node with children, split feature and
+threshold (values up to it go left), gain (total loss reduction), cover
+(training rows drawn that reach the node) and, for leaves, the output on the
+log-odds scale. ``TreeArrays`` packs it into NumPy arrays, whose size is bounded
+by the settings and never by the data, so it is safe to broadcast.
 """
 
 from __future__ import annotations
 
+import base64
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import BarrierTaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.schemas import FEATURE_COLUMNS
+from stockpulse.session import drop_work, save_work
+
+#: Rows that one task trains on; more rows are spread over more tasks.
+ROWS_PER_TASK = 500_000
+#: Bins a feature, and the bits of a double that are dropped to count its values.
+BINS, CELL_BITS = 32, 42
+#: Gradients are multiples of 1 / UNIT: sums over billions of rows stay exact.
+UNIT = 2.0 ** 20
+#: Second-order regularisation of leaf outputs, and the least curvature of a leaf.
+SHRINKAGE, LEAST_CURVATURE = 1.0, 1.0
+
+NODES = ("tree int, node int, left int, right int, feature string, threshold double, gain double, cover double, "
+         "value double, level int")
+SCORES = "trees int, rows long, correct long, log_loss double"
 
 
 @dataclass(frozen=True)
@@ -42,101 +60,264 @@ class BoostSettings:
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     seed: int = 42
-    max_bins: int = 32
-    # Boosting rounds between checkpoints of the running predictions. Each
-    # round extends their lineage by one step; without checkpoints a fit of a
-    # few hundred rounds overflows the stack when its tasks are serialized.
-    checkpoint_interval: int = 25
 
-    def classifier(self, features_col: str = "features",
-                   label_col: str = "label_d") -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol=features_col, labelCol=label_col, lossType="logistic",
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate,
-            subsamplingRate=self.row_sampling,
-            featureSubsetStrategy=repr(float(self.feature_sampling)),
-            maxBins=self.max_bins, seed=self.seed,
-            checkpointInterval=self.checkpoint_interval)
 
+class Fit(NamedTuple):
+    """One model to grow: its number, settings, and the fold whose earlier blocks it learns."""
 
-def assemble(rows: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
-    """Add the ``features`` vector and a double ``label_d`` for MLlib."""
-    cast = rows.withColumns({c: F.col(c).cast("double") for c in features})
-    out = VectorAssembler(inputCols=list(features), outputCol="features",
-                          handleInvalid="error").transform(cast)
-    if "label" in out.columns:
-        out = out.withColumn("label_d", F.col("label").cast("double"))
-    return out
+    number: int
+    settings: BoostSettings
+    fold: int
 
 
-# Training rows per partition of a fit: small inputs train in one task per
-# step (each boosting step is a few Spark jobs, so fewer tasks is faster),
-# large ones spread over as many tasks as their size needs.
-ROWS_PER_PARTITION = 250_000
+def _cells(x: np.ndarray) -> np.ndarray:
+    """Number the values of doubles in their order, close ones alike."""
+    bits = (x + 0.0).view(np.int64)
+    return np.where(bits < 0, ~(bits & np.int64(2 ** 63 - 1)), bits) >> CELL_BITS
 
 
-def prepare(rows: DataFrame, features=FEATURE_COLUMNS) -> DataFrame:
-    """Assembled training rows, partitioned by size and checkpointed for reuse."""
-    n = rows.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return assemble(rows, features).repartition(parts).checkpoint()
+def _last_of_cell(cell: np.ndarray) -> np.ndarray:
+    """The largest double of a cell."""
+    bits = ((cell + 1) << CELL_BITS) - 1
+    return np.where(bits < 0, ~bits | np.int64(-2 ** 63), bits).view(np.float64)
 
 
-def fit_prepared(data: DataFrame, settings: BoostSettings) -> GBTClassificationModel:
-    """Fit on rows from ``prepare`` (shared by several fits)."""
-    return settings.classifier().fit(data)
+def bin_edges(rows: DataFrame, features: Sequence[str]) -> Callable[[int], list[np.ndarray]]:
+    """Upper edges of each feature's bins, as a function of the fold.
 
+    Bins hold about equally many of the rows that the fold trains on.
+    """
+    names = list(features)
 
-def fit(rows: DataFrame, settings: BoostSettings = BoostSettings(),
-        features=FEATURE_COLUMNS) -> GBTClassificationModel:
-    """Fit a boosted-tree classifier on labelled feature rows."""
-    return fit_prepared(prepare(rows, features), settings)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.asarray(batch["block"])
+            for i, name in enumerate(names):
+                found, n = np.unique(np.stack((block, _cells(np.asarray(batch[name])))), axis=1, return_counts=True)
+                yield pa.record_batch({"feature": np.full(len(n), i, np.int32), "block": found[0], "cell": found[1], "n": n})
 
+    counts = rows.select("block", *names).mapInArrow(count, "feature int, block long, cell long, n long").groupBy(
+        "feature", "block", "cell").agg(F.sum("n").alias("n")).toPandas()
 
-def predict(model: GBTClassificationModel, rows: DataFrame,
-            features=FEATURE_COLUMNS) -> DataFrame:
+    def edges(fold: int) -> list[np.ndarray]:
+        out = []
+        for i in range(len(names)):
+            mine = counts[(counts.feature == i) & (counts.block < fold)].groupby("cell").n.sum().sort_index()
+            # A bin ends where the running share of rows passes a multiple of 1 / BINS.
+            part = np.floor(mine.cumsum().to_numpy() * BINS / max(mine.sum(), 1))
+            ends = np.flatnonzero(np.diff(part, prepend=0) > 0)
+            out.append(_last_of_cell(mine.index.to_numpy(np.int64)[ends[ends < len(mine) - 1]]))
+        return out
+
+    return edges
+
+
+class _Grower:
+    """One model while it grows, over the rows of one task."""
+
+    def __init__(self, fit: Fit, x: np.ndarray, label: np.ndarray, block: np.ndarray, key: np.ndarray, edges):
+        mine = block <= fit.fold
+        self.settings, self.edges, self.n_features = fit.settings, edges, x.shape[1]
+        self.label, self.key, self.train = label[mine], key[mine], block[mine] < fit.fold
+        self.bins = np.stack([np.searchsorted(e, x[mine, i], "left") + i * BINS for i, e in enumerate(edges)], axis=1)
+        self.margin = np.zeros(len(self.label))
+        self.trees: list[dict] = []
+        self.scores: list[tuple[int, int, float]] = []
+
+    def begin(self, number: int) -> None:
+        s, size = self.settings, 2 ** (self.settings.depth + 1) - 1
+        up = 1 / (1 + np.exp(-self.margin))
+        draw = self.key ^ np.uint64((s.seed * 1_000_003 + number) * 0x9E3779B97F4A7C15 % 2 ** 64)
+        draw = (draw ^ (draw >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        draw = (draw ^ (draw >> np.uint64(29))) >> np.uint64(32)
+        self.drawn = np.flatnonzero(self.train & (draw < s.row_sampling * 2 ** 32))
+        self.sums = np.stack((np.rint((up - self.label) * UNIT), np.rint(up * (1 - up) * UNIT), np.ones(len(up))))
+        chosen = np.random.default_rng([s.seed, number]).permutation(self.n_features)
+        self.barred = chosen[max(1, int(s.feature_sampling * self.n_features + 1e-9)):]
+        self.node, self.first = np.zeros(len(up), np.int64), 0
+        self.tree = {"feature": np.full(size, -1), "cut": np.zeros(size, np.int64), "gain": np.zeros(size),
+                     "cover": np.zeros(size), "value": np.zeros(size), "there": np.arange(size) == 0}
+
+    def histogram(self) -> np.ndarray:
+        """Sums of gradient, curvature and rows by node of this level, feature and bin."""
+        rows = self.drawn[self.node[self.drawn] >= self.first]
+        width = self.n_features * BINS
+        at = (self.bins[rows] + ((self.node[rows] - self.first) * width)[:, None]).ravel()
+        size = (self.first + 1) * width
+        return np.stack([np.bincount(at, np.repeat(s[rows], self.n_features), size) for s in self.sums]).reshape(
+            3, self.first + 1, self.n_features, BINS)
+
+    def split(self, sums: np.ndarray) -> bool:
+        """Split the nodes of this level by the sums of all tasks; False if none splits."""
+        first, tree = self.first, self.tree
+        value = lambda g, h: -g / (h + SHRINKAGE * UNIT)
+        score = lambda g, h: g * g / (h + SHRINKAGE * UNIT) / UNIT
+        whole = sums[:, :, 0].sum(axis=2)
+        if not first:
+            tree["cover"][0], tree["value"][0] = whole[2, 0], value(*whole[:2, 0]) * self.settings.rate
+        left = np.cumsum(sums, axis=3)[..., :-1]
+        right = whole[:, :, None, None] - left
+        gain = score(*left[:2]) + score(*right[:2]) - score(*whole[:2])[:, None, None]
+        gain[np.minimum(left[1], right[1]) < LEAST_CURVATURE * UNIT] = 0
+        gain[:, self.barred] = 0
+        flat = gain.reshape(len(gain), -1)
+        best = flat.argmax(axis=1)
+        nodes = np.flatnonzero(flat[np.arange(len(flat)), best] > 1e-9)
+        at = nodes + first
+        feature, cut = np.divmod(best[nodes], BINS - 1)
+        tree["feature"][at], tree["cut"][at], tree["gain"][at] = feature, cut, flat[nodes, best[nodes]]
+        for side, part in ((1, left), (2, right)):
+            g, h, n = part[:, nodes, feature, cut]
+            child = 2 * at + side
+            tree["value"][child], tree["cover"][child], tree["there"][child] = value(g, h) * self.settings.rate, n, True
+        rows = np.flatnonzero((self.node >= first) & (tree["feature"][self.node] >= 0))
+        node = self.node[rows]
+        f = tree["feature"][node]
+        self.node[rows] = 2 * node + 1 + (self.bins[rows, f] - f * BINS > tree["cut"][node])
+        self.first = 2 * first + 1
+        return len(nodes) > 0
+
+    def finish(self, keep: bool) -> None:
+        self.margin += self.tree["value"][self.node]
+        if keep:
+            self.trees.append(self.tree)
+            return
+        margin, label = self.margin[~self.train], self.label[~self.train]
+        self.scores.append((len(label), int(((margin > 0) == (label > 0)).sum()),
+                            float(np.logaddexp(0, np.where(label > 0, -margin, margin)).sum())))
+
+    def nodes(self, names: Sequence[str]) -> pd.DataFrame:
+        parts = []
+        for number, tree in enumerate(self.trees):
+            there = np.flatnonzero(tree["there"])
+            place = np.cumsum(tree["there"]) - 1
+            feature, cut = tree["feature"][there], tree["cut"][there]
+            inner = feature >= 0
+            child = lambda side: pd.array(np.where(inner, place[np.minimum(2 * there + side, len(place) - 1)], -1), "Int32")
+            parts.append(pd.DataFrame({
+                "tree": number, "node": np.arange(len(there)), "left": child(1), "right": child(2),
+                "feature": [names[f] if f >= 0 else None for f in feature],
+                "threshold": [self.edges[f][c] if f >= 0 else None for f, c in zip(feature, cut)],
+                "gain": np.where(inner, tree["gain"][there], np.nan), "cover": tree["cover"][there],
+                "value": np.where(inner, np.nan, tree["value"][there]),
+                "level": np.floor(np.log2(there + 1)).astype(int)}))
+        nodes = pd.concat(parts)
+        nodes[["left", "right"]] = nodes[["left", "right"]].where(nodes["feature"].notna())
+        return nodes
+
+
+def _add_up(parts: list[np.ndarray], tasks: int) -> list[np.ndarray]:
+    """Sum arrays over all tasks of the stage."""
+    if tasks == 1 or not parts:
+        return parts
+    mine = base64.b64encode(b"".join(p.tobytes() for p in parts)).decode()
+    total = sum(np.frombuffer(base64.b64decode(m)) for m in BarrierTaskContext.get().allGather(mine))
+    cuts = np.cumsum([p.size for p in parts])[:-1]
+    return [t.reshape(p.shape) for t, p in zip(np.split(total, cuts), parts)]
+
+
+def _grow(fits: list[Fit], edges: dict[int, list[np.ndarray]], names: list[str], tasks: int, keep: bool):
+    """The work of one task: all trees of ``fits``; yields their nodes or their scores."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        column = lambda name, kind: np.concatenate([np.zeros(0, kind), *(np.asarray(b[name]) for b in batches)]).astype(kind)
+        x = np.stack([column(name, np.float64) for name in names], axis=1)
+        label, block, key = column("label", np.float64), column("block", np.int64), column("key", np.int64).view(np.uint64)
+        growers = [_Grower(fit, x, label, block, key, edges[fit.fold]) for fit in fits]
+        for number in range(max(fit.settings.trees for fit in fits)):
+            growing = [g for g in growers if number < g.settings.trees]
+            for grower in growing:
+                grower.begin(number)
+            splitting = growing
+            while splitting:
+                sums = _add_up([g.histogram() for g in splitting], tasks)
+                splitting = [g for g, s in zip(splitting, sums) if g.split(s) and g.first < 2 ** g.settings.depth - 1]
+            for grower in growing:
+                grower.finish(keep)
+        for fit, grower in zip(fits, growers):
+            if not keep:
+                rows, correct, loss = zip(*grower.scores)
+                yield pa.record_batch({"fit": np.full(len(rows), fit.number, np.int32), "trees": np.arange(
+                    1, len(rows) + 1, dtype=np.int32), "rows": rows, "correct": correct, "log_loss": loss})
+            elif tasks == 1 or BarrierTaskContext.get().partitionId() == 0:
+                nodes = grower.nodes(names)
+                nodes.insert(0, "fit", fit.number)
+                yield pa.RecordBatch.from_pandas(nodes, _arrow(f"fit int, {NODES}"), preserve_index=False)
+
+    return run
+
+
+def _arrow(schema: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (part.split() for part in schema.split(", "))])
+
+
+def _run(rows: DataFrame, fits: list[Fit], features: Sequence[str], keep: bool, batches: int) -> DataFrame:
+    """Grow all ``fits`` in about ``batches`` Spark jobs; returns nodes or scores by ``fit``."""
+    spark, names = rows.sparkSession, list(features)
+    data, path = save_work(rows.select(
+        *[F.col(c).cast("double").alias(c) for c in names], F.col("label").cast("double").alias("label"),
+        F.col("block").cast("long").alias("block"), F.xxhash64("symbol", "date").alias("key")), "training")
+    slots = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(slots, -(-data.count() // ROWS_PER_TASK)))
+    edges_of = bin_edges(data, names)
+    edges = {fold: edges_of(fold) for fold in {fit.fold for fit in fits}}
+    parts = [fits[i::batches] for i in range(min(batches, len(fits)))]
+    schema = f"fit int, {NODES if keep else SCORES}"
+
+    def job(part: list[Fit]) -> tuple[DataFrame, str]:
+        grown = data.repartition(tasks, "key").mapInArrow(
+            _grow(part, edges, names, tasks, keep), schema, barrier=tasks > 1)
+        return save_work(grown, "grown")
+
+    # Stages whose tasks must run together take turns; small fits run side by side.
+    with ThreadPoolExecutor(max(1, slots // tasks) if tasks == 1 else 1) as pool:
+        done = list(pool.map(job, parts))
+    result, _ = save_work(spark.read.schema(schema).parquet(*(p for _, p in done)), "models")
+    drop_work(spark, path, *(p for _, p in done))
+    return result
+
+
+def fit_folds(rows: DataFrame, folds: Sequence[int], settings: BoostSettings = BoostSettings(),
+              features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Node tables of one model a fold, with the fold in ``fit``.
+
+    ``rows`` have the features, ``symbol``, ``date``, ``label`` and ``block``; fold
+    ``i`` learns the blocks below ``i``.
+    """
+    return _run(rows, [Fit(i, settings, i) for i in folds], features, True, len(folds))
+
+
+def fit(rows: DataFrame, settings: BoostSettings = BoostSettings(), features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Node table of one model that learns all ``rows``."""
+    return fit_folds(rows.withColumn("block", F.lit(0)), [1], settings, features).drop("fit")
+
+
+def score_folds(rows: DataFrame, fits: list[Fit], features: Sequence[str] = FEATURE_COLUMNS, batches: int = 32) -> DataFrame:
+    """Scores of each fit on its fold's own block after every tree.
+
+    Returns ``fit``, ``trees``, ``rows``, ``correct`` and the summed ``log_loss``.
+    """
+    grown = _run(rows, fits, features, False, batches)
+    return grown.groupBy("fit", "trees").agg(*[F.sum(c).alias(c) for c in ("rows", "correct", "log_loss")])
+
+
+def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Rows plus ``probability`` of an up day and ``prediction`` (p > 0.5)."""
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(assemble(rows, features))
-    p_up = vector_to_array(F.col("probability"))[1]
-    return scored.withColumn("probability", p_up).withColumn(
+    shared = rows.sparkSession.sparkContext.broadcast(collect_arrays(nodes, features))
+
+    @F.pandas_udf("double")
+    def probability(*columns: pd.Series) -> pd.Series:
+        return pd.Series(1 / (1 + np.exp(-shared.value.log_odds(np.stack([c.to_numpy(float) for c in columns], axis=1)))))
+
+    return rows.withColumn("probability", probability(*[F.col(c).cast("double") for c in features])).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, F.lit(1)).otherwise(F.lit(0)))
 
 
-def save(model: GBTClassificationModel, path: str) -> str:
-    model.write().overwrite().save(path)
-    return path
-
-
-def load(path: str) -> GBTClassificationModel:
-    return GBTClassificationModel.load(path)
-
-
-def node_table(spark: SparkSession, path: str, features=FEATURE_COLUMNS) -> DataFrame:
-    """Node table of every tree of the model saved at ``path``."""
-    names = F.array(*[F.lit(f) for f in features])
-    data = spark.read.parquet(f"{path}/data")
-    weights = spark.read.parquet(f"{path}/treesMetadata").select(
-        F.col("_1").alias("treeID"), F.col("_3").alias("weight"))
-    node = F.col("nodeData")
-    is_leaf = node["leftChild"] < 0
-    return data.join(F.broadcast(weights), "treeID").select(
-        F.col("treeID").cast("int").alias("tree"),
-        node["id"].cast("int").alias("node"),
-        F.when(~is_leaf, node["leftChild"]).cast("int").alias("left"),
-        F.when(~is_leaf, node["rightChild"]).cast("int").alias("right"),
-        F.when(~is_leaf, F.get(names, node["split"]["featureIndex"])).alias("feature"),
-        F.when(~is_leaf, F.get(node["split"]["leftCategoriesOrThreshold"], 0))
-        .alias("threshold"),
-        F.when(~is_leaf, node["gain"] * F.get(node["impurityStats"], 0)).alias("gain"),
-        F.get(node["impurityStats"], 0).alias("cover"),
-        F.when(is_leaf, F.lit(2.0) * F.col("weight") * node["prediction"]).alias("value"),
-    )
-
-
-def tree_shapes(model: GBTClassificationModel) -> list[tuple[int, int, int]]:
-    """``(tree, nodes, depth)`` of every tree, read from the model itself."""
-    return [(i, t.numNodes, t.depth) for i, t in enumerate(model.trees)]
+def tree_shapes(nodes: DataFrame) -> DataFrame:
+    """``(tree, nodes, depth)`` of every tree."""
+    return nodes.groupBy("tree").agg(F.count("*").cast("int").alias("nodes"), F.max("level").alias("depth"))
 
 
 @dataclass

@@ -1,31 +1,23 @@
 """Hyper-parameter search over boosted-tree settings with expanding folds.
 
 Every setting is trained on every fold's training rows and scored by accuracy
-on the fold's validation rows. Settings that differ only in the number of
-trees share one fit: MLlib grows round ``m`` with seed ``seed + m`` whatever
-the total, so the first ``k`` trees of a longer fit are exactly the ``k``-tree
-model. Each distinct fit is an ordinary distributed MLlib job; independent
-fits run concurrently from a small thread pool, and each fold's validation
-rows are scored for all settings in one pass.
+on the fold's validation rows. All fits grow together (``boosting.score_folds``),
+and a fit is scored after each tree, so that settings that differ only in the
+number of trees share one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import product
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.operators import boosting
-from stockpulse.operators.boosting import BoostSettings, TreeArrays
+from stockpulse.operators.boosting import BoostSettings, Fit
 from stockpulse.schemas import FEATURE_COLUMNS
-from stockpulse.session import work_path
 
 # The search space, in the nesting order of the setting numbers (last fastest).
 GRID = {
@@ -45,13 +37,6 @@ SEARCH_SCHEMA = T.StructType([
     T.StructField("row_sampling", T.DoubleType()),
 ])
 
-FOLD_SCORE_SCHEMA = T.StructType([
-    T.StructField("fold", T.IntegerType()),
-    T.StructField("setting", T.IntegerType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("correct", T.LongType()),
-])
-
 
 def grid_settings(grid: dict = GRID, seed: int = 42) -> list[tuple[int, BoostSettings]]:
     """Numbered settings in nested order, the last parameter varying fastest."""
@@ -67,56 +52,16 @@ def grid_settings(grid: dict = GRID, seed: int = 42) -> list[tuple[int, BoostSet
     return out
 
 
-def _fit_groups(settings):
-    """Group settings that differ only in tree count: (longest settings, members)."""
-    groups: dict[BoostSettings, list[tuple[int, int]]] = {}
-    for number, s in settings:
-        key = replace(s, trees=0)
-        groups.setdefault(key, []).append((number, s.trees))
-    return [(replace(k, trees=max(t for _, t in members)), members)
-            for k, members in groups.items()]
-
-
-def _fitted_arrays(spark: SparkSession, data: DataFrame, settings: BoostSettings,
-                   features: Sequence[str]) -> TreeArrays:
-    model = boosting.fit_prepared(data, settings)
-    path = boosting.save(model, work_path(spark, "search-model"))
-    return boosting.collect_arrays(boosting.node_table(spark, path, features), features)
+def fold_blocks(rows: DataFrame, folds: DataFrame) -> DataFrame:
+    """``rows`` with their ``block``: the fold that validates them, or -1 for earlier rows.
 
+    ``folds`` are expanding folds ``(fold, symbol, date, role)``; rows of no fold are left out.
+    """
+    block = F.coalesce(F.max(F.when(F.col("role") == "validate", F.col("fold"))), F.lit(-1))
+    return rows.join(folds.groupBy("symbol", "date").agg(block.alias("block")), ["symbol", "date"])
 
-def score_fold(validate: DataFrame, fold: int, fitted: list,
-               features: Sequence[str]) -> DataFrame:
-    """Correct predictions of every setting on one fold's validation rows.
 
-    ``fitted`` holds ``(arrays, [(setting, trees), ...])`` per fit; a setting
-    with k trees predicts up when the first k trees' log-odds sum is > 0.
-    """
-    spark = validate.sparkSession
-    shared = spark.sparkContext.broadcast(fitted)
-    names = list(features)
-
-    def score(batches):
-        models = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=float)
-            y = pdf["label"].to_numpy()
-            out = []
-            for arrays, members in models:
-                cumulative = np.cumsum(arrays.leaf_outputs(x), axis=1)
-                for setting, trees in members:
-                    pred = (cumulative[:, trees - 1] > 0).astype(int)
-                    out.append((fold, setting, len(y), int((pred == y).sum())))
-            yield pd.DataFrame(out, columns=["fold", "setting", "rows", "correct"])
-
-    scored = validate.select(*names, "label").mapInPandas(score, FOLD_SCORE_SCHEMA)
-    return scored.groupBy("fold", "setting").agg(F.sum("rows").alias("rows"),
-                                                 F.sum("correct").alias("correct"))
-
-
-def search(rows: DataFrame, folds: DataFrame, settings=None, features=FEATURE_COLUMNS,
-           parallelism: int = 8) -> tuple[DataFrame, DataFrame]:
+def search(rows: DataFrame, folds: DataFrame, settings=None, features=FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Score settings on expanding folds.
 
     ``rows``: training rows with features, ``label``, ``symbol`` and ``date``;
@@ -125,30 +70,19 @@ def search(rows: DataFrame, folds: DataFrame, settings=None, features=FEATURE_CO
     """
     spark = rows.sparkSession
     settings = grid_settings() if settings is None else settings
-    groups = _fit_groups(settings)
-    assigned = folds.join(rows, ["symbol", "date"])
+    longest: dict[BoostSettings, int] = {}
+    for _, s in settings:
+        alike = replace(s, trees=0)
+        longest[alike] = max(longest.get(alike, 0), s.trees)
     fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-    parts = {}
-    for fold in fold_ids:
-        part = assigned.where(F.col("fold") == fold)
-        parts[fold] = (boosting.prepare(part.where(F.col("role") == "train"), features),
-                       part.where(F.col("role") == "validate").checkpoint())
-
-    jobs = [(fold, g) for fold in fold_ids for g in groups]
-
-    def run(job):
-        fold, (fit_settings, members) = job
-        return fold, _fitted_arrays(spark, parts[fold][0], fit_settings, features), members
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(run, jobs))
-
-    scores = None
-    for fold in fold_ids:
-        mine = [(arrays, members) for f, arrays, members in fitted if f == fold]
-        part = score_fold(parts[fold][1], fold, mine, features)
-        scores = part if scores is None else scores.unionByName(part)
-    scores = scores.checkpoint()
+    fits = [Fit(i * len(fold_ids) + j, replace(s, trees=trees), fold)
+            for i, (s, trees) in enumerate(longest.items()) for j, fold in enumerate(fold_ids)]
+    scored = boosting.score_folds(fold_blocks(rows, folds), fits, features)
+    place = {s: i for i, s in enumerate(longest)}
+    wanted = spark.createDataFrame(
+        [(fold, n, place[replace(s, trees=0)] * len(fold_ids) + j, s.trees) for n, s in settings for j, fold in enumerate(fold_ids)],
+        "fold int, setting int, fit int, trees int")
+    scores = scored.join(F.broadcast(wanted), ["fit", "trees"]).select("fold", "setting", "rows", "correct")
     return scores, rank_settings(spark, scores, settings)
 
 
@@ -161,7 +95,6 @@ def rank_settings(spark: SparkSession, scores: DataFrame, settings) -> DataFrame
         F.col("correct").cast("double"), F.col("rows")).alias("accuracy"))
     mean = fold_acc.groupBy("setting").agg(F.avg("accuracy").alias("cv_accuracy"))
     joined = table.join(mean, "setting", "left")
-    from pyspark.sql import Window
     order = Window.orderBy(F.desc_nulls_last("cv_accuracy"), F.asc("setting"))
     # The settings table has one row per setting (108 by default).
     return joined.withColumn("rank", F.row_number().over(order).cast("int"))

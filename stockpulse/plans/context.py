@@ -98,6 +98,17 @@ class MarketData:
     def fund_symbols(self) -> DataFrame:
         return self.funds.select(F.col("fund_symbol").alias("symbol"))
 
+    def classify_once(self) -> None:
+        """Classify and save all bar lines now, so that every later stage reads the result."""
+        lines, _ = save_work(bar_files.classify_lines(self.all_lines).where("kind != 'header'"), "lines")
+        self.rejects, self.bars = bar_files.rejects_of(lines), bar_files.bars_of(lines).drop("line_no")
+        self.fund_bars = self.bars.where(F.col("symbol").isin(self._fund_list))
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Lines that are neither headers nor valid data, with the reason."""
+        return bar_files.bar_line_rejects(self.all_lines)
+
     # -- bars and returns ----------------------------------------------------
     @cached_property
     def bars(self) -> DataFrame:

@@ -14,19 +14,27 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import joins, series
 from stockpulse.plans.context import CLEAN_COLUMNS, MarketData
-from stockpulse.schemas import CLEAN
+from stockpulse.schemas import CLEAN, REJECTS
 from stockpulse.session import work_path
 from stockpulse.sources import bar_files, sinks
 
 
-def parse_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed daily bars of stocks and funds, one per symbol and date."""
-    return MarketData(spark, data_dir).bars
+def parse_bar_lines(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed daily bars of stocks and funds, one per symbol and date; other lines are quarantined."""
+    data = MarketData(spark, data_dir)
+    data.classify_once()
+    _quarantine(data, rejects_path or work_path(spark, "rejects"))
+    return data.bars
+
 
+def bar_line_rejects(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The quarantine table: lines that are neither headers nor valid data, with the reason."""
+    return _quarantine(MarketData(spark, data_dir), rejects_path or work_path(spark, "rejects"))
 
-def bar_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor lines that are neither headers nor valid data, with the reason."""
-    return bar_files.bar_line_rejects(MarketData(spark, data_dir).all_lines)
+
+def _quarantine(data: MarketData, path: str) -> DataFrame:
+    data.rejects.write.mode("overwrite").parquet(path)
+    return data.spark.read.schema(REJECTS).parquet(path)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +101,24 @@ def build_clean_table(spark: SparkSession, data_dir: str, clean_path: str,
     and returns the clean table read back. ``symbols`` restricts the run to
     those stocks and fails if any of them has no sector fund.
     """
-    data = MarketData(spark, data_dir)
+    return write_clean_table(MarketData(spark, data_dir), clean_path, rejects_path, symbols)
+
+
+def write_clean_table(data: MarketData, clean_path: str, rejects_path: str, symbols=None) -> DataFrame:
+    """``build_clean_table`` for tables that are open already."""
+    data.classify_once()
     clean = data.clean_rows(symbols)
-    bar_files.bar_line_rejects(data.all_lines).write.mode("overwrite").parquet(rejects_path)
+    _quarantine(data, rejects_path)
     sinks.write_by_symbol(clean, clean_path, mode="overwrite")
-    return sinks.read_by_symbol(spark, clean_path, CLEAN).select(*CLEAN_COLUMNS)
+    return sinks.read_by_symbol(data.spark, clean_path, CLEAN).select(*CLEAN_COLUMNS)
+
+
+def clean_from_folders(spark: SparkSession, stock_files: str, fund_files: str, funds: DataFrame, listings: DataFrame,
+                       clean_path: str, rejects_path: str) -> DataFrame:
+    """The clean table from folders of vendor CSV files, one file per stock or fund."""
+    return write_clean_table(MarketData.of_tables(
+        spark, funds=funds, listings=listings, bar_lines=bar_files.read_vendor_csv(spark, stock_files),
+        fund_bar_lines=bar_files.read_vendor_csv(spark, fund_files)), clean_path, rejects_path)
 
 
 def clean_market_features(spark: SparkSession, data_dir: str) -> DataFrame:

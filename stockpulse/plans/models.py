@@ -1,9 +1,8 @@
 """Model jobs: train, tune, predict, evaluate and explain direction models.
 
-``ModelRun`` owns one folder's model data and its fitted models. Models are
-saved to the shared folder as they are fitted (for prediction and
-explanation) and kept per process, so the queries below that share a model
-fit it once.
+``ModelRun`` owns one folder's model data and its fitted models. A model is its
+node table, saved to the shared folder once it is fitted and found again there
+by every later job on the same inputs.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockpulse import registry
 from stockpulse.operators import attribution, boosting, metrics, search
@@ -25,33 +23,28 @@ MODEL_INPUTS = ("bar_lines", "fund_bar_lines", "funds", "listings", "news_respon
 
 _RUNS: dict[tuple, ModelRun] = {}
 
-SHAPE_SCHEMA = T.StructType([T.StructField("tree", T.IntegerType()),
-                             T.StructField("nodes", T.IntegerType()),
-                             T.StructField("depth", T.IntegerType())])
-
 
 class ModelRun:
     """Baseline and tuned direction models of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  baseline: BoostSettings = BoostSettings(), grid: dict = search.GRID,
-                 order: str = "symbol", parallelism: int = 8):
+                 order: str = "symbol"):
         self.spark = spark
         self.data = ModelData(spark, data_dir, order=order)
         self.baseline_settings = baseline
         self.grid = grid
-        self.parallelism = parallelism
         self.key = registry.fingerprint(spark, data_dir, MODEL_INPUTS, order)
 
-    def _saved_model(self, name: str, settings: BoostSettings) -> str:
-        """Fit and save a model once per inputs and settings; return its path."""
+    def saved(self, name: str, settings, write) -> str:
+        """Path of a result that ``write(path)`` makes once per inputs and settings."""
         tag = registry.fingerprint(self.spark, self.data.data_dir, (), repr(settings))
-        path = registry.entry_path(self.spark, self.key, f"{name}-{tag}")
-
-        def write(tmp: str) -> None:
-            boosting.save(boosting.fit(self.data.train, settings), tmp)
+        return registry.publish(self.spark, registry.entry_path(self.spark, self.key, f"{name}-{tag}"), write)
 
-        return registry.publish(self.spark, path, write)
+    def _model(self, name: str, settings: BoostSettings) -> DataFrame:
+        """Node table of a saved model, fitted on the training rows if it is new."""
+        return self.spark.read.parquet(
+            self.saved(name, settings, lambda path: boosting.fit(self.data.train, settings).write.parquet(path)))
 
     @classmethod
     def get(cls, spark: SparkSession, data_dir: str, **kw) -> ModelRun:
@@ -60,18 +53,9 @@ class ModelRun:
             _RUNS[key] = cls(spark, data_dir, **kw)
         return _RUNS[key]
 
-    # -- baseline -------------------------------------------------------------
-    @cached_property
-    def baseline_path(self) -> str:
-        return self._saved_model("baseline", self.baseline_settings)
-
-    @cached_property
-    def baseline(self):
-        return boosting.load(self.baseline_path)
-
     @cached_property
     def baseline_nodes(self) -> DataFrame:
-        return boosting.node_table(self.spark, self.baseline_path).checkpoint()
+        return self._model("baseline", self.baseline_settings)
 
     # -- search and tuned model -------------------------------------------------
     @cached_property
@@ -81,40 +65,26 @@ class ModelRun:
     @cached_property
     def search_result(self) -> tuple[DataFrame, DataFrame]:
         """Per-fold scores and ranked settings, computed once per inputs and grid."""
-        tag = registry.fingerprint(self.spark, self.data.data_dir, (), repr(self.grid))
-        path = registry.entry_path(self.spark, self.key, f"search-{tag}")
-
-        def write(tmp: str) -> None:
+        def write(path: str) -> None:
             folds = self.data.folds.select("fold", "symbol", "date", "role")
-            scores, ranked = search.search(self.data.train, folds, self.settings,
-                                           parallelism=self.parallelism)
-            scores.write.parquet(f"{tmp}/scores")
-            ranked.write.parquet(f"{tmp}/ranked")
+            scores, ranked = search.search(self.data.train, folds, self.settings)
+            scores.write.parquet(f"{path}/scores")
+            ranked.write.parquet(f"{path}/ranked")
 
-        registry.publish(self.spark, path, write)
-        read = self.spark.read
+        path, read = self.saved("search", self.grid, write), self.spark.read
         return read.parquet(f"{path}/scores"), read.parquet(f"{path}/ranked")
 
     @cached_property
     def tuned_settings(self) -> BoostSettings:
         return search.best_settings(self.search_result[1], self.settings)
 
-    @cached_property
-    def tuned_path(self) -> str:
-        return self._saved_model("tuned", self.tuned_settings)
-
-    @cached_property
-    def tuned(self):
-        return boosting.load(self.tuned_path)
-
     @cached_property
     def tuned_nodes(self) -> DataFrame:
-        return boosting.node_table(self.spark, self.tuned_path).checkpoint()
+        return self._model("tuned", self.tuned_settings)
 
     # -- outputs -----------------------------------------------------------------
     def predictions(self, which: str = "baseline") -> DataFrame:
-        model = self.baseline if which == "baseline" else self.tuned
-        scored = boosting.predict(model, self.data.test)
+        scored = boosting.predict(self.nodes(which), self.data.test)
         return scored.select("symbol", "date", "label", "probability", "prediction")
 
     def nodes(self, which: str) -> DataFrame:
@@ -160,7 +130,7 @@ def feature_importance_of(nodes: DataFrame, model: str,
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline model on the training rows; one row per tree."""
     run = ModelRun.get(spark, data_dir)
-    return spark.createDataFrame(boosting.tree_shapes(run.baseline), SHAPE_SCHEMA)
+    return boosting.tree_shapes(run.baseline_nodes)
 
 
 def predict_direction(spark: SparkSession, data_dir: str, which: str = "baseline") -> DataFrame:
@@ -170,14 +140,14 @@ def predict_direction(spark: SparkSession, data_dir: str, which: str = "baseline
 
 def tree_nodes(spark: SparkSession, data_dir: str, which: str = "baseline") -> DataFrame:
     """Node table of every tree of a fitted model."""
-    return ModelRun.get(spark, data_dir).nodes(which)
+    return ModelRun.get(spark, data_dir).nodes(which).drop("level")
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All settings with mean expanding-fold accuracy and rank; refits the best."""
     run = ModelRun.get(spark, data_dir)
     ranked = run.search_result[1]
-    _ = run.tuned_path
+    _ = run.tuned_nodes
     return ranked.select("setting", "feature_sampling", "rate", "depth", "trees",
                          "row_sampling", "cv_accuracy", "rank")
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import bars, joins, series
 from stockpulse.plans import market
-from stockpulse.plans.context import MarketData
+from stockpulse.plans.context import STUDY_END, STUDY_START, MarketData
+from stockpulse.session import drop_work, save_work, work_path
+from stockpulse.sources import bar_files, sinks
 
 
 def build_daily_bars(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -15,6 +19,33 @@ def build_daily_bars(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Dat
     return bars.daily_bars(MarketData(spark, data_dir).trades, tz)
 
 
+def save_trade_bar_files(spark: SparkSession, data_dir: str, symbols=None, start: date = STUDY_START,
+                         end: date = STUDY_END, path: str | None = None) -> DataFrame:
+    """One CSV file of daily trade bars per requested symbol, and a report of what was saved.
+
+    ``symbols`` are matched exactly; by default all listed stocks and funds.
+    Bars are those with ``start <= date < end``. An earlier file of a symbol
+    with bars is replaced; one without bars is reported as ``no_data``.
+    """
+    data, path = MarketData(spark, data_dir), path or work_path(spark, "trade-bars")
+    wanted = (data.listings.select("symbol").union(data.fund_symbols) if symbols is None else
+              spark.createDataFrame([(s,) for s in symbols], "symbol string")).distinct()
+    # A day's edge in the session time zone, UTC: trades of other days are not read.
+    in_range = data.trades.where((F.col("trade_time") >= F.lit(start)) & (F.col("trade_time") < F.lit(end)))
+    built, at_built = save_work(bars.daily_bars(in_range.join(wanted, "symbol", "left_semi")), "trade-bars")
+    header = [c.capitalize() for c in bar_files.CELL_ORDER]
+    sinks.write_named_files(built.select("symbol", *[F.col(c).alias(c) for c in header]), path, "symbol", "Date", header)
+    saved = built.groupBy("symbol").agg(
+        F.count("*").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.sum("volume").alias("volume"))
+    report, _ = save_work(wanted.join(saved, "symbol", "left").select(
+        "symbol", F.when(F.col("bars").isNull(), "no_data").otherwise("saved").alias("status"),
+        F.coalesce("bars", F.lit(0)).alias("bars"), "first_date", "last_date",
+        F.coalesce("volume", F.lit(0)).alias("volume")), "trade-bar-report")
+    drop_work(spark, at_built)
+    return report
+
+
 def trade_bar_corr_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market correlation and beta of every traded stock, on trade-built bars."""
     data = MarketData(spark, data_dir)
@@ -24,8 +55,9 @@ def trade_bar_corr_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     market = (built.join(F.broadcast(market_symbol), "symbol", "left_semi")
               .select("date", F.col("ret").alias("market_ret")))
     stocks = built.join(F.broadcast(data.fund_symbols), "symbol", "left_anti")
-    # Trade-built benchmark rows are at most one per trading day of the fund.
-    rows = joins.join_market(stocks, market, bound=data.rows_of("trades"))
+    # One row per trading day, however many trades a day has.
+    market, _ = save_work(market, "trade-market")
+    rows = joins.join_market(stocks, market)
     stats = series.rolling_stats("ret", "market_ret")
     return rows.select("symbol", "date", "ret", "market_ret",
                        (F.col("ret") - F.col("market_ret")).alias("excess_ret"),

@@ -41,6 +41,19 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def replace_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the one data file of ``folder`` to ``target``, replacing it in one step."""
+    fs, hfolder = _fs(spark, folder)
+    source, = (s.getPath() for s in fs.listStatus(hfolder) if s.getPath().getName().startswith("part-"))
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    hpath = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target))
+    fs.mkdirs(hpath.getParent())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), conf).rename(fs.makeQualified(source), hpath, options)
+
+
 @cache
 def source_digest() -> str:
     """Hash of the package's own source files."""

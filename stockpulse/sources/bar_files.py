@@ -11,10 +11,16 @@ silently.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions import cells
+from stockpulse.schemas import BAR_LINES
 
 NUMBER_CELLS = ["close", "high", "low", "open"]
 CELL_ORDER = ["date", "close", "high", "low", "open", "volume"]
@@ -59,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def numbered_bars(lines: DataFrame) -> DataFrame:
+def bars_of(classified: DataFrame) -> DataFrame:
     """Typed daily bars with ``line_no``, the line that each was read from.
 
     Among the accepted lines of one symbol and day the highest line number
@@ -67,52 +73,64 @@ def numbered_bars(lines: DataFrame) -> DataFrame:
     verbatim repeats collapse. The aggregation is map-side combined, so a file
     with many repeated lines does not swamp one task.
     """
-    data = classify_lines(lines).where(F.col("kind") == "data")
     # One max_by per column keyed on the integer line number keeps the
     # aggregation buffer fixed-width, so Spark runs it as a hash aggregate.
     # Lines sharing a line number are verbatim copies, so the picks agree.
     latest = [F.max_by(F.col(f"{c}_value"), F.col("line_no")).alias(c)
               for c in ("open", "high", "low", "close", "volume")]
-    return data.groupBy("symbol", F.col("day").alias("date")).agg(
+    return classified.where(F.col("kind") == "data").groupBy("symbol", F.col("day").alias("date")).agg(
         *latest, F.max("line_no").alias("line_no"))
 
 
+def numbered_bars(lines: DataFrame) -> DataFrame:
+    """``bars_of`` raw lines."""
+    return bars_of(classify_lines(lines))
+
+
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Typed daily bars, one per symbol and date."""
     return numbered_bars(lines).drop("line_no")
 
 
-def bar_line_rejects(lines: DataFrame) -> DataFrame:
+def rejects_of(classified: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct rejected line with its reason and text."""
     raw = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in CELL_ORDER])
-    rejected = classify_lines(lines).where(F.col("kind") == "reject")
-    return (rejected.groupBy("file_name", "line_no")
+    return (classified.where(F.col("kind") == "reject").groupBy("file_name", "line_no")
             .agg(F.first("reason").alias("reason"), F.first(raw).alias("raw_line")))
 
 
+def bar_line_rejects(lines: DataFrame) -> DataFrame:
+    """``rejects_of`` raw lines."""
+    return rejects_of(classify_lines(lines))
+
+
 def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of vendor ``SYMBOL.csv`` files into the raw-line layout.
 
-    Each file is read whole (one symbol's daily history is small and bounded
-    by the calendar), split into lines and numbered after the header, so the
-    same parser and quarantine serve files and the line table alike. Cells
-    are bound by the header's column names, never by position.
+    Each file is read whole (one symbol's daily history is bounded by the
+    calendar) and cut into records, which keep their place after the header as
+    ``line_no``. Cells may be quoted and then hold commas, quotes (doubled) and
+    line breaks. Columns are known by their names in the header, whatever their
+    order; a file that lacks one fails, and an empty file has no lines.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.split(F.regexp_replace("value", r"\r\n?", "\n"), "\n").alias("lines")))
-    lines = files.select(
-        "file_name",
-        F.split(F.lower(F.get("lines", 0)), ",").alias("names"),
-        F.posexplode("lines").alias("idx", "text"))
-    body = lines.where((F.col("idx") > 0) & (F.col("text") != ""))
-    cell_list = F.split(F.col("text"), ",", -1)
-
-    def cell(name: str):
-        pos = F.array_position("names", name).cast("int")
-        return F.when(pos > 0, F.get(cell_list, pos - 1)).otherwise(
-            F.raise_error(F.concat(F.lit(f"vendor file lacks column '{name}': "),
-                                   F.col("file_name"))))
-
-    return body.select("file_name", F.col("idx").cast("int").alias("line_no"),
-                       *[cell(c).cast("string").alias(c) for c in CELL_ORDER])
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch["file_name"].to_pylist(), batch["value"].to_pylist()):
+                found = list(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
+                if not found:
+                    continue
+                header = [cell.strip().lower() for cell in found[0]]
+                missing = [c for c in CELL_ORDER if c not in header]
+                if missing:
+                    raise ValueError(f"{name} lacks the columns {missing}")
+                lines = [(n, cells) for n, cells in enumerate(found[1:], 1) if cells]
+                places = {c: header.index(c) for c in CELL_ORDER}
+                yield pa.record_batch({
+                    "file_name": pa.array([name] * len(lines), pa.string()),
+                    "line_no": pa.array([n for n, _ in lines], pa.int32()),
+                    **{c: pa.array([cells[at] if at < len(cells) else None for _, cells in lines], pa.string())
+                       for c, at in places.items()}})
+
+    files = spark.read.option("pathGlobFilter", "*.csv").text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), "value")
+    return files.mapInArrow(records, BAR_LINES)

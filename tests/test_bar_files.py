@@ -101,6 +101,23 @@ def test_vendor_csv_folder_binds_columns_by_name(spark, tmp_path):
     assert (bars["BBB"]["open"], bars["BBB"]["close"]) == (20.0, 21.0)
 
 
+def test_vendor_csv_cells_may_hold_commas_quotes_and_line_breaks(spark, tmp_path):
+    # Made-up cells; the quoted date is still read, the others are quarantined whole.
+    (tmp_path / "AB.A.csv").write_text(
+        "\ufeffVolume,Date,Close,High,Low,Open\r\n"
+        '5,"2025-04-01",1,1,1,1\r\n'
+        '5,2025-04-02,"1,5",1,1,1\r\n'
+        '5,2025-04-03,"a ""b""\nc",1,1,1\r\n'
+        "6,2025-04-01,2,1,1,1\r\n", newline="")
+    (tmp_path / "EMPTY.csv").write_text("")
+    (tmp_path / "HEADER.csv").write_text("Date,Close,High,Low,Open,Volume\n")
+    raw = bar_files.read_vendor_csv(spark, str(tmp_path))
+    assert [(b["symbol"], b["close"], b["volume"]) for b in rows_of(bar_files.parse_bar_lines(raw))] == [("AB.A", 2.0, 6)]
+    assert [tuple(r.values()) for r in rows_of(bar_files.bar_line_rejects(raw), "line_no")] == [
+        ("AB.A.csv", 2, "bad_number", "2025-04-02,1,5,1,1,1,5"),
+        ("AB.A.csv", 3, "bad_number", '2025-04-03,a "b"\nc,1,1,1,5')]
+
+
 def test_vendor_csv_missing_column_fails(spark, tmp_path):
     (tmp_path / "CCC.csv").write_text("Date,Close,High,Low,Open\n2025-04-01,1,1,1,1\n")
     raw = bar_files.read_vendor_csv(spark, str(tmp_path))

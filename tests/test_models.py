@@ -8,11 +8,11 @@ from math import factorial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse.operators import attribution, boosting, search
 from stockpulse.plans.models import feature_importance_of
 from stockpulse.schemas import FEATURE_COLUMNS
-from stockpulse.session import work_path
 
 
 def brute_force_shap(arrays, x_row):
@@ -57,26 +57,23 @@ def planted(spark):
     pdf["symbol_id"] = rng.integers(0, 5, n)
     pdf["label"] = (pdf["ret_lag1"] > 0).astype(int)
     pdf["symbol"] = "S" + pdf["symbol_id"].astype(str)
-    pdf["date"] = pd.Timestamp("2025-01-01").date()
+    pdf["date"] = pd.date_range("2025-01-01", periods=n).date
     rows = spark.createDataFrame(pdf)
     settings = boosting.BoostSettings(trees=8, depth=3, rate=0.3)
-    model = boosting.fit(rows, settings)
-    path = boosting.save(model, work_path(spark, "test-model"))
-    nodes = boosting.node_table(spark, path)
-    return rows, pdf, model, nodes, settings
+    return rows, pdf, boosting.fit(rows, settings), settings
 
 
 def test_planted_signal_is_learned(planted):
-    rows, pdf, model, nodes, settings = planted
-    preds = boosting.predict(model, rows).toPandas()
+    rows, pdf, nodes, settings = planted
+    preds = boosting.predict(nodes, rows).toPandas()
     accuracy = (preds["prediction"] == preds["label"]).mean()
     assert accuracy > max(pdf["label"].mean(), 1 - pdf["label"].mean()) + 0.2
-    assert len(boosting.tree_shapes(model)) == 8
-    assert all(depth <= 3 and n <= 15 for _, n, depth in boosting.tree_shapes(model))
+    shapes = boosting.tree_shapes(nodes).collect()
+    assert len(shapes) == 8 and all(s["depth"] <= 3 and s["nodes"] <= 15 for s in shapes)
 
 
 def test_node_table_laws(planted, spark):
-    rows, pdf, model, nodes, settings = planted
+    rows, pdf, nodes, settings = planted
     table = nodes.toPandas()
     inner = table[table["left"].notna()]
     by_key = table.set_index(["tree", "node"])
@@ -91,7 +88,7 @@ def test_node_table_laws(planted, spark):
 
 
 def test_importance_ranks_the_planted_feature_first(planted):
-    rows, pdf, model, nodes, settings = planted
+    rows, pdf, nodes, settings = planted
     imp = feature_importance_of(nodes, "m").toPandas().sort_values("rank")
     assert imp.iloc[0]["feature"] == "ret_lag1"
     assert imp["importance"].sum() == pytest.approx(1.0)
@@ -99,10 +96,10 @@ def test_importance_ranks_the_planted_feature_first(planted):
 
 
 def test_attributions_add_up_and_match_brute_force(planted, spark):
-    rows, pdf, model, nodes, settings = planted
+    rows, pdf, nodes, settings = planted
     arrays = boosting.collect_arrays(nodes)
     x = pdf[FEATURE_COLUMNS].to_numpy(float)
-    probability = boosting.predict(model, rows).toPandas()["probability"].to_numpy()
+    probability = boosting.predict(nodes, rows).toPandas()["probability"].to_numpy()
     log_odds = arrays.log_odds(x)
     assert np.abs(1 / (1 + np.exp(-log_odds)) - probability).max() < 1e-9
     phi = attribution.shap_matrix(arrays, x[:40])
@@ -118,7 +115,7 @@ def test_attributions_add_up_and_match_brute_force(planted, spark):
 
 
 def test_truncated_ensembles_equal_shorter_fits(planted, spark):
-    rows, pdf, model, nodes, settings = planted
+    rows, pdf, nodes, settings = planted
     short = boosting.fit(rows, boosting.BoostSettings(trees=4, depth=3, rate=0.3))
     x = pdf[FEATURE_COLUMNS].to_numpy(float)
     full = boosting.collect_arrays(nodes)
@@ -127,6 +124,34 @@ def test_truncated_ensembles_equal_shorter_fits(planted, spark):
     assert np.abs(p_short - p_trunc).max() < 1e-9
 
 
+def test_fits_depend_on_neither_partitions_nor_order(planted, monkeypatch):
+    rows, pdf, nodes, settings = planted
+    order = ["tree", "node"]
+    expected = nodes.orderBy(*order).collect()
+    # Four tasks share their sums in a barrier stage.
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 150)
+    again = boosting.fit(rows.orderBy(F.rand(3)).repartition(5), settings)
+    assert again.orderBy(*order).collect() == expected
+
+
+def test_scores_after_each_tree_are_those_of_shorter_models(planted):
+    rows, pdf, nodes, settings = planted
+    blocks = rows.withColumn("block", F.when(F.month("date") < 8, -1).when(F.month("date") < 10, 0).otherwise(1))
+    models = boosting.fit_folds(blocks, [0, 1], settings)
+    scores = {(r["fit"], r["trees"]): r for r in boosting.score_folds(
+        blocks, [boosting.Fit(0, settings, 0), boosting.Fit(1, settings, 1)]).collect()}
+    assert len(scores) == 16
+    for fold in (0, 1):
+        test = blocks.where(F.col("block") == fold).toPandas()
+        arrays = boosting.collect_arrays(models.where(F.col("fit") == fold))
+        for trees in (1, 5, 8):
+            odds = arrays.log_odds(test[FEATURE_COLUMNS].to_numpy(float), trees)
+            up = np.where(test["label"] == 1, odds, -odds)
+            got = scores[fold, trees]
+            assert (got["rows"], got["correct"]) == (len(test), ((odds > 0) == (test["label"] == 1)).sum())
+            assert got["log_loss"] == pytest.approx(np.log1p(np.exp(-up)).sum())
+
+
 def test_grid_settings_order_and_ranking(spark):
     settings = search.grid_settings()
     assert len(settings) == 108

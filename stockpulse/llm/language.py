@@ -13,15 +13,14 @@ import re
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.tables import small_side
 from stockpulse.session import drop_work, save_work
 
-#: A dictionary takes up to ``SAMPLES`` documents of a language and so much of each.
-SAMPLES, SAMPLE_CHARS, DICTIONARY_BYTES = 128, 1000, 64_000
+#: A dictionary takes words from up to ``SAMPLES`` documents of a language, at most so many of each.
+SAMPLES, SAMPLE_WORDS, DICTIONARY_BYTES = 128, 200, 64_000
 BLOCK_BYTES, LEVEL = 16_384, 6
 #: Share of a text's size by which the best language must win to be sure.
 MARGIN = 0.01
@@ -33,7 +32,9 @@ def learn_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str =
     """Sample a dictionary for every non-null language of ``docs``.
 
     The sample is bounded: a document's id falls in one of ``SAMPLES`` slots,
-    and each slot takes the document of smallest hash. Copies count once.
+    and each slot takes the document of smallest hash. Copies count once. Every
+    document gives words from all over its text, up to an equal share of the
+    dictionary.
     """
     spark = docs.sparkSession
     named = docs.where(F.col(lang_col).isNotNull()).select(
@@ -41,17 +42,29 @@ def learn_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str =
     drawn, at_drawn = save_work(
         named.groupBy("lang", F.pmod("draw", F.lit(SAMPLES)).alias("slot")).agg(F.min("draw").alias("draw"))
         .select("lang", "draw"), "draws")
-    rows = named.join(small_side(drawn), ["lang", "draw"], "left_semi").where(F.length("text") > 0).select(
-        "lang", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).distinct().collect()
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    step = F.ceil(F.size("words") / SAMPLE_WORDS)
+    rows = named.join(small_side(drawn), ["lang", "draw"], "left_semi").select("lang", words.alias("words")).where(
+        F.size("words") > 0).select("lang", F.filter("words", lambda word, i: i % step == 0).alias("words")).distinct().collect()
     drop_work(spark, at_drawn)
-    texts: dict[str, list[str]] = {}
-    for lang, text in rows:
-        texts.setdefault(lang, []).append(text)
-    return {lang: " ".join(_WORD.findall(" ".join(sorted(texts[lang])))).encode()[:DICTIONARY_BYTES]
+    texts: dict[str, list[list[str]]] = {}
+    for lang, spread in rows:
+        texts.setdefault(lang, []).append(spread)
+    return {lang: b" ".join(_thinned(spread, DICTIONARY_BYTES // len(texts[lang])) for spread in sorted(texts[lang]))
             for lang in sorted(texts)}
 
 
-def _encoder(dictionary: bytes) -> zstandard.ZstdCompressor:
+def _thinned(words: list[str], size: int) -> bytes:
+    """Every n-th word, so that they take up less than ``size`` bytes."""
+    step = 1
+    while len(text := " ".join(words[::step]).encode()) >= size and step < len(words):
+        step += 1
+    return text
+
+
+def _encoder(dictionary: bytes):
+    """Compressor that knows a dictionary."""
+    import zstandard
     # Matches of three bytes count: words differ by language in short parts.
     settings = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, min_match=3, dict_size=len(dictionary), source_size=BLOCK_BYTES, write_content_size=0)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.positions import running_total
@@ -90,14 +90,26 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return result, schedule.drop("start")
 
 
-def _slots(targets: DataFrame, slots: int) -> DataFrame:
-    """The source (by where its share begins) and block of every slot."""
+def golden_step(slots: int) -> int:
+    """Step of about the golden ratio of ``slots`` that meets every slot's point once."""
     step = max(1, round(slots * (5 ** 0.5 - 1) / 2))
     while math.gcd(step, slots) > 1:
         step += 1
+    return step
+
+
+def point_of(slot: str, step: int, slots: int) -> Column:
+    """``slot * step mod slots``, in decimals: the product passes a long from about four billion slots on."""
+    whole = lambda c: c.cast("decimal(18,0)")
+    return (whole(F.col(slot)) * whole(F.lit(step)) % whole(F.lit(slots))).cast("long")
+
+
+def _slots(targets: DataFrame, slots: int) -> DataFrame:
+    """The source (by where its share begins) and block of every slot."""
+    step = golden_step(slots)
     width = max(1, -(-slots // BINS))
     points = targets.sparkSession.range(slots).select(
-        F.col("id").alias("slot"), (F.col("id") * step % max(slots, 1)).alias("point")).withColumn(
+        F.col("id").alias("slot"), point_of("id", step, max(slots, 1)).alias("point")).withColumn(
         "bin", F.floor(F.col("point") / width))
     shares = targets.where("blocks > 0").select("begins", "blocks", F.explode(F.sequence(
         F.floor(F.col("begins") / width), F.floor((F.col("begins") + F.col("blocks") - 1) / width))).alias("bin"))

@@ -232,7 +232,10 @@ def _hub_links(crowd: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFra
 
 def _off_hub_pairs(near: DataFrame, reach: DataFrame, percent: int) -> DataFrame:
     """Pairs around a hub that the hub doesn't connect, if they could be similar."""
-    members = near.where("node != hub").join(reach, "node").withColumn("outside", F.col("reach") - F.col("inside"))
+    # A set with too many shingles of its own is similar to none, so pages that
+    # fill in one template drop out here instead of meeting each other.
+    able = reach.where(100 * F.col("reach") >= percent * F.col("n"))
+    members = near.where("node != hub").join(able, "node").withColumn("outside", F.col("reach") - F.col("inside"))
     loose = members.where("not linked").select(
         "hub", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("n", "inside", "outside", "parts")))
     # Two sets have no more in common than the smaller part within the hub and

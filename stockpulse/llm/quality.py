@@ -30,8 +30,8 @@ from stockpulse.llm.text import chunks, mix
 from stockpulse.session import drop_work, save_work
 
 ORDER, BITS = 4, 21
-#: Trusted documents a language needs for a limit of its own.
-LEAST_TRUSTED = 20
+#: Trusted documents of a language that weigh as much as all others in its limit.
+EVEN_TRUSTED = 5
 #: Bytes of text scored at a time, and bytes that look up their n-grams together.
 PIECE_BYTES, GROUP_BYTES = 1 << 20, 1 << 25
 
@@ -296,11 +296,13 @@ def judge(docs: DataFrame, trusted: DataFrame, name: str = "quality", text_col:
     columns. A language's ``limit`` is the ``quantile`` of the perplexities of
     its trusted documents, each read as if it had not been learned from; a null
     language is one of its own. A document is kept unless its perplexity is
-    above the limit. With fewer than ``LEAST_TRUSTED`` trusted documents, a
-    language's limit comes from all trusted documents, each read as if its
-    language were unknown, since good text in a language that the model hardly
-    knows reads like that. Null and empty texts have no perplexity and aren't
-    kept. All rows and other columns stay.
+    above the limit. The fewer trusted documents a language has, the more its
+    limit leans on that of all trusted documents, each read as if its language
+    were unknown, since good text in a language that the model hardly knows
+    reads like that; with ``n`` of them, its own limit weighs ``n / (n +
+    EVEN_TRUSTED)`` on a log scale. Null and empty texts have no perplexity and
+    aren't kept. If nothing is trusted, every text that isn't empty is kept. All
+    rows and other columns stay.
     """
     spark = docs.sparkSession
     model = train(trusted, text_col, lang_col)
@@ -318,9 +320,9 @@ def judge(docs: DataFrame, trusted: DataFrame, name: str = "quality", text_col:
         trusted.select(F.col(lang_col).alias("limit_lang"), text_key.alias("text_key"))
         .join(small_side(known), "text_key").select("limit_lang", "left_out", "foreign"), "trusted")
     highest = lambda reading: F.percentile_approx(reading, quantile, 10_000).alias("limit")
-    overall = F.lit(read.agg(highest("foreign")).first().limit)
-    limits, _ = save_work(read.groupBy("limit_lang").agg(highest("left_out"), F.count("*").alias("n")).where(
-        F.col("n") >= LEAST_TRUSTED).select("limit_lang", "limit"), "limits")
+    overall, share = F.lit(read.agg(highest("foreign")).first().limit), F.col("n") / (F.col("n") + EVEN_TRUSTED)
+    limits, _ = save_work(read.groupBy("limit_lang").agg(highest("left_out"), F.count("*").alias("n")).select(
+        "limit_lang", (F.pow("limit", share) * F.pow(overall, 1 - share)).alias("limit")), "limits")
     drop_work(spark, at_read)
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c != name]
     key, p, limit = free_name(docs, "text_key"), F.col("s.perplexity"), F.coalesce("l.limit", overall)

@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse.llm import (components, decontamination, language, licenses, mixing, near_duplicates, quality,
                             search, sharding, toxicity, warc)
@@ -77,6 +78,46 @@ def test_near_duplicates_of_rows_without_id_and_of_no_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    """Pages share most of their words with all others, but too few to be near copies."""
+    rng, template, pairs = random.Random(8), sentence(random.Random(7), 150), []
+    monkeypatch.setattr(near_duplicates, "_estimated", lambda found, *rest: pairs.append(found.count()) or found)
+    for n in (200, 400):
+        texts = [f"{template} {sentence(rng, 50, 10**6)}" for _ in range(n)]
+        found = near_duplicates.near_duplicates(documents(spark, texts + texts[:1])).collect()
+        assert sum(not r.kept for r in found) == 1
+    # Pairs from short lists, then pairs around hubs, of 200 and of 400 pages.
+    assert pairs[1::2] == [0, 0] and pairs[2] <= 2 * pairs[0]
+
+
+def test_slots_stay_exact_beyond_a_long(spark):
+    """The slots of a mix of tens of trillions of words, near their end."""
+    slots, ids = 9_000_000_001, [0, 1, 8_999_999_999, 9_000_000_000]
+    step = mixing.golden_step(slots)
+    points = spark.createDataFrame([(i,) for i in ids], "id long").select(mixing.point_of("id", step, slots).alias("p"))
+    assert [r.p for r in points.collect()] == [i * step % slots for i in ids]
+
+
+def test_dictionaries_take_words_from_all_over_every_text(spark):
+    texts = [" ".join(f"{a}{b}{c}" for b in "abcdefghij" for c in "klmnopqrst") + f" last{a}" for a in "uvwxyz"]
+    learned = language.learn_dictionaries(documents(spark, texts).withColumn("lang", F.lit("en")))["en"].decode().split()
+    for a in "uvwxyz":
+        mine = [w for w in learned if w[0] == a]
+        assert mine[0] == f"{a}ak" and mine[-1] > f"{a}j" and len(mine) > 40
+
+
+def test_the_limit_of_a_language_moves_smoothly_with_its_trusted_documents(spark):
+    rng = random.Random(9)
+    text = lambda kind: " ".join(rng.choice(kind) for _ in range(60))
+    many, few = "the cat sat on a mat and slept".split(), "der hund lief in den wald hinein".split()
+    limits = []
+    for n in (1, 19, 20, 21):
+        rows = [(i, text(many), "en") for i in range(60)] + [(100 + i, text(few), "de") for i in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        limits.append(quality.judge(docs, docs).where("lang = 'de'").first().quality.limit)
+    assert limits[0] > limits[1] and abs(limits[1] - limits[2]) < 0.2 * limits[1] and abs(limits[2] - limits[3]) < 0.2 * limits[2]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (7, 7)], "a long, b long")
     got = dict(components.connected_components(links).collect())

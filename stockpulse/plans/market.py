@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators import joins, series
@@ -127,6 +127,51 @@ def clean_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_clean_table(spark, data_dir, f"{base}/clean", f"{base}/rejects")
 
 
+def audit_bars(spark: SparkSession, data_dir: str, max_move: float = 0.5) -> DataFrame:
+    """Suspicious bars: missing days, missing or impossible values, and jumps, one row per problem."""
+    return bar_problems(MarketData(spark, data_dir), max_move)
+
+
+def bar_problems(data: MarketData, max_move: float = 0.5) -> DataFrame:
+    """``audit_bars`` of open tables."""
+    o, h, l, c, v = (F.col(name) for name in ("open", "high", "low", "close", "volume"))
+    found = {
+        "missing_value": o.isNull() | h.isNull() | l.isNull() | c.isNull() | v.isNull(),
+        "not_positive": F.coalesce(F.least(o, h, l, c) <= 0, F.lit(False)) | (v < 0),
+        "outside_range": F.coalesce(h < l, F.lit(False)) | F.coalesce(F.greatest(o, c) > h, F.lit(False)) | (
+            F.least(o, c) < l),
+        "jump": F.abs("ret") > max_move,
+    }
+    problems = data.returns.select("symbol", "date", F.explode(F.array_compact(F.array(*[
+        F.when(test, name) for name, test in found.items()]))).alias("problem"))
+    # Every day between a symbol's first and last bar that the market fund traded on.
+    spans = data.bars.groupBy("symbol").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    missing = spans.join(data.market.select("date"), "date", "left_semi").join(
+        data.bars.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    return problems.unionByName(missing.select("symbol", "date", F.lit("missing_day").alias("problem")))
+
+
+def match_sector_funds(spark: SparkSession, data_dir: str, least_days: int = 30) -> DataFrame:
+    """How closely each stock moves with each sector fund, the closest first."""
+    data = MarketData(spark, data_dir)
+    listed = data.lookup.select("symbol", F.col("sector_symbol").alias("own"))
+    stocks = data.returns.join(listed, "symbol")
+    # A dozen funds: each stock row meets the fund rows of its date.
+    together = joins.join_market(
+        stocks.select("symbol", "date", "ret"), data.sectors.where("sector_ret is not null"),
+        data.rows_of("fund_bar_lines")).where("ret is not null")
+    x, y = F.col("ret"), F.col("sector_ret")
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (F.count("*") >= least_days)
+    moves = together.groupBy("symbol", "sector_symbol").agg(
+        F.count("*").alias("days"), F.when(varies, F.corr(x, y)).alias("corr"))
+    funds = [F.lit(r[0]) for r in data.sectors.select("sector_symbol").distinct().collect()]
+    pairs = stocks.select("symbol", "own").distinct().withColumn("sector_symbol", F.explode(F.array(*funds)))
+    closest = Window.partitionBy("symbol").orderBy(F.desc_nulls_last("corr"), "sector_symbol")
+    return pairs.join(moves, ["symbol", "sector_symbol"], "left").select(
+        "symbol", F.col("sector_symbol").alias("fund_symbol"), F.coalesce("days", F.lit(0)).alias("days"), "corr",
+        F.row_number().over(closest).alias("rank"), F.coalesce(F.col("own") == F.col("sector_symbol"), F.lit(False)).alias("listed"))
+
+
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """20- and 50-row moving averages of every series' close."""
     bars = MarketData(spark, data_dir).bars

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from stockpulse import registry
 from stockpulse.operators import attribution, boosting, metrics, search
 from stockpulse.operators.boosting import BoostSettings
+from stockpulse.plans import news
 from stockpulse.plans.modeling import ModelData
 from stockpulse.schemas import FEATURE_COLUMNS
+from stockpulse.session import work_path
 
 # Input tables the model data is derived from.
 MODEL_INPUTS = ("bar_lines", "fund_bar_lines", "funds", "listings", "news_responses")
@@ -190,6 +192,31 @@ def baseline_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap_summary(spark, data_dir, "baseline")
 
 
+def explain_from_master(master: DataFrame, path: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """Train on a saved master table and explain every test prediction in one row.
+
+    Saves the ``model``, its ranked ``importance`` and the test ``report`` under ``path``.
+    """
+    spark = master.sparkSession
+    data = ModelData(spark, "")
+    data.master = master
+    boosting.fit(data.train, settings).write.mode("overwrite").parquet(f"{path}/model")
+    nodes = spark.read.parquet(f"{path}/model")
+    predicted = boosting.predict(nodes, data.test).select("symbol", "date", "label", "probability", "prediction")
+    feature_importance_of(nodes, "baseline").write.mode("overwrite").parquet(f"{path}/importance")
+    metrics.classification_report(predicted, with_accuracy=True).write.mode("overwrite").parquet(f"{path}/report")
+    parts = attribution.explain(data.test, boosting.collect_arrays(nodes)).groupBy("symbol", "date").agg(
+        F.first("base_value").alias("base_value"),
+        *[F.max(F.when(F.col("feature") == c, F.col("shap"))).alias(f"shap_{c}") for c in FEATURE_COLUMNS])
+    return predicted.join(parts, ["symbol", "date"])
+
+
+def explain_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test prediction of the baseline model with its parts, from the saved master table."""
+    base = work_path(spark, "explained")
+    return explain_from_master(news.master_dataset(spark, data_dir, f"{base}/master"), base)
+
+
 def shap_summary(spark: SparkSession, data_dir: str, which: str = "tuned") -> DataFrame:
     """Features ranked by mean absolute contribution over the test rows."""
     shap = shap_values(spark, data_dir, which)

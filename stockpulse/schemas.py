@@ -39,6 +39,8 @@ TRADES = _schema(
 NEWS_RESPONSES = _schema(
     "response_id bigint, symbol string, query_from string, query_to string, "
     "requested_at timestamp, status int, body string")
+ARTICLE_LABELS = _schema(
+    "label_id bigint, article_id bigint, annotator string, label string, labelled_at timestamp")
 
 INPUT_SCHEMAS = {
     "funds": FUNDS,
@@ -47,6 +49,7 @@ INPUT_SCHEMAS = {
     "listings": LISTINGS,
     "trades": TRADES,
     "news_responses": NEWS_RESPONSES,
+    "article_labels": ARTICLE_LABELS,
 }
 
 # One element of a news-service response body.

@@ -5,7 +5,9 @@ the two together are a piece of the vocabulary: the pair with the highest
 score first, of equal ones the leftmost. An agenda holds the pairs in that
 order; a merge adds the pairs that the new symbol makes with its neighbours.
 No piece has a space after another character, so words are encoded on their
-own, each once while a worker remembers it.
+own, each once while a worker remembers it. Short words that are new to a
+worker go through their agendas in step: each round merges the best pair of
+every word, on numpy arrays.
 
 The vocabulary, the normalisation of texts and the reference results come from
 the ``sentencepiece`` library, which a worker also runs over each batch.
@@ -14,10 +16,12 @@ the ``sentencepiece`` library, which a worker also runs over each batch.
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +32,10 @@ from stockpulse.llm.text import chunks
 #: A space within pieces, and what an unknown id decodes to.
 SPACE, UNKNOWN = "▁", " ⁇ "
 #: Words that a worker remembers, and the longest of them in characters.
-MEMORY, LONGEST = 300_000, 64
+MEMORY, LONGEST = 1_000_000, 64
+
+#: Room for the number of a pair's second symbol.
+PAIR = 1 << 22
 
 ENCODED = "struct<ids: array<int>, decoded: string, agrees: boolean>"
 
@@ -46,9 +53,81 @@ class PieceCodec:
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special and i not in self.byte_of}
         self.rank = {p: -sp.get_score(i) for p, i in self.ids.items()}
         self.silent = {i for i in special if sp.is_control(i)}
+        self.surface = [UNKNOWN if sp.is_unknown(i) else "" if i in self.silent else p.replace(SPACE, " ")
+                        for i, p in enumerate(self.pieces)]
+        self.raw = [bytes([self.byte_of[i]]) if i in self.byte_of else p.encode() for i, p in enumerate(self.surface)]
+        #: Pieces that lose their first space at the beginning of a text.
+        self.spaced = {i for p, i in self.ids.items() if p[0] == SPACE}
         joined = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.word = re.compile(".+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self._pair_table()
+
+    def _pair_table(self) -> None:
+        """Numbers for symbols, and the pairs of them that make a piece.
+
+        A symbol's number is its id, or for other characters the code point plus
+        the size of the vocabulary.
+        """
+        size = len(self.pieces)
+        self.of_char = np.arange(size, size + 0x110000)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = i
+        number = lambda part: self.of_char[ord(part)] if len(part) == 1 else self.ids.get(part, -1)
+        pairs = np.array([(a * PAIR + b, self.rank[piece], i) for piece, i in self.ids.items() for cut in range(1, len(piece))
+                          if (a := number(piece[:cut])) >= 0 and (b := number(piece[cut:])) >= 0] or np.zeros((0, 3)))
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        self.pairs, self.pair_id = np.append(pairs[:, 0].astype(np.int64), -1), pairs[:, 2].astype(np.int64)
+        self.pair_rank = np.append(pairs[:, 1], np.inf)
+
+    def _find_pairs(self, symbols: np.ndarray, of: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Place in the table of the pairs that begin ``at``; -1 for none."""
+        keys = symbols[at] * PAIR + symbols[at + 1]
+        found = np.searchsorted(self.pairs[:-1], keys)
+        return np.where((self.pairs[found] == keys) & (of[at] == of[at + 1]), found, -1)
+
+    def merge_together(self, words: list[str]) -> list[tuple[int, ...]]:
+        """``merge`` for many short words."""
+        symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        of = np.repeat(np.arange(len(words)), list(map(len, words)))
+        pair = np.append(self._find_pairs(symbols, of, np.arange(len(of) - 1)), -1)
+        done = []
+        while len(of):
+            rank, first = self.pair_rank[pair], np.flatnonzero(np.diff(of, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(of)))
+            live = best < np.inf
+            done.append((of[~live], symbols[~live]))
+            at = np.flatnonzero(live & (rank == best))
+            at = at[np.diff(of[at], prepend=-1) > 0]
+            symbols[at] = self.pair_id[pair[at]]
+            pair[at] = -1
+            live[at + 1] = False
+            at = np.cumsum(live)[at] - 1
+            symbols, of, pair = symbols[live], of[live], pair[live]
+            near = np.concatenate((at, at - 1))
+            near = near[(near >= 0) & (near < len(of) - 1)]
+            pair[near] = self._find_pairs(symbols, of, near)
+        of, symbols = (np.concatenate(parts) for parts in zip(*done))
+        order = np.argsort(of, kind="stable")
+        of, symbols = of[order], symbols[order]
+        first = np.flatnonzero(np.diff(of, prepend=-1))
+        ends, ids = np.append(first[1:], len(of)), symbols.tolist()
+        strange = np.zeros(len(words), bool)
+        strange[of[symbols >= len(self.pieces)]] = True
+        return [tuple(self._ids_of(ids[a:b]) if odd else ids[a:b]) for a, b, odd in zip(first.tolist(), ends.tolist(), strange.tolist())]
+
+    def _ids_of(self, symbols: list[int]) -> list[int]:
+        """Ids of numbered symbols; characters without one become bytes, or one unknown a run."""
+        ids, size = [], len(self.pieces)
+        for symbol in symbols:
+            if symbol < size:
+                ids.append(symbol)
+            elif self.bytes:
+                ids.extend(self.bytes[b] for b in chr(symbol - size).encode())
+            elif ids[-1:] != [self.library.unk_id()]:
+                ids.append(self.library.unk_id())
+        return ids
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, by merging its characters."""
@@ -71,48 +150,31 @@ class PieceCodec:
                     heappush(agenda, (rank[longer], i, longer))
             if (h := before[i]) >= 0 and (longer := symbols[h] + pair) in rank:
                 heappush(agenda, (rank[longer], h, longer))
-        ids = []
-        for symbol in symbols:
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            elif symbol and self.bytes:
-                ids.extend(self.bytes[b] for b in symbol.encode())
-            elif symbol and ids[-1:] != [self.library.unk_id()]:
-                ids.append(self.library.unk_id())
-        return ids
-
-    def _word_ids(self, word: str) -> list[int]:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.merge(word)
-            if len(word) <= LONGEST:
-                if len(self.known) >= MEMORY:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        words = self.word.findall(self.library.normalize(text))
-        return list(chain.from_iterable(map(self._word_ids, words)))
+        return self._ids_of([self.ids[s] if s in self.ids else int(self.of_char[ord(s)]) for s in symbols if s])
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text."""
+        said = [self.word.findall(self.library.normalize(text)) for text in texts]
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        new = set(chain.from_iterable(said)).difference(self.known)
+        short = [word for word in new if len(word) <= LONGEST]
+        known = {word: self.merge(word) for word in new if len(word) > LONGEST}
+        if short:
+            self.known.update(zip(short, self.merge_together(short)))
+        known = ChainMap(known, self.known).__getitem__ if known else self.known.__getitem__
+        return [list(chain.from_iterable(map(known, words))) for words in said]
 
     def decode(self, ids: list[int]) -> str:
         """Text of ``ids``; each byte that is no UTF-8 becomes a replacement character."""
-        def text_of(raw: bytearray) -> str:
-            return "".join(c if c < "\ud800" or c > "\udfff" else "\ufffd" for c in raw.decode(errors="surrogateescape"))
-
-        out, raw = [], bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                raw.append(self.byte_of[i])
-                continue
-            if raw:
-                out.append(text_of(raw))
-                raw.clear()
-            if i not in self.silent:
-                piece = UNKNOWN if i == self.library.unk_id() else self.pieces[i].replace(SPACE, " ")
-                out.append(piece if out or i == self.library.unk_id() else piece.removeprefix(" "))
-        out.append(text_of(raw))
-        return "".join(out)
+        if self.byte_of.keys().isdisjoint(ids):
+            text = "".join(map(self.surface.__getitem__, ids))
+        else:
+            # Bytes join up to characters; one that is no UTF-8 is decoded to a lone surrogate.
+            text = b"".join(self.raw[i] for i in ids).decode(errors="surrogateescape")
+            text = re.sub("[\ud800-\udfff]", "\ufffd", text)
+        first = next((i for i in ids if i not in self.silent), None)
+        return text[1:] if first in self.spaced else text
 
 
 _CODECS: dict[int, PieceCodec] = {}
@@ -144,12 +206,13 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", name
         codec = _codec(model.value)
         for batch in chunks(batches, texts):
             given = batch.column(texts).to_pylist()
-            ids = [codec.encode(text) for text in given]
+            ids = codec.encode(given)
             decoded = [codec.decode(one) for one in ids]
             expected = codec.library.encode(given, num_threads=1)
-            agrees = [a == b and c == codec.library.decode(b) for a, b, c in zip(ids, expected, decoded)]
+            again = codec.library.decode(expected, num_threads=1)
+            agrees = [a == b and c == d for a, b, c, d in zip(ids, expected, decoded, again)]
             result = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(agrees)],
+                [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(agrees, pa.bool_())],
                 ["ids", "decoded", "agrees"])
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), result], [*kept, name])
 

@@ -96,9 +96,10 @@ def test_pieces_match_the_library(model_file):
     with open(model_file, "rb") as file:
         codec = PieceCodec(file.read())
     rng, library = random.Random(5), codec.library
-    for text in odd_texts():
-        ids = library.encode(text)
-        assert codec.encode(text) == ids and codec.decode(ids) == library.decode(ids)
+    texts = odd_texts()
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert ids == library.encode(text) and codec.decode(ids) == library.decode(ids)
+        assert codec.merge(library.normalize(text)) == ids
     for _ in range(2000):
         # Random ids make byte pieces that are no UTF-8.
         ids = [rng.randrange(32000) if rng.random() < .4 else rng.randrange(259) for _ in range(rng.randrange(12))]

@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.tables import free_name, small_side
-from stockpulse.llm.text import chunks, mix
+from stockpulse.llm.text import chunks, give_back_memory, mix
 from stockpulse.session import drop_work, save_work
 
 ORDER, BITS = 4, 21
 #: Trusted documents of a language that weigh as much as all others in its limit.
 EVEN_TRUSTED = 5
 #: Bytes of text scored at a time, and bytes that look up their n-grams together.
-PIECE_BYTES, GROUP_BYTES = 1 << 20, 1 << 25
+PIECE_BYTES, GROUP_BYTES = 1 << 19, 1 << 25
 
 _LAST = (1 << BITS) - 1
 _GAP = "\n" * (ORDER - 1)
@@ -264,7 +264,7 @@ def perplexities(model: Model, texts: DataFrame) -> DataFrame:
         # One entry that no n-gram has stands in for an empty table.
         keys = np.concatenate((_keys(context, last), np.array([2 ** 64 - 1], np.uint64)))
         order = np.argsort(keys)
-        tables = [[np.append(np.where(by <= hidden, np.nan, values), np.nan)[order]
+        tables = [[np.append(np.where(by <= hidden, np.nan, values), np.nan).astype(np.float32)[order]
                    for values, by in ((p, p_by), (backoff, backoff_by))] for hidden in range(3)]
         keys, rows = keys[order], []
         for pieces in groups.column("pieces"):
@@ -273,9 +273,10 @@ def perplexities(model: Model, texts: DataFrame) -> DataFrame:
                 chars, starts, ends = _read(batch.column("text"))
                 levels, scores = _grams(chars), []
                 for table in tables:
-                    sums = np.concatenate(([0.0], np.cumsum(_values(levels, keys, *table, unknown))))
+                    sums = np.concatenate(([0.0], np.cumsum(_values(levels, keys, *table, unknown), dtype=np.float64)))
                     scores.append(pa.array(np.exp((sums[starts] - sums[ends]) / (ends - starts))))
                 rows.append(pa.table([batch.column("text_key"), *scores], ["text_key", *_READINGS]))
+        give_back_memory()
         return pa.concat_tables(rows)
 
     packed, at_packed = save_work(texts.mapInArrow(_pack, "group long, pieces array<binary>"), "packed")

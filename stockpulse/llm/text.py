@@ -9,6 +9,7 @@ documents, tasks and runs.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -128,9 +129,20 @@ def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
             yield (run_hashes(words.hashes[lo:hi], n)[:1] >> np.uint64(1)).astype(np.int64)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: a worker lives on after its task, beside those of other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that a text column holds about ``limit`` bytes."""
+    """Cut Arrow batches so that a text column holds about ``limit`` bytes.
+
+    Memory that the batches took is given back at the end.
+    """
     for batch in batches:
         texts = batch.column(column)
         if not len(batch):
@@ -141,3 +153,4 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, "right")) - 1)
             yield batch.slice(lo, hi - lo)
             lo = hi
+    give_back_memory()

@@ -60,7 +60,7 @@ def with_symbol_ids(df: DataFrame, key: str = "symbol", out: str = "symbol_id")
     return df.join(symbol_ids(df, key, out), key)
 
 
-def with_positions(df: DataFrame, key: str = "symbol", order: str = "date",
+def with_positions(df: DataFrame, key: str = "symbol", order: str | list[str] = "date",
                    out: str = "position", prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Add the 0-based index of each row in ``(key, order)`` order."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

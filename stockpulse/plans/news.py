@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions import cells
 from stockpulse.functions.dates import date_to_epoch, format_date
 from stockpulse.operators import metrics, ordering, sentiment, series
+from stockpulse.operators.tone_model import TONES
 from stockpulse.plans import market
 from stockpulse.plans.context import STUDY_END, STUDY_START, MarketData
 from stockpulse.plans.features import (join_daily_sentiment, lag_feature_rows,
@@ -89,6 +90,13 @@ def join_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("symbol", "date", "ret", "sentiment_score", "articles")
 
 
+def human_tones(labels: DataFrame) -> DataFrame:
+    """``(article_id, label)``: each article's latest label, if it names a tone."""
+    return labels.groupBy("article_id").agg(
+        F.lower(cells.strip(F.max_by("label", F.struct("labelled_at", "label_id")))).alias("label")).where(
+        F.col("label").isin(TONES))
+
+
 def sentiment_model_report(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """How well a sentiment model agrees with human readers, by tone.
 
@@ -96,15 +104,12 @@ def sentiment_model_report(spark: SparkSession, data_dir: str, scorer=None) -> D
     are scored, each once and as it was last served.
     """
     data = MarketData(spark, data_dir, scorer=scorer)
-    tones = ["positive", "neutral", "negative"]
-    labels = data.table("article_labels").groupBy("article_id").agg(
-        F.lower(cells.strip(F.max_by("label", F.struct("labelled_at", "label_id")))).alias("label")).where(
-        F.col("label").isin(tones))
+    labels = human_tones(data.table("article_labels"))
     served = data.articles.join(labels, "article_id").groupBy("article_id", "label").agg(
         F.max_by(F.struct("headline", "summary"), F.struct("response_id", "position")).alias("text")).select(
         F.col("label").alias("human"), "text.*")
     scored = sentiment.score_texts(served, sentiment.model_text(F.col("headline"), F.col("summary")), scorer)
-    return metrics.class_report(scored.withColumn("tone", F.coalesce("label", F.lit("neutral"))), tones, "human", "tone")
+    return metrics.class_report(scored.withColumn("tone", F.coalesce("label", F.lit("neutral"))), TONES, "human", "tone")
 
 
 def news_off_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

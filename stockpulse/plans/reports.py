@@ -107,7 +107,11 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str,
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table behind the price, volume, cumulative-return and correlation charts."""
-    clean = MarketData(spark, data_dir).clean
+    return chart_rows(MarketData(spark, data_dir).clean)
+
+
+def chart_rows(clean: DataFrame) -> DataFrame:
+    """``chart_series`` of a clean table."""
     corr = F.col("corr_30")
     band = (F.when(corr >= 0.5, F.lit("strong")).when(corr >= 0, F.lit("weak"))
             .when(corr < 0, F.lit("negative")))

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from stockpulse.plans import market, modeling, news, reports, trades
+from stockpulse.plans import market, modeling, news, reports, trades, volatility
 
 TABLES = ["funds", "fund_bar_lines", "listings", "bar_lines", "trades", "news_responses"]
 
@@ -79,6 +79,7 @@ CASES = [
      trades.BARS_VS_TRADES_RECONCILIATION_SQL, ["symbol", "date"]),
     ("close_series", news.close_series, news.CLOSE_SERIES_SQL, ["symbol"]),
     ("symbol_status", news.symbol_status, news.SYMBOL_STATUS_SQL, ["symbol"]),
+    ("forecast_volatility", volatility.forecast_volatility, volatility.FORECAST_VOLATILITY_SQL, ["symbol", "date"]),
 ]
 
 

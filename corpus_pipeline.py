@@ -67,7 +67,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document its shard and slot along the Hilbert curve."""
+    """Give each document its shard and slot along the Hilbert curve.
+
+    Shards gather like documents, so the mix holds for all of them together:
+    training should read them side by side, not one after the other.
+    """
     place, shard, slot = (free_name(docs, c) for c in ("placement", "shard", "slot"))
     return sharding.shard(docs, name=place).select(
         *_columns(docs), F.col(f"{place}.shard").alias(shard), F.col(f"{place}.slot").alias(slot))

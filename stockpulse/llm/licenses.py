@@ -64,12 +64,28 @@ NOTICES = [
              "compliance with the License"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
              "permitted provided that the following conditions are met"),
+    Template("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without "
+             "fee is hereby granted"),
+    Template("gpl-2", "licensed under the GNU General Public License, version 2"),
     Template("gpl-3", "licensed under the GNU General Public License, version 3"),
     Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License "
              "as published by the Free Software Foundation"),
+    Template("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+             "License as published by the Free Software Foundation"),
+    Template("agpl", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+             "License as published by the Free Software Foundation"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("cc-by-sa", "licensed under the Creative Commons Attribution-ShareAlike License"),
     Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    Template("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    Template("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+             "International License"),
+    Template("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+             "International License"),
+    Template("cc0", "has waived all copyright and related or neighboring rights to this work"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
 

@@ -1,6 +1,7 @@
 """Shards in Hilbert-curve order of several metadata dimensions.
 
-Source, language and size are quantised to a grid. The Hilbert curve visits
+Source, language and size are quantised to a grid, on which their values lie
+in order, each as wide as its share of the rows. The Hilbert curve visits
 all its cells so that neighbours on the curve are neighbours on the grid;
 shards are equal runs along it. Each shard then covers a narrow part of every
 dimension at once, and a reader that filters on any of them skips most files.
@@ -8,10 +9,11 @@ dimension at once, and a reader that filters on any of them skips most files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.positions import running_total
+from stockpulse.operators.ordering import key_offsets
 from stockpulse.session import save_work
 
 BITS, DIMENSIONS = 4, 3
@@ -40,6 +42,17 @@ def hilbert_curve(spark: SparkSession) -> DataFrame:
                                  "cell int, curve int")
 
 
+def _level(docs: DataFrame, column: Column, rows: int) -> Column:
+    """Level of a column's value on the grid, from 0; null counts as empty."""
+    value = F.coalesce(column.cast("string"), F.lit(""))
+    counts = docs.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    middle = (F.col("offset") + F.col("n") / 2) / max(rows, 1)
+    # One row for each level, whatever the number of values.
+    begins = key_offsets(counts, "value", "n").groupBy(
+        F.floor(middle * 2 ** BITS).cast("int").alias("level")).agg(F.min("value").alias("least")).collect()
+    return F.greatest(F.lit(0), F.lit(0), *[F.when(value >= begin.least, begin.level) for begin in begins])
+
+
 def shard(docs: DataFrame, shards: int = 8, name: str = "placement", id_col: str = "doc_id",
           text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
     """Add a struct column ``name`` with each row's place in ``shards`` equal shards.
@@ -49,12 +62,12 @@ def shard(docs: DataFrame, shards: int = 8, name: str = "placement", id_col: str
     source, language or text is a value like any other; repeated rows have
     slots of their own. All rows and other columns stay; reruns agree.
     """
-    top, docs = 2 ** BITS - 1, docs.drop(name)
-    size = F.floor(F.log2(F.coalesce(F.octet_length(text_col), F.lit(0)) + 1)) - 3
-    spread = lambda column: F.pmod(F.xxhash64(column), F.lit(top + 1))
-    cell = spread(source_col) + spread(lang_col) * 2 ** BITS + F.greatest(
-        F.lit(0), F.least(F.lit(top), size)) * 4 ** BITS
+    docs = docs.drop(name)
     rows = docs.count()
+    # Four classes for each doubling of the size, as text that sorts like numbers.
+    size = F.lpad(F.floor(4 * F.log2(F.coalesce(F.octet_length(text_col), F.lit(0)) + 1)).cast("string"), 3, "0")
+    source, lang, size = (_level(docs, column, rows) for column in (F.col(source_col), F.col(lang_col), size))
+    cell = source + lang * 2 ** BITS + size * 4 ** BITS
     celled = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), cell.cast("int").alias("cell"))
     # The grid has a fixed number of cells, so this table is small.
     along = Window.orderBy("curve").rowsBetween(Window.unboundedPreceding, -1)

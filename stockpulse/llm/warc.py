@@ -9,10 +9,12 @@ leave the payload out.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,15 +40,17 @@ class Record(NamedTuple):
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                   body_col: str = "html") -> None:
+                   body_col: str = "html", fetched: datetime | None = None) -> None:
     """Write a record for every row of ``pages`` to gzip archives in folder ``path``.
 
     The payload is the body in UTF-8; a null body is empty and a null URL is
     left out. Of equal payloads of ``LEAST_REVISIT_BYTES`` or more, the row
     with the smallest id keeps it and the others revisit that row; so does a
     row without an id. Repeated rows of the smallest id each keep it. Other
-    columns are ignored. An empty table makes an empty folder.
+    columns are ignored. An empty table makes an empty folder. All records bear
+    the time ``fetched``, by default now.
     """
+    date = (fetched or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("order"),
                         F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(body_col).cast("string"), F.lit("")).cast("binary").alias("payload"))
@@ -58,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     members = rows.join(small_side(shared), "digest", "left").select(
         "id", "url", "payload", "digest",
         F.when(~F.col("order").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to")
-    ).mapInArrow(_members, "member binary")
+    ).mapInArrow(_members(date), "member binary")
     # Rows are written as their bytes with a zero byte after each. A gzip member
     # ends with its size in four bytes, the last of which is zero below 16 MB:
     # that byte is left to the writer. Larger members are followed by padding,
@@ -68,21 +72,26 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     drop_work(pages.sparkSession, at_shared)
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        made = []
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            member = gzip.compress(_record(*row), 4, mtime=0)
-            made.append(member[:-1] if member[-1] == 0 else member)
-        yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["member"])
+def _members(date: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                member = gzip.compress(_record(date, *row), 4, mtime=0)
+                made.append(member[:-1] if member[-1] == 0 else member)
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["member"])
+
+    return run
 
 
-def _record(name: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def _record(date: str, name: str | None, url: str | None, payload: bytes, digest: str,
+            refers_to: str | None) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{name or ''}>",
+        "WARC-Date": date,
         "WARC-Target-URI": None if url is None else "".join(url.split()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
@@ -95,12 +104,14 @@ def _record(name: str | None, url: str | None, payload: bytes, digest: str, refe
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read all records of the archives in folder ``path``.
+    """Read all records of the archives in folder ``path``, whoever wrote them.
 
     Returns ``id``, ``url``, ``record_type``, ``payload`` (null for a revisit),
     ``payload_bytes`` and ``payload_digest`` (of the full payload, for revisits
-    too), ``refers_to`` and ``intact``: the stored payload has the digest that
-    the record names. A damaged archive raises an error.
+    too, or null where the record doesn't tell), ``refers_to`` and ``intact``:
+    the stored payload has the digest that the record names, or null without
+    one of a known kind. SHA-256 digests are bare, others follow the name of
+    their kind. A damaged archive raises an error.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(_read, "id string, url string, record_type string, payload binary, payload_bytes long, "
@@ -110,17 +121,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "url", "record_type", "payload", "payload_bytes", "payload_digest", "refers_to", "intact"]
     types = [pa.string()] * 3 + [pa.binary(), pa.int64(), pa.string(), pa.string(), pa.bool_()]
-    page = lambda urn: urn and urn.removeprefix("<urn:page:").removesuffix(">")
     for batch in batches:
         for content in batch.column(0):
             rows, size = [], 0
             for fields, http, payload in read_records(memoryview(content.as_buffer())):
-                digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
+                digest = fields.get("warc-payload-digest")
                 stored = fields["warc-type"] != "revisit"
-                rows.append((page(fields["warc-record-id"]) or None, fields.get("warc-target-uri"), fields["warc-type"],
-                             payload if stored else None, len(payload) if stored else int(http["content-length"]),
-                             digest, page(fields.get("warc-refers-to")),
-                             not stored or hashlib.sha256(payload).hexdigest() == digest))
+                length = http.get("content-length", "")
+                rows.append((_name(fields.get("warc-record-id")), fields.get("warc-target-uri"), fields["warc-type"],
+                             payload if stored else None,
+                             len(payload) if stored else int(length) if length.isdecimal() else None,
+                             digest and digest.removeprefix("sha256:"), _name(fields.get("warc-refers-to")),
+                             not stored or _has_digest(payload, digest)))
                 size += len(payload)
                 if size >= 1 << 23:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -129,6 +141,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
+def _name(urn: str | None) -> str | None:
+    """A record's id without its brackets; of this module's records, the page's id."""
+    return urn and (urn.removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None)
+
+
+def _has_digest(payload: bytes, digest: str | None) -> bool | None:
+    """Whether a payload has a digest such as ``sha1:...``, in hex or base32; None if that can't be told."""
+    kind, _, value = (digest or "").partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    found = hashlib.new(kind, payload)
+    return value.lower() in (found.hexdigest(), base64.b32encode(found.digest()).decode().lower(),
+                             base64.b32encode(found.digest()).decode().lower().rstrip("="))
+
+
 def read_records(archive: memoryview | bytes) -> Iterator[Record]:
     """Read an archive from start to end, unpacking one gzip member at a time."""
     archive, at = memoryview(archive), 0
@@ -148,15 +176,17 @@ def read_records(archive: memoryview | bytes) -> Iterator[Record]:
 
 def _parse(record: bytes) -> Record:
     head, _, rest = record.partition(b"\r\n\r\n")
-    version, _, lines = head.decode().partition("\r\n")
+    version, _, lines = head.decode(errors="replace").partition("\r\n")
     if not version.startswith("WARC/"):
         raise ValueError("not a WARC record")
     fields = _fields(lines)
     length = int(fields["content-length"])
     if rest[length:] != b"\r\n\r\n":
         raise ValueError("a record's length doesn't match its block")
+    if not fields.get("content-type", "").startswith("application/http"):
+        return Record(fields, {}, rest[:length])
     http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    return Record(fields, _fields(http.decode().partition("\r\n")[2]), payload)
+    return Record(fields, _fields(http.decode("latin-1").partition("\r\n")[2]), payload)
 
 
 def _fields(lines: str) -> dict[str, str]:

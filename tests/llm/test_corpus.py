@@ -169,10 +169,14 @@ def test_license_phrases_are_found_at_every_place(spark):
 def test_license_notices_need_the_words_that_tell_them_apart(spark):
     cases = {
         "licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": [],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
         "licensed under the GNU General Public License version 3": ["gpl-3"],
         "licensed under the GNU General Public License, either version 3 or later": ["gpl-3"],
-        "licensed under the GNU General Public License version 2": [],
+        "licensed under the GNU General Public License version 2": ["gpl-2"],
+        "licensed under the GNU General Public License version 1": [],
+        **{notice.text: [notice.label] for notice in licenses.NOTICES if "redistribute it" in notice.text},
     }
     docs = documents(spark, [f"This text is {text}. More text." for text in cases])
     found = {r.doc_id: [n.label for n in r.licenses.notices] for r in licenses.find_licenses(docs).collect()}
@@ -196,9 +200,33 @@ def test_archives_give_back_every_payload(spark):
         assert rows[i].payload == (None if i in (5, 6) else data)
 
 
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    """Records made up in the public format: SHA-1 in base32, a Latin-1 header, a revisit without a length."""
+    import base64
+    import gzip
+
+    def record(fields: str, block: bytes) -> bytes:
+        head = f"WARC/1.0\r\n{fields}\r\nWARC-Date: 2025-01-01T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    page = "Content-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: " + sha1
+    http = "HTTP/1.1 200 OK\r\nX-City: Köln\r\n\r\n".encode("latin-1")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([
+        record("WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:0>\r\nContent-Type: application/warc-fields", b"a: b\r\n\r\n"),
+        record("WARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n" + page, http + b"hello"),
+        record("WARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\n" + page, http + b"hullo"),
+        record("WARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:3>\r\nWARC-Refers-To: <urn:uuid:1>\r\n" + page, http)]))
+    rows = [(r.id, r.record_type, r.payload and bytes(r.payload), r.payload_bytes, r.payload_digest, r.refers_to, r.intact)
+            for r in warc.read_archives(spark, str(tmp_path)).orderBy("id").collect()]
+    assert rows == [
+        ("urn:uuid:0", "warcinfo", b"a: b\r\n\r\n", 8, None, None, None), ("urn:uuid:1", "response", b"hello", 5, sha1, None, True),
+        ("urn:uuid:2", "response", b"hullo", 5, sha1, None, False), ("urn:uuid:3", "revisit", None, None, sha1, "urn:uuid:1", True)]
+
+
 def test_a_cut_archive_is_refused():
     import gzip
-    whole = gzip.compress(warc._record("1", None, b"payload", "d", None))
+    whole = gzip.compress(warc._record("2025-01-01T00:00:00Z", "1", None, b"payload", "d", None))
     assert [r.payload for r in warc.read_records(whole + b"\0\0" + whole)] == [b"payload"] * 2
     with pytest.raises(ValueError, match="ends within"):
         list(warc.read_records(whole[:-9]))
@@ -223,6 +251,23 @@ def test_shards_are_equal_and_gapless(spark):
     assert sharding.shard(docs.limit(0)).count() == 0
 
 
+def test_a_filter_skips_most_shards(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(i, f"source-{rng.randrange(16):02}", rng.choice(["de", "en", "es", "fr"]), "x" * rng.choice([30, 300, 3000]))
+            for i in range(4000)]
+    placed = sharding.shard(spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"))
+    sharding.write_shards(placed, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(r.doc_id for r in written.select("doc_id").collect()) == list(range(4000))
+    # Shards of equal rows can reach over the borders of the grid's eighths.
+    for column, most in (("source", 5), ("lang", 6)):
+        spans = written.groupBy("shard").agg({column: "min"}).collect(), written.groupBy("shard").agg({column: "max"}).collect()
+        least, largest = ({r[0]: r[1] for r in side} for side in spans)
+        values = {r[0] for r in written.select(column).distinct().collect()}
+        opened = [sum(least[k] <= value <= largest[k] for k in least) for value in values]
+        assert len(least) == 8 and sum(opened) / len(opened) <= most
+
+
 def brute_targets(sizes):
     """Share out by weight, cap what is above, and share the rest again."""
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)

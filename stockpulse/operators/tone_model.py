@@ -37,7 +37,7 @@ def _words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield part.map(words_of)
 
 
-def learn(texts: DataFrame, most_words: int = MOST_WORDS, penalty: float = 0.01) -> DataFrame:
+def learn(texts: DataFrame, most_words: int = MOST_WORDS, penalty: float = 0.3) -> DataFrame:
     """Fit a model to ``text`` and ``label``, one of ``TONES``; returns its table.
 
     A tone without texts has NULL weights and is never predicted. Without any

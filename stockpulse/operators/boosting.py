@@ -2,10 +2,10 @@
 
 A table of labelled rows is cut into blocks. The model of fold ``i`` trains on
 the blocks before ``i`` and is scored on block ``i``; a single model trains on
-all rows. Each task of a fit holds a part of the rows and sums log-loss
-gradients by node, feature and bin. At every level of a tree, the tasks of a
-barrier stage share these sums, for all models of the stage at once, and so
-agree on the next splits. Rows stay where they are.
+all rows. Log-loss gradients are summed by node, feature and bin, and the sums
+decide the splits of each level of a tree. Up to ``ROWS_PER_TASK`` rows, a fit is
+one task's work, and many fits grow side by side; beyond, each task holds a part
+of the rows and only the sums leave it.
 
 Fits don't depend on the order or the partitions of the rows: bins come from
 exact counts, gradients are whole multiples of a small unit, so that their sums
@@ -20,7 +20,7 @@ by the settings and never by the data, so it is safe to broadcast.
 
 from __future__ import annotations
 
-import base64
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -29,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import BarrierTaskContext
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,9 @@ from stockpulse.schemas import FEATURE_COLUMNS
 from stockpulse.session import drop_work, save_work
 
 #: Rows that one task trains on; more rows are spread over more tasks.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 4_000_000
+#: Rows that are summed at a time, and trees after which margins are computed anew.
+SLICE, RENEWED = 2 ** 16, 25
 #: Bins a feature, and the bits of a double that are dropped to count its values.
 BINS, CELL_BITS = 32, 42
 #: Gradients are multiples of 1 / UNIT: sums over billions of rows stay exact.
@@ -92,9 +94,11 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> Callable[[int], list[
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = np.asarray(batch["block"])
-            for i, name in enumerate(names):
-                found, n = np.unique(np.stack((block, _cells(np.asarray(batch[name])))), axis=1, return_counts=True)
-                yield pa.record_batch({"feature": np.full(len(n), i, np.int32), "block": found[0], "cell": found[1], "n": n})
+            for one in np.unique(block):
+                mine = block == one
+                for i, name in enumerate(names):
+                    cell, n = np.unique(_cells(np.asarray(batch[name])[mine]), return_counts=True)
+                    yield pa.record_batch({"feature": np.full(len(n), i, np.int32), "block": np.full(len(n), one), "cell": cell, "n": n})
 
     counts = rows.select("block", *names).mapInArrow(count, "feature int, block long, cell long, n long").groupBy(
         "feature", "block", "cell").agg(F.sum("n").alias("n")).toPandas()
@@ -112,81 +116,182 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> Callable[[int], list[
     return edges
 
 
+class _Rows(NamedTuple):
+    """Binned rows of one task: those that a fold trains on, then those that test it."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    key: np.ndarray
+    trained: int
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch], names: Sequence[str], edges: list[np.ndarray], fold: int) -> _Rows:
+        bins, label, key, trained = [np.zeros((len(names), 0), np.uint8)], [np.zeros(0, bool)], [np.zeros(0, np.uint64)], [
+            np.zeros(0, bool)]
+        for batch in batches:
+            bins.append(np.stack([np.searchsorted(e, np.asarray(batch[n]), "left") for n, e in zip(names, edges)]).astype(np.uint8))
+            label.append(np.asarray(batch["label"]) > 0)
+            key.append(np.asarray(batch["key"]).view(np.uint64))
+            trained.append(np.asarray(batch["block"]) < fold)
+        trained = np.concatenate(trained)
+        order = np.argsort(~trained, kind="stable")
+        return cls(np.concatenate(bins, axis=1)[:, order], np.concatenate(label)[order], np.concatenate(key)[order],
+                   int(trained.sum()))
+
+
+def _slices(n: int) -> Iterator[slice]:
+    """Runs of rows that fit the processor's cache."""
+    return (slice(at, min(at + SLICE, n)) for at in range(0, n, SLICE))
+
+
 class _Grower:
-    """One model while it grows, over the rows of one task."""
-
-    def __init__(self, fit: Fit, x: np.ndarray, label: np.ndarray, block: np.ndarray, key: np.ndarray, edges):
-        mine = block <= fit.fold
-        self.settings, self.edges, self.n_features = fit.settings, edges, x.shape[1]
-        self.label, self.key, self.train = label[mine], key[mine], block[mine] < fit.fold
-        self.bins = np.stack([np.searchsorted(e, x[mine, i], "left") + i * BINS for i, e in enumerate(edges)], axis=1)
-        self.margin = np.zeros(len(self.label))
+    """One model while it grows, over the rows of one task.
+
+    A row's node is its place in its level, counted as if all nodes above had
+    split; rows of a node that doesn't split keep to the left.
+    """
+
+    def __init__(self, settings: BoostSettings, rows: _Rows, keep: bool):
+        self.settings, self.rows, self.keep = settings, rows, keep
+        self.margin = np.zeros(len(rows.label))
         self.trees: list[dict] = []
         self.scores: list[tuple[int, int, float]] = []
 
     def begin(self, number: int) -> None:
-        s, size = self.settings, 2 ** (self.settings.depth + 1) - 1
-        up = 1 / (1 + np.exp(-self.margin))
-        draw = self.key ^ np.uint64((s.seed * 1_000_003 + number) * 0x9E3779B97F4A7C15 % 2 ** 64)
-        draw = (draw ^ (draw >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        draw = (draw ^ (draw >> np.uint64(29))) >> np.uint64(32)
-        self.drawn = np.flatnonzero(self.train & (draw < s.row_sampling * 2 ** 32))
-        self.sums = np.stack((np.rint((up - self.label) * UNIT), np.rint(up * (1 - up) * UNIT), np.ones(len(up))))
-        chosen = np.random.default_rng([s.seed, number]).permutation(self.n_features)
-        self.barred = chosen[max(1, int(s.feature_sampling * self.n_features + 1e-9)):]
-        self.node, self.first = np.zeros(len(up), np.int64), 0
+        s, size, n_features = self.settings, 2 ** (self.settings.depth + 1) - 1, len(self.rows.bins)
+        self.number, self.level, self.sums = number, 0, None
+        chosen = np.random.default_rng([s.seed, number]).permutation(n_features)
+        self.used = chosen[:max(1, int(s.feature_sampling * n_features + 1e-9))]
+        self.node = np.zeros(len(self.margin), np.min_scalar_type(2 ** s.depth))
+        self.picked = np.zeros(self.rows.trained, bool)
         self.tree = {"feature": np.full(size, -1), "cut": np.zeros(size, np.int64), "gain": np.zeros(size),
-                     "cover": np.zeros(size), "value": np.zeros(size), "there": np.arange(size) == 0}
+                     "cover": np.zeros(size), "value": np.zeros(size), "there": np.arange(size) == 0,
+                     "right_smaller": np.zeros(size, bool)}
+
+    def _draw(self) -> None:
+        """Gradient and curvature of the rows drawn for this tree (and their count); 0 for others."""
+        s, (_, label, key, trained) = self.settings, self.rows
+        seed = np.uint64((s.seed * 1_000_003 + self.number) * 0x9E3779B97F4A7C15 % 2 ** 64)
+        limit = np.uint64(np.ceil(s.row_sampling * 2 ** 32))
+        self.sums = np.empty((2 + self.keep, trained))
+        self.drawn = np.empty(trained, bool)
+        for part in _slices(trained):
+            draw = key[part] ^ seed
+            draw = (draw ^ (draw >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+            draw = (draw ^ (draw >> np.uint64(29))) >> np.uint64(32)
+            self.drawn[part] = drawn = draw < limit
+            up = 1 / (1 + np.exp(-self.margin[part]))
+            self.sums[0, part] = np.rint((up - label[part]) * UNIT) * drawn
+            self.sums[1, part] = np.rint(up * (1 - up) * UNIT) * drawn
+            self.sums[2:, part] = drawn
 
     def histogram(self) -> np.ndarray:
-        """Sums of gradient, curvature and rows by node of this level, feature and bin."""
-        rows = self.drawn[self.node[self.drawn] >= self.first]
-        width = self.n_features * BINS
-        at = (self.bins[rows] + ((self.node[rows] - self.first) * width)[:, None]).ravel()
-        size = (self.first + 1) * width
-        return np.stack([np.bincount(at, np.repeat(s[rows], self.n_features), size) for s in self.sums]).reshape(
-            3, self.first + 1, self.n_features, BINS)
+        """Sums of gradient and curvature (and rows) by feature and bin: of the root, or of each parent's smaller child."""
+        if self.sums is None:
+            self._draw()
+        bins, parents = self.rows.bins, 2 ** max(self.level - 1, 0)
+        # Two features are counted at a time, by both their bins.
+        pairs = list(zip(self.used[::2], [*self.used[1::2], self.used[-1]]))
+        joint = np.zeros((len(pairs), len(self.sums), parents * BINS * BINS))
+        for part in _slices(self.rows.trained):
+            # At the root, rows that were not drawn add 0.
+            mine = np.flatnonzero(self.picked[part] & self.drawn[part])
+            taken = (lambda x: x[part].take(mine)) if self.level else (lambda x: x[part])
+            node = (taken(self.node[:self.rows.trained]) >> 1).astype(np.int64) * (BINS * BINS)
+            sums = [taken(s) for s in self.sums]
+            for total, (a, b) in zip(joint, pairs):
+                at = node + (taken(bins[a]).astype(np.uint16) * BINS + taken(bins[b]))
+                for t, s in zip(total, sums):
+                    t += np.bincount(at, s, len(t))
+        found = np.zeros((len(self.sums), parents, len(bins), BINS))
+        for (a, b), total in zip(pairs, joint.reshape(len(pairs), len(self.sums), parents, BINS, BINS)):
+            found[:, :, b], found[:, :, a] = total.sum(axis=2), total.sum(axis=3)
+        return found
 
     def split(self, sums: np.ndarray) -> bool:
         """Split the nodes of this level by the sums of all tasks; False if none splits."""
-        first, tree = self.first, self.tree
+        first, tree = 2 ** self.level - 1, self.tree
+        if self.level:
+            # The larger child has what the smaller one leaves of the parent; all sums are exact.
+            left = np.where(tree["right_smaller"][first // 2:first, None, None], self.whole - sums, sums)
+            sums = np.stack((left, self.whole - left), axis=2).reshape(len(sums), -1, *sums.shape[2:])
+        self.whole = sums
         value = lambda g, h: -g / (h + SHRINKAGE * UNIT)
         score = lambda g, h: g * g / (h + SHRINKAGE * UNIT) / UNIT
-        whole = sums[:, :, 0].sum(axis=2)
+        whole = sums[:, :, self.used[0]].sum(axis=2)
         if not first:
-            tree["cover"][0], tree["value"][0] = whole[2, 0], value(*whole[:2, 0]) * self.settings.rate
+            tree["cover"][0], tree["value"][0] = whole[-1, 0], value(*whole[:2, 0]) * self.settings.rate
         left = np.cumsum(sums, axis=3)[..., :-1]
         right = whole[:, :, None, None] - left
         gain = score(*left[:2]) + score(*right[:2]) - score(*whole[:2])[:, None, None]
         gain[np.minimum(left[1], right[1]) < LEAST_CURVATURE * UNIT] = 0
-        gain[:, self.barred] = 0
         flat = gain.reshape(len(gain), -1)
         best = flat.argmax(axis=1)
-        nodes = np.flatnonzero(flat[np.arange(len(flat)), best] > 1e-9)
+        nodes = np.flatnonzero((flat[np.arange(len(flat)), best] > 1e-9) & tree["there"][first:2 * first + 1])
+        if not len(nodes):
+            return False
         at = nodes + first
         feature, cut = np.divmod(best[nodes], BINS - 1)
         tree["feature"][at], tree["cut"][at], tree["gain"][at] = feature, cut, flat[nodes, best[nodes]]
+        tree["right_smaller"][at] = right[1, nodes, feature, cut] < left[1, nodes, feature, cut]
         for side, part in ((1, left), (2, right)):
-            g, h, n = part[:, nodes, feature, cut]
+            chosen = part[:, nodes, feature, cut]
             child = 2 * at + side
-            tree["value"][child], tree["cover"][child], tree["there"][child] = value(g, h) * self.settings.rate, n, True
-        rows = np.flatnonzero((self.node >= first) & (tree["feature"][self.node] >= 0))
-        node = self.node[rows]
-        f = tree["feature"][node]
-        self.node[rows] = 2 * node + 1 + (self.bins[rows, f] - f * BINS > tree["cut"][node])
-        self.first = 2 * first + 1
-        return len(nodes) > 0
-
-    def finish(self, keep: bool) -> None:
-        self.margin += self.tree["value"][self.node]
-        if keep:
-            self.trees.append(self.tree)
+            tree["value"][child], tree["cover"][child], tree["there"][child] = value(*chosen[:2]) * self.settings.rate, chosen[-1], True
+        self.descend()
+        return self.level < self.settings.depth
+
+    def descend(self) -> None:
+        """Move all rows from this level to the next by the tree's splits."""
+        first = 2 ** self.level - 1
+        splits = [(n - first, self.tree["feature"][n], int(self.tree["cut"][n]), self.tree["right_smaller"][n])
+                  for n in range(first, 2 * first + 1) if self.tree["feature"][n] >= 0]
+        for part in _slices(len(self.node)):
+            node, right = self.node[part], np.zeros(len(self.node[part]), bool)
+            picked = right.copy()
+            for number, feature, cut, right_smaller in splits:
+                here = node == number
+                over = here & (self.rows.bins[feature, part] > cut)
+                right |= over
+                picked |= over if right_smaller else here ^ over
+            self.node[part] = 2 * node + right
+            self.picked[part] = picked[:len(self.picked[part])]
+        self.level += 1
+
+    def finish(self) -> None:
+        tree, values = self.tree, self.tree["value"][:1]
+        for level in range(self.level):
+            first = 2 ** level - 1
+            below = tree["value"][2 * first + 1:4 * first + 3]
+            values = np.where(np.repeat(tree["feature"][first:2 * first + 1] >= 0, 2), below, np.repeat(values, 2))
+        for part in _slices(len(self.margin)):
+            self.margin[part] += values[self.node[part]]
+        self.node = self.picked = self.drawn = self.sums = self.whole = None
+        if self.keep:
+            self.trees.append(tree)
             return
-        margin, label = self.margin[~self.train], self.label[~self.train]
-        self.scores.append((len(label), int(((margin > 0) == (label > 0)).sum()),
-                            float(np.logaddexp(0, np.where(label > 0, -margin, margin)).sum())))
-
-    def nodes(self, names: Sequence[str]) -> pd.DataFrame:
+        margin, label = self.margin[self.rows.trained:], self.rows.label[self.rows.trained:]
+        self.scores.append((len(label), int(((margin > 0) == label).sum()),
+                            float(np.logaddexp(0, np.where(label, -margin, margin)).sum())))
+
+    def follow(self, number: int, tree: dict, level: int) -> _Grower:
+        """Take over the first levels of a tree that was split elsewhere."""
+        self.begin(number)
+        self.tree = tree
+        while self.level < level:
+            self.descend()
+        return self
+
+    def result(self, fit: Fit, names: Sequence[str], edges: list[np.ndarray]) -> pd.DataFrame:
+        """The fit's nodes, or its scores after every tree."""
+        found = self._nodes(names, edges) if self.keep else pd.DataFrame(
+            self.scores, columns=["rows", "correct", "log_loss"]).rename_axis("trees").reset_index()
+        if not self.keep:
+            found["trees"] += 1
+        found.insert(0, "fit", fit.number)
+        return found
+
+    def _nodes(self, names: Sequence[str], edges: list[np.ndarray]) -> pd.DataFrame:
         parts = []
         for number, tree in enumerate(self.trees):
             there = np.flatnonzero(tree["there"])
@@ -197,7 +302,7 @@ class _Grower:
             parts.append(pd.DataFrame({
                 "tree": number, "node": np.arange(len(there)), "left": child(1), "right": child(2),
                 "feature": [names[f] if f >= 0 else None for f in feature],
-                "threshold": [self.edges[f][c] if f >= 0 else None for f, c in zip(feature, cut)],
+                "threshold": [edges[f][c] if f >= 0 else None for f, c in zip(feature, cut)],
                 "gain": np.where(inner, tree["gain"][there], np.nan), "cover": tree["cover"][there],
                 "value": np.where(inner, np.nan, tree["value"][there]),
                 "level": np.floor(np.log2(there + 1)).astype(int)}))
@@ -206,76 +311,112 @@ class _Grower:
         return nodes
 
 
-def _add_up(parts: list[np.ndarray], tasks: int) -> list[np.ndarray]:
-    """Sum arrays over all tasks of the stage."""
-    if tasks == 1 or not parts:
-        return parts
-    mine = base64.b64encode(b"".join(p.tobytes() for p in parts)).decode()
-    total = sum(np.frombuffer(base64.b64decode(m)) for m in BarrierTaskContext.get().allGather(mine))
-    cuts = np.cumsum([p.size for p in parts])[:-1]
-    return [t.reshape(p.shape) for t, p in zip(np.split(total, cuts), parts)]
-
-
-def _grow(fits: list[Fit], edges: dict[int, list[np.ndarray]], names: list[str], tasks: int, keep: bool):
-    """The work of one task: all trees of ``fits``; yields their nodes or their scores."""
+def _grow_here(fits: list[Fit], edges: list[np.ndarray], names: list[str], keep: bool):
+    """Grow ``fits`` of one fold in one task that holds all their rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        column = lambda name, kind: np.concatenate([np.zeros(0, kind), *(np.asarray(b[name]) for b in batches)]).astype(kind)
-        x = np.stack([column(name, np.float64) for name in names], axis=1)
-        label, block, key = column("label", np.float64), column("block", np.int64), column("key", np.int64).view(np.uint64)
-        growers = [_Grower(fit, x, label, block, key, edges[fit.fold]) for fit in fits]
-        for number in range(max(fit.settings.trees for fit in fits)):
-            growing = [g for g in growers if number < g.settings.trees]
-            for grower in growing:
+        rows = _Rows.read(batches, names, edges, fits[0].fold)
+        for fit in fits:
+            grower = _Grower(fit.settings, rows, keep)
+            for number in range(fit.settings.trees):
                 grower.begin(number)
-            splitting = growing
-            while splitting:
-                sums = _add_up([g.histogram() for g in splitting], tasks)
-                splitting = [g for g, s in zip(splitting, sums) if g.split(s) and g.first < 2 ** g.settings.depth - 1]
-            for grower in growing:
-                grower.finish(keep)
-        for fit, grower in zip(fits, growers):
-            if not keep:
-                rows, correct, loss = zip(*grower.scores)
-                yield pa.record_batch({"fit": np.full(len(rows), fit.number, np.int32), "trees": np.arange(
-                    1, len(rows) + 1, dtype=np.int32), "rows": rows, "correct": correct, "log_loss": loss})
-            elif tasks == 1 or BarrierTaskContext.get().partitionId() == 0:
-                nodes = grower.nodes(names)
-                nodes.insert(0, "fit", fit.number)
-                yield pa.RecordBatch.from_pandas(nodes, _arrow(f"fit int, {NODES}"), preserve_index=False)
+                while grower.split(grower.histogram()):
+                    pass
+                grower.finish()
+            yield pa.RecordBatch.from_pandas(grower.result(fit, names, edges), _arrow(_schema(keep)), preserve_index=False)
 
     return run
 
 
+def _grow_spread(rows: DataFrame, fits: list[Fit], edges: list[np.ndarray], names: list[str], keep: bool, tasks: int) -> DataFrame:
+    """Grow ``fits`` of one fold over rows in many tasks: each level of a tree is one job.
+
+    Tasks keep the rows' bins and margins, and send sums; the splits are chosen
+    from the totals, whose size is bounded by the settings.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = _Rows.read(batches, names, edges, fits[0].fold)
+        yield pa.record_batch({"growers": [pickle.dumps([_Grower(fit.settings, mine, keep) for fit in fits], 5)]})
+
+    def sums_of(number: int, trees: dict[int, tuple[dict, int]]):
+        return lambda growers: [growers[i].follow(number, *tree).histogram() for i, tree in trees.items()]
+
+    def grown_by(first: int, done: list[dict[int, tuple[dict, int]]]):
+        def grow(growers: list[_Grower]) -> list[_Grower]:
+            for number, trees in enumerate(done, first):
+                for i, tree in trees.items():
+                    growers[i].follow(number, *tree).finish()
+            return growers
+        return grow
+
+    packed = rows.repartition(tasks, "key").mapInArrow(pack, "growers binary").rdd
+    start = packed.map(lambda row: pickle.loads(row[0])).persist(StorageLevel.MEMORY_AND_DISK)
+    state, before, done = start, None, []
+    none = _Rows(np.zeros((len(names), 0), np.uint8), np.zeros(0, bool), np.zeros(0, np.uint64), 0)
+    heads = [_Grower(fit.settings, none, keep) for fit in fits]
+    for number in range(max(fit.settings.trees for fit in fits)):
+        growing = {i: head for i, head in enumerate(heads) if number < head.settings.trees}
+        for head in growing.values():
+            head.begin(number)
+        splitting = growing
+        while splitting:
+            parts = state.map(sums_of(number, {i: (h.tree, h.level) for i, h in splitting.items()})).collect()
+            splitting = {i: h for (i, h), sums in zip(splitting.items(), map(sum, zip(*parts))) if h.split(sums)}
+        done.append({i: (head.tree, head.level) for i, head in growing.items()})
+        for head in growing.values():
+            head.finish()
+        if before not in (None, start):
+            before.unpersist()
+        # Now and then margins are computed anew from the rows, so that a lost one needs few steps.
+        anew = len(done) % RENEWED == 0
+        before, state = state, (start.map(grown_by(0, list(done))) if anew else state.map(grown_by(number, done[-1:]))).persist(
+            StorageLevel.MEMORY_AND_DISK)
+    if not keep:
+        scores = state.map(lambda growers: [grower.scores for grower in growers]).collect()
+        for head, parts in zip(heads, zip(*scores)):
+            head.scores = [tuple(map(sum, zip(*after))) for after in zip(*parts)]
+    for kept in {before, state, start}:
+        kept.unpersist()
+    results = [pa.RecordBatch.from_pandas(head.result(fit, names, edges), _arrow(_schema(keep)), preserve_index=False)
+               for fit, head in zip(fits, heads)]
+    return rows.sparkSession.createDataFrame(pa.Table.from_batches(results), _schema(keep))
+
+
+def _schema(keep: bool) -> str:
+    return f"fit int, {NODES if keep else SCORES}"
+
+
 def _arrow(schema: str) -> pa.Schema:
     kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
     return pa.schema([(name, kinds[kind]) for name, kind in (part.split() for part in schema.split(", "))])
 
 
-def _run(rows: DataFrame, fits: list[Fit], features: Sequence[str], keep: bool, batches: int) -> DataFrame:
-    """Grow all ``fits`` in about ``batches`` Spark jobs; returns nodes or scores by ``fit``."""
+def _run(rows: DataFrame, fits: list[Fit], features: Sequence[str], keep: bool) -> DataFrame:
+    """Grow all ``fits``; returns nodes or scores by ``fit``."""
     spark, names = rows.sparkSession, list(features)
     data, path = save_work(rows.select(
         *[F.col(c).cast("double").alias(c) for c in names], F.col("label").cast("double").alias("label"),
         F.col("block").cast("long").alias("block"), F.xxhash64("symbol", "date").alias("key")), "training")
     slots = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(slots, -(-data.count() // ROWS_PER_TASK)))
+    sizes = dict(data.groupBy("block").count().collect())
     edges_of = bin_edges(data, names)
     edges = {fold: edges_of(fold) for fold in {fit.fold for fit in fits}}
-    parts = [fits[i::batches] for i in range(min(batches, len(fits)))]
-    schema = f"fit int, {NODES if keep else SCORES}"
-
-    def job(part: list[Fit]) -> tuple[DataFrame, str]:
-        grown = data.repartition(tasks, "key").mapInArrow(
-            _grow(part, edges, names, tasks, keep), schema, barrier=tasks > 1)
-        return save_work(grown, "grown")
-
-    # Stages whose tasks must run together take turns; small fits run side by side.
-    with ThreadPoolExecutor(max(1, slots // tasks) if tasks == 1 else 1) as pool:
+    # Fits of a fold share its rows. Large folds go first, in several parts for each slot.
+    size = -(-len(fits) // (5 * slots))
+    parts = [mine[i:i + size] for fold in sorted(edges, reverse=True) for mine in [[fit for fit in fits if fit.fold == fold]]
+             for i in range(0, len(mine), size)]
+
+    def job(part: list[Fit]) -> str:
+        fold = part[0].fold
+        mine, n = data.where(F.col("block") <= fold), sum(n for block, n in sizes.items() if block <= fold)
+        grown = mine.coalesce(1).mapInArrow(_grow_here(part, edges[fold], names, keep), _schema(keep)) if n <= ROWS_PER_TASK else \
+            _grow_spread(mine, part, edges[fold], names, keep, max(slots, -(-n // ROWS_PER_TASK)))
+        return save_work(grown, "grown")[1]
+
+    with ThreadPoolExecutor(slots) as pool:
         done = list(pool.map(job, parts))
-    result, _ = save_work(spark.read.schema(schema).parquet(*(p for _, p in done)), "models")
-    drop_work(spark, path, *(p for _, p in done))
+    result, _ = save_work(spark.read.schema(_schema(keep)).parquet(*done), "models")
+    drop_work(spark, path, *done)
     return result
 
 
@@ -286,7 +427,7 @@ def fit_folds(rows: DataFrame, folds: Sequence[int], settings: BoostSettings = B
     ``rows`` have the features, ``symbol``, ``date``, ``label`` and ``block``; fold
     ``i`` learns the blocks below ``i``.
     """
-    return _run(rows, [Fit(i, settings, i) for i in folds], features, True, len(folds))
+    return _run(rows, [Fit(i, settings, i) for i in folds], features, True)
 
 
 def fit(rows: DataFrame, settings: BoostSettings = BoostSettings(), features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -294,12 +435,12 @@ def fit(rows: DataFrame, settings: BoostSettings = BoostSettings(), features: Se
     return fit_folds(rows.withColumn("block", F.lit(0)), [1], settings, features).drop("fit")
 
 
-def score_folds(rows: DataFrame, fits: list[Fit], features: Sequence[str] = FEATURE_COLUMNS, batches: int = 32) -> DataFrame:
+def score_folds(rows: DataFrame, fits: list[Fit], features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Scores of each fit on its fold's own block after every tree.
 
     Returns ``fit``, ``trees``, ``rows``, ``correct`` and the summed ``log_loss``.
     """
-    grown = _run(rows, fits, features, False, batches)
+    grown = _run(rows, fits, features, False)
     return grown.groupBy("fit", "trees").agg(*[F.sum(c).alias(c) for c in ("rows", "correct", "log_loss")])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import combinations
 from math import factorial
 
@@ -128,12 +129,29 @@ def test_fits_depend_on_neither_partitions_nor_order(planted, monkeypatch):
     rows, pdf, nodes, settings = planted
     order = ["tree", "node"]
     expected = nodes.orderBy(*order).collect()
-    # Four tasks share their sums in a barrier stage.
+    # The rows are spread over several tasks, which send their sums.
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", 150)
     again = boosting.fit(rows.orderBy(F.rand(3)).repartition(5), settings)
     assert again.orderBy(*order).collect() == expected
 
 
+def test_spread_rows_give_the_same_scores_without_waiting(planted, monkeypatch):
+    rows, pdf, nodes, settings = planted
+    blocks = rows.withColumn("block", F.when(F.month("date") < 9, -1).otherwise(0)).repartition(3).cache()
+    fits = [boosting.Fit(4, boosting.BoostSettings(trees=30, depth=2), 0), boosting.Fit(5, boosting.BoostSettings(trees=2), 0)]
+    score = lambda: {(r["fit"], r["trees"]): r for r in boosting.score_folds(blocks, fits).collect()}
+    here = score()
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 150)
+    started = time.monotonic()
+    spread = score()
+    # Tasks that wait for each other at each level take a second for each of the 60 levels.
+    assert time.monotonic() - started < 45
+    assert len(here) == 32 and here.keys() == spread.keys()
+    for key, r in here.items():
+        assert (r["rows"], r["correct"]) == (spread[key]["rows"], spread[key]["correct"])
+        assert r["log_loss"] == pytest.approx(spread[key]["log_loss"])
+
+
 def test_scores_after_each_tree_are_those_of_shorter_models(planted):
     rows, pdf, nodes, settings = planted
     blocks = rows.withColumn("block", F.when(F.month("date") < 8, -1).when(F.month("date") < 10, 0).otherwise(1))

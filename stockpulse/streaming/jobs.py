@@ -26,10 +26,14 @@ from stockpulse.sources.news import flatten_articles
 from stockpulse.streaming import tables
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
+def read_stream(spark: SparkSession, path: str, schema, bytes_per_batch: int | None = None):
+    """New files of a folder, at most ``bytes_per_batch`` at a time.
+
+    A limit in bytes keeps the number of batches in proportion to the data, however many files it lands in.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 
@@ -53,10 +57,10 @@ def bar_updates(trades: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def maintain_daily_bars(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        tz: str = "UTC", files_per_batch: int | None = None,
+                        tz: str = "UTC", bytes_per_batch: int | None = None,
                         trigger_once: bool = True):
     """Keep the daily bar table of ``table`` up to date with ``source``."""
-    updates = bar_updates(read_stream(spark, source, TRADES, files_per_batch), tz)
+    updates = bar_updates(read_stream(spark, source, TRADES, bytes_per_batch), tz)
     builder = (updates.writeStream.outputMode("update")
                .foreachBatch(tables.batch_writer(table)))
     return tables.run_until_caught_up(builder, checkpoint, trigger_once)
@@ -76,10 +80,10 @@ def sentiment_updates(responses: DataFrame, tz: str = "UTC", scorer=None) -> Dat
 
 def maintain_daily_sentiment(spark: SparkSession, source: str, table: str,
                              checkpoint: str, tz: str = "UTC", scorer=None,
-                             files_per_batch: int | None = None,
+                             bytes_per_batch: int | None = None,
                              trigger_once: bool = True):
     """Keep the daily sentiment table of ``table`` up to date with ``source``."""
-    updates = sentiment_updates(read_stream(spark, source, NEWS_RESPONSES, files_per_batch),
+    updates = sentiment_updates(read_stream(spark, source, NEWS_RESPONSES, bytes_per_batch),
                                 tz, scorer)
     builder = (updates.writeStream.outputMode("update")
                .foreachBatch(tables.batch_writer(table)))
@@ -91,10 +95,10 @@ def daily_sentiment_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def append_articles(spark: SparkSession, source: str, table: str, checkpoint: str,
-                    tz: str = "UTC", files_per_batch: int | None = None,
+                    tz: str = "UTC", bytes_per_batch: int | None = None,
                     trigger_once: bool = True):
     """Append served articles of newly arrived responses to ``table``."""
-    responses = read_stream(spark, source, NEWS_RESPONSES, files_per_batch)
+    responses = read_stream(spark, source, NEWS_RESPONSES, bytes_per_batch)
     once = responses.dropDuplicates(["response_id"])
     builder = (flatten_articles(once, tz).writeStream.outputMode("append")
                .format("parquet").option("path", table))

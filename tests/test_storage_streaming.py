@@ -77,6 +77,17 @@ def test_daily_bars_stream_survives_restart_and_copies(spark):
     assert len(after) == 3
 
 
+def test_many_small_files_are_one_batch(spark):
+    # Made-up trade prints, one a file.
+    base = work_path(spark, "test-files")
+    prints = [trade(i, "AAA", 1 + i % 3, 14, 10.0 + i, 1) for i in range(12)]
+    spark.createDataFrame(prints, TRADES).repartition(12, "trade_id").write.parquet(f"{base}/landing/0")
+    jobs.maintain_daily_bars(spark, f"{base}/landing/*", f"{base}/table", f"{base}/checkpoint", bytes_per_batch=2 ** 20)
+    table = spark.read.parquet(f"{base}/table")
+    assert [r[0] for r in table.select("batch_id").distinct().collect()] == [0]
+    assert sum(r["trades"] for r in jobs.daily_bars_table(spark, f"{base}/table").collect()) == 12
+
+
 def test_article_stream_appends_each_article_once(spark):
     import json
     from stockpulse.schemas import NEWS_RESPONSES

@@ -71,7 +71,7 @@ def test_study_redoes_only_what_changed(spark, tiny_dir, tmp_path):
     data_dir, output = f"{tmp_path}/data", f"{tmp_path}/study"
     os.makedirs(data_dir)
     for name in ("bar_lines", "fund_bar_lines", "funds", "listings", "news_responses"):
-        shutil.copy(os.path.join(tiny_dir, f"{name}.parquet"), data_dir)
+        shutil.copyfile(os.path.join(tiny_dir, f"{name}.parquet"), os.path.join(data_dir, f"{name}.parquet"))
     first = Study(spark, data_dir, output, SMALL_GRID)
     table = rows_of(first.run(), "table_name")
     assert len(table) == 7 and len(first.computed) == 14

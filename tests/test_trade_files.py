@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date
 
 import pandas as pd
 
+from stockpulse import registry
 from stockpulse.plans import market, trades
-from stockpulse.sources import bar_files
+from stockpulse.sources import bar_files, sinks
 from tests.conftest import rows_of
 
 
@@ -53,3 +55,16 @@ def test_quarantine_is_written(spark, data_root, tmp_path):
     market.parse_bar_lines(spark, data_dir, paths[0])
     expected = rows_of(market.bar_line_rejects(spark, data_dir, paths[1]), "file_name", "line_no")
     assert expected and all(rows_of(spark.read.parquet(p), "file_name", "line_no") == expected for p in paths)
+
+
+def test_files_are_moved_into_place_side_by_side(spark, tmp_path, monkeypatch):
+    together, move = threading.Barrier(4, timeout=30), registry.replace_file
+
+    def meet(*args):
+        together.wait()
+        move(*args)
+
+    monkeypatch.setattr(registry, "replace_file", meet)
+    rows = spark.createDataFrame([(s, i) for s in "ABCD" for i in (2, 1)], "symbol string, n int")
+    sinks.write_named_files(rows, str(tmp_path), "symbol", "n", ["n"])
+    assert {p.name: p.read_text() for p in tmp_path.glob("*.csv")} == {f"{s}.csv": "n\n1\n2\n" for s in "ABCD"}

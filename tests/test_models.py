@@ -170,6 +170,17 @@ def test_scores_after_each_tree_are_those_of_shorter_models(planted):
             assert got["log_loss"] == pytest.approx(np.log1p(np.exp(-up)).sum())
 
 
+@pytest.mark.parametrize("rows_per_task", [150, boosting.ROWS_PER_TASK])
+def test_fits_are_scored_only_after_the_trees_they_name(planted, monkeypatch, rows_per_task):
+    rows, pdf, nodes, settings = planted
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+    blocks = rows.withColumn("block", F.when(F.month("date") < 8, -1).otherwise(0))
+    some, every = boosting.Fit(0, settings, 0, frozenset([2, 5])), boosting.Fit(1, settings, 0)
+    scores = {(r["fit"], r["trees"]): (r["rows"], r["correct"]) for r in boosting.score_folds(blocks, [some, every]).collect()}
+    assert {trees for fit, trees in scores if fit == 0} == {2, 5}
+    assert all(scores[0, trees] == scores[1, trees] for trees in (2, 5))
+
+
 def test_grid_settings_order_and_ranking(spark):
     settings = search.grid_settings()
     assert len(settings) == 108

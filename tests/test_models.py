@@ -196,3 +196,12 @@ def test_grid_settings_order_and_ranking(spark):
     ranked = search.rank_settings(spark, scores, settings[:3]).toPandas().set_index("setting")
     assert ranked.loc[1, "rank"] == 1 and ranked.loc[2, "rank"] == 2
     assert ranked.loc[0, "rank"] == 3 and ranked.loc[1, "cv_accuracy"] == pytest.approx(0.7)
+
+
+def test_equal_settings_rank_by_number_whatever_the_order_of_folds(spark):
+    # Summed in these orders, the second mean is larger by its last digit.
+    scores = spark.createDataFrame(
+        [(f, n, 10, c) for n, found in [(0, (3, 2, 1)), (1, (1, 2, 3))] for f, c in enumerate(found)],
+        "fold int, setting int, rows long, correct long").coalesce(1)
+    ranked = search.rank_settings(spark, scores, search.grid_settings()[:2])
+    assert {r["setting"]: r["rank"] for r in ranked.collect()} == {0: 1, 1: 2}

@@ -7,7 +7,8 @@ order; a merge adds the pairs that the new symbol makes with its neighbours.
 No piece has a space after another character, so words are encoded on their
 own, each once while a worker remembers it. Short words that are new to a
 worker go through their agendas in step: each round merges the best pair of
-every word, on numpy arrays.
+every word, on numpy arrays. A worker keeps the ids of its words in one array,
+from which those of a batch of texts are taken at once; so are their decoded texts.
 
 The vocabulary, the normalisation of texts and the reference results come from
 the ``sentencepiece`` library, which a worker also runs over each batch.
@@ -16,13 +17,14 @@ the ``sentencepiece`` library, which a worker also runs over each batch.
 from __future__ import annotations
 
 import re
-from collections import ChainMap
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,15 @@ class PieceCodec:
         self.raw = [bytes([self.byte_of[i]]) if i in self.byte_of else p.encode() for i, p in enumerate(self.surface)]
         #: Pieces that lose their first space at the beginning of a text.
         self.spaced = {i for p, i in self.ids.items() if p[0] == SPACE}
-        joined = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.word = re.compile(".+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.joined = any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.word = re.compile(".+" if self.joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        #: Remembered words by number; the ids of word n are ``found[ends[n]:ends[n + 1]]``.
+        self.known: dict[str, int] = {}
+        self.found, self.ends = array("i"), array("q", [0])
+        # What ids decode to, and then the same without a first space.
+        self.written = pa.array(self.raw + [p[1:] if i in self.spaced else p for i, p in enumerate(self.raw)], pa.binary())
+        self.is_spaced, self.is_special = (np.isin(np.arange(len(self.pieces)), list(some)) for some in (
+            self.spaced, self.silent | self.byte_of.keys()))
         self._pair_table()
 
     def _pair_table(self) -> None:
@@ -87,8 +95,8 @@ class PieceCodec:
         found = np.searchsorted(self.pairs[:-1], keys)
         return np.where((self.pairs[found] == keys) & (of[at] == of[at + 1]), found, -1)
 
-    def merge_together(self, words: list[str]) -> list[tuple[int, ...]]:
-        """``merge`` for many short words."""
+    def merge_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` for many short words: all their ids, and how many each has."""
         symbols = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         of = np.repeat(np.arange(len(words)), list(map(len, words)))
         pair = np.append(self._find_pairs(symbols, of, np.arange(len(of) - 1)), -1)
@@ -111,11 +119,15 @@ class PieceCodec:
         of, symbols = (np.concatenate(parts) for parts in zip(*done))
         order = np.argsort(of, kind="stable")
         of, symbols = of[order], symbols[order]
-        first = np.flatnonzero(np.diff(of, prepend=-1))
-        ends, ids = np.append(first[1:], len(of)), symbols.tolist()
-        strange = np.zeros(len(words), bool)
-        strange[of[symbols >= len(self.pieces)]] = True
-        return [tuple(self._ids_of(ids[a:b]) if odd else ids[a:b]) for a, b, odd in zip(first.tolist(), ends.tolist(), strange.tolist())]
+        strange = np.unique(of[symbols >= len(self.pieces)])
+        if len(strange):
+            runs = zip(np.searchsorted(of, strange), np.searchsorted(of, strange, "right"))
+            spelt = [self._ids_of(symbols[a:b].tolist()) for a, b in runs]
+            plain = ~np.isin(of, strange)
+            of = np.concatenate((of[plain], np.repeat(strange, list(map(len, spelt)))))
+            order = np.argsort(of, kind="stable")
+            of, symbols = of[order], np.concatenate((symbols[plain], list(chain.from_iterable(spelt))))[order]
+        return symbols, np.bincount(of, minlength=len(words))
 
     def _ids_of(self, symbols: list[int]) -> list[int]:
         """Ids of numbered symbols; characters without one become bytes, or one unknown a run."""
@@ -124,7 +136,7 @@ class PieceCodec:
             if symbol < size:
                 ids.append(symbol)
             elif self.bytes:
-                ids.extend(self.bytes[b] for b in chr(symbol - size).encode())
+                ids.extend(map(self.bytes.__getitem__, chr(symbol - size).encode()))
             elif ids[-1:] != [self.library.unk_id()]:
                 ids.append(self.library.unk_id())
         return ids
@@ -152,18 +164,67 @@ class PieceCodec:
                 heappush(agenda, (rank[longer], h, longer))
         return self._ids_of([self.ids[s] if s in self.ids else int(self.of_char[ord(s)]) for s in symbols if s])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text."""
-        said = [self.word.findall(self.library.normalize(text)) for text in texts]
+    def _words(self, text: str) -> list[str]:
+        """Words of a normalised text, without the one space before a word; any other gets a space more."""
+        if not self.joined and text[:1] == SPACE != text[-1] and SPACE * 2 not in text:
+            return text[1:].split(SPACE)
+        return [w[1:] if w[0] == SPACE != w[1:2] != "" else SPACE + w for w in self.word.findall(text)]
+
+    def _learn(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.found.frombytes(ids.astype(np.int32).tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(counts, dtype=np.int64)).tobytes())
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the places where each text begins, with the end."""
         if len(self.known) > MEMORY:
             self.known.clear()
-        new = set(chain.from_iterable(said)).difference(self.known)
-        short = [word for word in new if len(word) <= LONGEST]
-        known = {word: self.merge(word) for word in new if len(word) > LONGEST}
+            self.found, self.ends = array("i"), array("q", [0])
+        said = [self._words(self.library.normalize(text)) for text in texts]
+        words = list(chain.from_iterable(said))
+        number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(number < 0)
+        missed = [words[i] for i in unknown.tolist()]
+        new = dict.fromkeys(missed)
+        short, long = [w for w in new if len(w) <= LONGEST], [w for w in new if len(w) > LONGEST]
+        whole = lambda word: word[1:] if word[0] == SPACE else SPACE + word
         if short:
-            self.known.update(zip(short, self.merge_together(short)))
-        known = ChainMap(known, self.known).__getitem__ if known else self.known.__getitem__
-        return [list(chain.from_iterable(map(known, words))) for words in said]
+            self._learn(short, *self.merge_together(list(map(whole, short))))
+        kept, size = len(self.known), len(self.found)
+        if long:
+            merged = [self.merge(whole(word)) for word in long]
+            self._learn(long, np.array(list(chain.from_iterable(merged))), np.array(list(map(len, merged))))
+        number[unknown] = np.fromiter(map(self.known.__getitem__, missed), np.int64, len(missed))
+        first, count = (np.frombuffer(self.ends, np.int64)[number + i] for i in (0, 1))
+        count -= first
+        until = np.append(0, np.cumsum(count))
+        ids = np.frombuffer(self.found, np.int32)[np.repeat(first - until[:-1], count) + np.arange(until[-1])] if words else \
+            np.zeros(0, np.int32)
+        # Long words are not remembered.
+        for word in long:
+            del self.known[word]
+        del self.found[size:], self.ends[kept + 1:]
+        return ids, until[np.append(0, np.cumsum(list(map(len, said)), dtype=np.int64))]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text."""
+        ids, begin = self.encode_all(texts)
+        return [ids[a:b].tolist() for a, b in zip(begin, begin[1:])]
+
+    def decode_all(self, ids: np.ndarray, begin: np.ndarray) -> pa.Array:
+        """``decode`` for many texts, given as ``encode_all`` returns them."""
+        first = begin[:-1][np.diff(begin) > 0]
+        first = first[self.is_spaced[ids[first]]]
+        surfaces = ids.copy()
+        surfaces[first] += len(self.pieces)
+        joined = self.written.take(pa.array(surfaces))
+        _, offsets, text = joined.buffers()
+        texts = pa.StringArray.from_buffers(len(begin) - 1, pa.py_buffer(np.frombuffer(offsets, np.int32)[begin]), text)
+        special = np.diff(np.append(0, np.cumsum(self.is_special[ids]))[begin]) > 0
+        if not special.any() or self.silent.isdisjoint(ids[begin[:-1][special]].tolist()) and _is_valid(texts):
+            return texts
+        one_by_one = [self.decode(ids[begin[i]:begin[i + 1]].tolist()) for i in np.flatnonzero(special)]
+        return pc.replace_with_mask(texts, pa.array(special), pa.array(one_by_one, pa.string()))
 
     def decode(self, ids: list[int]) -> str:
         """Text of ``ids``; each byte that is no UTF-8 becomes a replacement character."""
@@ -177,6 +238,15 @@ class PieceCodec:
         return text[1:] if first in self.spaced else text
 
 
+def _is_valid(texts: pa.StringArray) -> bool:
+    """Whether each text is valid UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 _CODECS: dict[int, PieceCodec] = {}
 
 
@@ -206,14 +276,13 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", name
         codec = _codec(model.value)
         for batch in chunks(batches, texts):
             given = batch.column(texts).to_pylist()
-            ids = codec.encode(given)
-            decoded = [codec.decode(one) for one in ids]
+            ids, begin = codec.encode_all(given)
+            encoded, decoded = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids)), codec.decode_all(ids, begin)
             expected = codec.library.encode(given, num_threads=1)
-            again = codec.library.decode(expected, num_threads=1)
-            agrees = [a == b and c == d for a, b, c, d in zip(ids, expected, decoded, again)]
-            result = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(agrees, pa.bool_())],
-                ["ids", "decoded", "agrees"])
+            again = pa.array(codec.library.decode(expected, num_threads=1), pa.string())
+            same = [one == ids[a:b].tolist() for one, a, b in zip(expected, begin, begin[1:])]
+            agrees = pc.and_(pa.array(same, pa.bool_()), pc.equal(decoded, again))
+            result = pa.StructArray.from_arrays([encoded, decoded, agrees], ["ids", "decoded", "agrees"])
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), result], [*kept, name])
 
     schema = docs.withColumn(name, F.lit(None).cast(ENCODED)).schema

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from stockpulse.llm.conversation_trie import prefix_trie
@@ -106,6 +107,23 @@ def test_pieces_match_the_library(model_file):
         assert codec.decode(ids) == library.decode(ids), ids
 
 
+def test_pieces_of_many_texts_at_once(model_file):
+    with open(model_file, "rb") as file:
+        codec = PieceCodec(file.read())
+    rng, library = random.Random(6), codec.library
+    # Made-up ids: with and without byte pieces and begin or end ids, and texts that have none.
+    texts = [[rng.randrange(259, 32000) if rng.random() < .9 else rng.randrange(259)
+              for _ in range(rng.randrange(9))] for _ in range(2000)]
+    begin = np.append(0, np.cumsum(list(map(len, texts))))
+    decoded = codec.decode_all(np.array([i for ids in texts for i in ids], np.int32), begin)
+    assert decoded.to_pylist() == [library.decode(ids) for ids in texts]
+    for said in (odd_texts(), [], ["", ""], odd_texts()[::-1]):
+        ids, begin = codec.encode_all(said)
+        assert [ids[a:b].tolist() for a, b in zip(begin, begin[1:])] == [library.encode(text) for text in said]
+    # Words longer than those remembered leave nothing behind.
+    assert len(codec.ends) == len(codec.known) + 1 and codec.ends[-1] == len(codec.found)
+
+
 def test_pieces_of_a_table(spark, model_file):
     texts = [None, *odd_texts()[:50], "the same", "the same"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, said string")

@@ -37,7 +37,7 @@ from stockpulse.schemas import FEATURE_COLUMNS
 from stockpulse.session import drop_work, save_work
 
 #: Rows that one task trains on; more rows are spread over more tasks.
-ROWS_PER_TASK = 4_000_000
+ROWS_PER_TASK = 16_000_000
 #: Rows that are summed at a time, and trees after which margins are computed anew.
 SLICE, RENEWED = 2 ** 16, 25
 #: Freed arrays up to this many bytes are reused (the C library's limit is 32 MiB).

@@ -21,6 +21,11 @@ def test_clean_table_stays_in_the_jvm_and_partitions_every_window(spark, tiny_di
     assert bar_aggregates and all("HashAggregate" in line for line in bar_aggregates)
 
 
+def test_clean_table_reads_no_whole_frame_for_each_row(spark, tiny_dir):
+    frames = re.findall(r"specifiedwindowframe\(RowFrame, (-\d+), currentrow", plan_of(MarketData(spark, tiny_dir).clean))
+    assert frames and all(frame == "-4" for frame in frames)
+
+
 def test_benchmark_joins_are_broadcast(spark, tiny_dir):
     plan = plan_of(market.market_corr_beta(spark, tiny_dir))
     assert "BroadcastHashJoin" in plan

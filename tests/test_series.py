@@ -145,3 +145,19 @@ def test_lags_skip_absent_columns(spark):
     out = series.with_lags(df, ["ret", "volume"])
     assert "ret_lag1" in out.columns and "volume_lag1" not in out.columns
     assert [r["ret_lag1"] for r in rows_of(out, "date")] == [None, 0.0, 1.0]
+
+
+def test_statistics_put_together_from_short_runs_equal_those_of_whole_frames(spark):
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(0, 0.02, 150), rng.normal(0, 0.01, 150)
+    x[60:100], y[100:140] = 0.1, 0.3
+    x, y = list(x), list(y)
+    x[0] = y[20] = None
+    df = pair_frame(spark, x, y).unionByName(pair_frame(spark, x[50:70], y[50:70], "SHORT"))
+    names = {"cov": "cov_30", "var": "var_30", "corr": "corr_30", "beta": "beta_30"}
+    got = series.with_rolling_stats(df, "ret", "market_ret", names)
+    assert "-29" not in got._jdf.queryExecution().executedPlan().toString()
+    for a, b in zip(rows_of(got, "symbol", "date"), rows_of(with_stats(df), "symbol", "date"), strict=True):
+        for c in names.values():
+            assert (a[c] is None) == (b[c] is None), (a, c)
+            assert a[c] is None or a[c] == pytest.approx(b[c], rel=1e-9, abs=1e-15)

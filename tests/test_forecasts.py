@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -66,6 +68,19 @@ def test_evaluation_and_backtest_agree_with_the_stored_predictions(spark, data_d
         assert whole - r["accuracy"] == pytest.approx((r["only_all_right"] - r["only_set_right"]) / r["test_rows"])
 
 
+def test_models_of_all_feature_sets_are_fitted_side_by_side(spark, monkeypatch):
+    all_there = threading.Barrier(len(forecasts.WITHOUT), timeout=30)
+
+    def predictions(run, without=()):
+        all_there.wait()
+        return spark.createDataFrame([("A", DAYS[0], 1, int("symbol_id" not in without))], "symbol string, date date, label int, prediction int")
+
+    monkeypatch.setattr(forecasts.ModelRun, "get", lambda *_: SimpleNamespace(data=SimpleNamespace(features=None)))
+    monkeypatch.setattr(forecasts, "later_predictions", predictions)
+    found = {r["feature_set"]: r["accuracy"] for r in rows_of(forecasts.feature_group_ablation(spark, ""))}
+    assert found == {"all": 1, "no_sentiment": 1, "no_market": 1, "no_symbol": 0}
+
+
 def test_drawdown_and_sharpe_follow_wealth_in_date_order(spark):
     returns = {"A": [0.1, -0.5, 0.2, 1.0, -0.1], "B": [-0.2], "C": [0.0, 0.0]}
     rows = spark.createDataFrame([(s, DAYS[i], r, i % 2) for s, rs in returns.items() for i, r in enumerate(rs)],
